@@ -16,6 +16,7 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
+from alertscope.plans import views as V
 from alertscope.sources.tables import load_inputs, read_table, scan_inputs
 
 
@@ -54,6 +55,10 @@ def verification_rules_as_of_job(spark: SparkSession, tables_dir: str,
     return R.verification_rules(read_table(spark, tables_dir, "rule_versions"), before=at)
 
 
+def parse_rule_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.parse_rule_results(read_table(spark, tables_dir, "rule_results"))
+
+
 def verification_hit_events_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     i = load_inputs(spark, tables_dir)
     cfg = _cfg(as_of)
@@ -93,3 +98,43 @@ def fraud_rate_trend_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_A
 
 def amount_band_funnel_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     return reports.amount_band_funnel(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+# --------------------------------------------------------------------------- views
+
+def view_weekly_alert_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return V.view_weekly_alert(weekly_core_job(spark, tables_dir, as_of))
+
+
+def view_weekly_segment_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    i, cfg = load_inputs(spark, tables_dir), _cfg(as_of)
+    return V.view_weekly_segment(reports.weekly_core(i, cfg), reports.weekly_verification_hits(i, cfg))
+
+
+def view_weekly_rfi_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    i, cfg = load_inputs(spark, tables_dir), _cfg(as_of)
+    return V.view_weekly_rfi(reports.weekly_core(i, cfg), reports.weekly_verification_hits(i, cfg))
+
+
+def view_weekly_fraud_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return V.view_weekly_fraud(weekly_core_job(spark, tables_dir, as_of))
+
+
+def view_period_trend_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return V.view_period_trend(period_alert_trend_job(spark, tables_dir, as_of))
+
+
+def view_fraud_trend_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return V.view_fraud_trend(fraud_rate_trend_job(spark, tables_dir, as_of))
+
+
+def view_top_rules_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return V.view_top_rules(top_rules_by_week_job(spark, tables_dir, as_of))
+
+
+def view_amount_band_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return V.view_amount_band(amount_band_funnel_job(spark, tables_dir, as_of), as_date(as_of))
+
+
+def view_amount_band_flat_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return V.view_amount_band_flat(amount_band_funnel_job(spark, tables_dir, as_of))

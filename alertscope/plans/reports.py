@@ -21,12 +21,29 @@ from alertscope.plans import relations as R
 from alertscope.plans import sqlparts as Q
 from alertscope.sources.tables import MonitoringInputs
 
-alert = F.col("is_alert")
-rfi = F.col("is_rfi")
-reject = F.col("is_reject")
-amount = F.col("amount_usd")
-is_fraud = F.col("fraud_flag") == 1
-adjusted_alert = alert & ~reject          # NULL reject: a raw alert, not an adjusted one
+def alert():
+    return F.col("is_alert")
+
+
+def rfi():
+    return F.col("is_rfi")
+
+
+def reject():
+    return F.col("is_reject")
+
+
+def amount():
+    return F.col("amount_usd")
+
+
+def is_fraud():
+    return F.col("fraud_flag") == 1
+
+
+def adjusted_alert():
+    """An alert that was not rejected; a NULL reject flag makes it a raw alert only."""
+    return alert() & ~reject()
 
 CORE_MEASURES = ("txns", "alerts", "rfis", "rejects", "adj_alerts",
                  "reject_amt", "total_amt", "fraud_txns", "fraud_amt")
@@ -38,14 +55,14 @@ def core_partials() -> list:
     zero = F.lit(0).cast("decimal(18,2)")
     return [
         F.count(F.lit(1)).alias("txns"),
-        F.count_if(alert).alias("alerts"),
-        F.count_if(rfi).alias("rfis"),
-        F.count_if(reject).alias("rejects"),
-        F.count_if(adjusted_alert).alias("adj_alerts"),
-        F.sum(F.when(reject, amount).otherwise(zero)).alias("reject_amt"),
-        F.sum(amount).alias("total_amt"),
-        F.count_if(is_fraud).alias("fraud_txns"),
-        F.sum(F.when(is_fraud, amount).otherwise(zero)).alias("fraud_amt"),
+        F.count_if(alert()).alias("alerts"),
+        F.count_if(rfi()).alias("rfis"),
+        F.count_if(reject()).alias("rejects"),
+        F.count_if(adjusted_alert()).alias("adj_alerts"),
+        F.sum(F.when(reject(), amount()).otherwise(zero)).alias("reject_amt"),
+        F.sum(amount()).alias("total_amt"),
+        F.count_if(is_fraud()).alias("fraud_txns"),
+        F.sum(F.when(is_fraud(), amount()).otherwise(zero)).alias("fraud_amt"),
     ]
 
 
@@ -202,7 +219,7 @@ def period_alert_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfi
     base = base.withColumn("period_start",
                            dates.period_start(F.col("week_start"), cfg.period_anchor, cfg.period_days))
     tiered = tiered_partials(base, inputs.segments, ["period_start"],
-                             [F.count(F.lit(1)).alias("txns"), F.count_if(adjusted_alert).alias("adj")])
+                             [F.count(F.lit(1)).alias("txns"), F.count_if(adjusted_alert()).alias("adj")])
     return (tiered.groupBy("period_start")
             .agg(F.sum("txns").cast("bigint").alias("txns"),
                  pct(F.sum("adj"), F.sum("txns"), 3).alias("overall"),
@@ -231,8 +248,8 @@ def fraud_rate_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(
     base = R.eligible_base(inputs.txns, inputs.test_accounts, cfg.fraud_trend_start, cfg.as_of)
     zero = F.lit(0).cast("decimal(18,2)")
     tiered = tiered_partials(base, inputs.segments, ["week_start"],
-                             [F.sum(amount).alias("amt"),
-                              F.sum(F.when(is_fraud, amount).otherwise(zero)).alias("fraud")])
+                             [F.sum(amount()).alias("amt"),
+                              F.sum(F.when(is_fraud(), amount()).otherwise(zero)).alias("fraud")])
     tiered = tiered.withColumn("amt", cents(F.col("amt"))).withColumn("fraud", cents(F.col("fraud")))
     return (tiered.groupBy("week_start")
             .agg(pct(F.sum("fraud"), F.sum("amt"), 4).alias("fraud_rate"),
@@ -263,10 +280,10 @@ FUNNEL_COUNTS = ("txns", "alerts", "rfis", "rejects", "actions")
 
 def funnel_partials() -> list:
     return [F.count(F.lit(1)).alias("txns"),
-            F.count_if(alert).alias("alerts"),
-            F.count_if(rfi).alias("rfis"),
-            F.count_if(reject).alias("rejects"),
-            F.count_if(rfi | reject).alias("actions")]
+            F.count_if(alert()).alias("alerts"),
+            F.count_if(rfi()).alias("rfis"),
+            F.count_if(reject()).alias("rejects"),
+            F.count_if(rfi() | reject()).alias("actions")]
 
 
 def funnel_measures(grouped) -> DataFrame:
@@ -290,7 +307,7 @@ def band_funnel_from(base: DataFrame, segments: DataFrame, keys: list, edges=C.B
     are copied into their overlapping groups, so the fan-out touches a few
     dozen rows, not transactions.
     """
-    base = base.withColumn("band", tiers.amount_band(amount, edges))
+    base = base.withColumn("band", tiers.amount_band(amount(), edges))
     tiered = tiered_partials(base, segments, keys + ["band"], funnel_partials(), fine=True)
     by_tier = (tiered.groupBy(*keys, "fine_tier", "band").agg(*_sum_measures(FUNNEL_COUNTS)))
     labelled = explode_group_labels(by_tier)
