@@ -16,6 +16,7 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
+from alertscope.plans import refresh
 from alertscope.plans import views as V
 from alertscope.sources.tables import load_inputs, read_table, scan_inputs
 
@@ -138,3 +139,14 @@ def view_amount_band_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_A
 
 def view_amount_band_flat_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     return V.view_amount_band_flat(amount_band_funnel_job(spark, tables_dir, as_of))
+
+
+# --------------------------------------------------------------------------- snapshots
+
+snapshot_write_job = refresh.snapshot_write_job
+snapshot_carry_forward_job = refresh.snapshot_carry_forward_job
+snapshot_diff_job = refresh.snapshot_diff_job
+snapshot_summary_job = refresh.snapshot_summary_job
+dashboard_refresh_job = refresh.dashboard_refresh_job
+refresh_and_publish_job = refresh.refresh_and_publish_job
+weekly_fraud_okr_job = refresh.weekly_fraud_okr_job
