@@ -22,22 +22,29 @@ def cents(amount: Column) -> Column:
     return (amount * F.lit(100)).cast(WHOLE)
 
 
-def pct(num: Column, den: Column, scale: int) -> Column:
-    """100 * num / den, half away from zero at ``scale`` places; NULL when den is 0 or NULL."""
-    n = num.cast(WHOLE)
-    d = den.cast(WHOLE)
-    d_safe = F.when(d != 0, d)                     # NULL instead of dividing by zero
-    top = F.abs(n) * F.lit(2 * 10 ** (scale + 2)).cast(WHOLE) + F.abs(d_safe)
-    bottom = F.abs(d_safe) * F.lit(2).cast(WHOLE)
-    guess = F.floor(top / bottom)                  # exact floor, or one too high
-    quotient = F.when(guess * bottom > top, guess - F.lit(1)).otherwise(guess)
-    sign = F.when(F.signum(n) * F.signum(d_safe) < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    return sign * quotient.cast("double") / F.lit(float(10 ** scale))
-
-
-def pct_or_zero(num: Column, den: Column, scale: int) -> Column:
+def pct_text(num: str, den: str, scale: int) -> str:
+    """Spark SQL text of ``pct`` over two SQL expressions (column names or
+    aggregates), so the whole formula is parsed by the JVM in one call."""
+    n = f"CAST(({num}) AS {WHOLE})"
+    d = f"CAST(nullif(({den}), 0) AS {WHOLE})"
+    top = f"(abs({n}) * CAST({2 * 10 ** (scale + 2)} AS {WHOLE}) + abs({d}))"
+    bottom = f"(abs({d}) * CAST(2 AS {WHOLE}))"
+    guess = f"floor({top} / {bottom})"
+    quotient = f"(CASE WHEN {guess} * {bottom} > {top} THEN {guess} - 1 ELSE {guess} END)"
+    sign = f"(CASE WHEN signum({n}) * signum({d}) < 0 THEN -1.0D ELSE 1.0D END)"
+    return f"({sign} * CAST({quotient} AS DOUBLE) / {float(10 ** scale)}D)"
+
+
+def pct(num: str, den: str, scale: int) -> Column:
+    """100 * num / den, half away from zero at ``scale`` places; NULL when den
+    is 0 or NULL.  ``num`` and ``den`` are SQL expressions, e.g. ``"alerts"``
+    or ``"sum(adj)"``."""
+    return F.expr(pct_text(num, den, scale))
+
+
+def pct_or_zero(num: str, den: str, scale: int) -> Column:
     """As pct, with 0.0 where the rate is undefined (dashboard rows show 0)."""
-    return F.coalesce(pct(num, den, scale), F.lit(0.0))
+    return F.expr(f"coalesce({pct_text(num, den, scale)}, 0.0D)")
 
 
 def round_whole(amount: Column) -> Column:

@@ -119,8 +119,7 @@ def snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_summary_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     cfg = ReportConfig() if as_of is None else ReportConfig(as_of=as_date(as_of))
-    reports = S.compute_reports(load_inputs(spark, tables_dir), cfg)
-    return S.snapshot_summary(S.build_views(reports, cfg))
+    return S.snapshot_summary(S.summary_views(load_inputs(spark, tables_dir), cfg))
 
 
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:

@@ -209,8 +209,9 @@ SELECT s.* FROM stats s WHERE s.rule_id IN (SELECT rule_id FROM top)""")
 # --------------------------------------------------------------------------- trends
 
 def _tier_rate(num: str, den: str, tier: str, scale: int):
-    in_tier = F.col("tier") == tier
-    return pct(F.sum(F.when(in_tier, F.col(num))), F.sum(F.when(in_tier, F.col(den))), scale)
+    def in_tier(col: str) -> str:
+        return f"sum(CASE WHEN tier = '{tier}' THEN {col} END)"
+    return pct(in_tier(num), in_tier(den), scale)
 
 
 def period_alert_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
@@ -222,7 +223,7 @@ def period_alert_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfi
                              [F.count(F.lit(1)).alias("txns"), F.count_if(adjusted_alert()).alias("adj")])
     return (tiered.groupBy("period_start")
             .agg(F.sum("txns").cast("bigint").alias("txns"),
-                 pct(F.sum("adj"), F.sum("txns"), 3).alias("overall"),
+                 pct("sum(adj)", "sum(txns)", 3).alias("overall"),
                  _tier_rate("adj", "txns", C.TIER_ENT_T1, 3).alias("enterprise"),
                  _tier_rate("adj", "txns", C.TIER_T24, 3).alias("sme")))
 
@@ -252,7 +253,7 @@ def fraud_rate_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(
                               F.sum(F.when(is_fraud(), amount()).otherwise(zero)).alias("fraud")])
     tiered = tiered.withColumn("amt", cents(F.col("amt"))).withColumn("fraud", cents(F.col("fraud")))
     return (tiered.groupBy("week_start")
-            .agg(pct(F.sum("fraud"), F.sum("amt"), 4).alias("fraud_rate"),
+            .agg(pct("sum(fraud)", "sum(amt)", 4).alias("fraud_rate"),
                  _tier_rate("fraud", "amt", C.TIER_ENT_T1, 4).alias("ent_fraud_rate"),
                  _tier_rate("fraud", "amt", C.TIER_T24, 4).alias("sme_fraud_rate")))
 
@@ -291,12 +292,12 @@ def funnel_measures(grouped) -> DataFrame:
     return grouped.select(
         *[c(n) for n in grouped.columns if n not in FUNNEL_COUNTS and n != "_g"],
         *[c(n).cast("bigint").alias(n) for n in ("txns", "alerts", "rfis", "rejects")],
-        pct(c("alerts"), c("txns"), 3).alias("alert_pct"),
-        pct(c("rfis"), c("txns"), 3).alias("rfi_pct"),
-        pct(c("rfis"), c("alerts"), 1).alias("alert_to_rfi"),
-        pct(c("rejects"), c("rfis"), 1).alias("rfi_to_reject"),
-        pct(c("rejects"), c("alerts"), 1).alias("alert_to_reject"),
-        pct(c("actions"), c("alerts"), 1).alias("alert_to_action"))
+        pct("alerts", "txns", 3).alias("alert_pct"),
+        pct("rfis", "txns", 3).alias("rfi_pct"),
+        pct("rfis", "alerts", 1).alias("alert_to_rfi"),
+        pct("rejects", "rfis", 1).alias("rfi_to_reject"),
+        pct("rejects", "alerts", 1).alias("alert_to_reject"),
+        pct("actions", "alerts", 1).alias("alert_to_action"))
 
 
 def band_funnel_from(base: DataFrame, segments: DataFrame, keys: list, edges=C.BAND_EDGES) -> DataFrame:

@@ -55,12 +55,12 @@ class DashboardViews:
 
     period_trend: DataFrame
     weekly_alert: DataFrame
-    weekly_segment: DataFrame
-    weekly_rfi: DataFrame
-    weekly_fraud: DataFrame
+    weekly_segment: DataFrame | None
+    weekly_rfi: DataFrame | None
+    weekly_fraud: DataFrame | None
     fraud_trend: DataFrame
     top_rules: DataFrame
-    amount_band: DataFrame
+    amount_band: DataFrame | None
 
 
 @dataclass
@@ -173,6 +173,17 @@ def latest_two_publications(published: DataFrame) -> tuple[DataFrame, DataFrame]
             published.where(F.col("published_on") == before).select(*SNAPSHOT_COLUMNS))
 
 
+def summary_views(inputs: MonitoringInputs, cfg: ReportConfig) -> DashboardViews:
+    """Only the four views that the summary counts, each built once."""
+    return DashboardViews(
+        period_trend=V.view_period_trend(RP.period_alert_trend(inputs, cfg)),
+        weekly_alert=V.view_weekly_alert(RP.weekly_core(inputs, cfg)),
+        weekly_segment=None, weekly_rfi=None, weekly_fraud=None,
+        fraud_trend=V.view_fraud_trend(RP.fraud_rate_trend(inputs, cfg)),
+        top_rules=V.view_top_rules(RP.top_rules_by_week(inputs, cfg)),
+        amount_band=None)
+
+
 def snapshot_summary(views: DashboardViews) -> DataFrame:
     """One row of counts and the week range, from one stacked aggregation."""
     null_date = F.lit(None).cast("date")

@@ -39,9 +39,9 @@ def view_weekly_alert(core: DataFrame) -> DataFrame:
     c = F.col
     return w.select(
         "week_start", week_label(c("week_start")).alias("week"),
-        pct_or_zero(c("all_adj_alerts"), c("all_txns"), 3).alias("overall"),
-        pct_or_zero(c("ent_adj_alerts"), c("ent_txns"), 3).alias("enterprise"),
-        pct_or_zero(c("sme_adj_alerts"), c("sme_txns"), 3).alias("sme"),
+        pct_or_zero("all_adj_alerts", "all_txns", 3).alias("overall"),
+        pct_or_zero("ent_adj_alerts", "ent_txns", 3).alias("enterprise"),
+        pct_or_zero("sme_adj_alerts", "sme_txns", 3).alias("sme"),
         c("all_txns").alias("txns"), c("all_adj_alerts").alias("alerts"),
         c("all_rejects").alias("rejects"), c("all_reject_amt").alias("reject_amt"))
 
@@ -74,7 +74,7 @@ def view_weekly_rfi(core: DataFrame, hits: DataFrame) -> DataFrame:
     return j.select(
         "week_start", week_label(c("week_start")).alias("week"),
         c("all_alerts").alias("alerts"), c("all_rfis").alias("rfis"),
-        pct_or_zero(c("all_rfis"), c("all_alerts"), 1).alias("rfi_rate"),
+        pct_or_zero("all_rfis", "all_alerts", 1).alias("rfi_rate"),
         c("all_rfis").alias("ops_rfis"),
         zero_if_null(c("all_cv_hits")).cast("bigint").alias("cv_hits"))
 
@@ -88,7 +88,7 @@ def view_weekly_fraud(core: DataFrame) -> DataFrame:
         src = p or "all_"
         cols += [F.col(f"{src}fraud_amt").alias(f"{p}fraud_amt"),
                  F.col(f"{src}total_amt").alias(f"{p}deposit_usd"),
-                 pct_or_zero(F.col(f"{src}fraud_amt"), F.col(f"{src}total_amt"), 4).alias(f"{p}fraud_rate")]
+                 pct_or_zero(f"{src}fraud_amt", f"{src}total_amt", 4).alias(f"{p}fraud_rate")]
     return w.select(*cols)
 
 

@@ -91,7 +91,9 @@ def commit_parquet(spark: SparkSession, df: DataFrame, root: str, final: str,
     """
     paths = HadoopPaths(spark)
     staging = f"{root}/_staging/{new_run_id()}"
-    out = df.coalesce(files) if files else df
+    # A repartition, not a coalesce: the upstream stages keep their parallelism
+    # and only the (bounded) result rows meet in one task.
+    out = df.repartition(files) if files else df
     out.write.mode("errorifexists").parquet(staging)
     parent = final.rsplit("/", 1)[0]
     paths.mkdirs(parent)
