@@ -16,7 +16,7 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
-from alertscope.plans import refresh
+from alertscope.plans import diagnostics, history, refresh
 from alertscope.plans import views as V
 from alertscope.sources.tables import load_inputs, read_table, scan_inputs
 
@@ -150,3 +150,53 @@ snapshot_summary_job = refresh.snapshot_summary_job
 dashboard_refresh_job = refresh.dashboard_refresh_job
 refresh_and_publish_job = refresh.refresh_and_publish_job
 weekly_fraud_okr_job = refresh.weekly_fraud_okr_job
+
+
+# --------------------------------------------------------------------------- history
+
+def weekly_core_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.weekly_core_history(load_inputs(spark, tables_dir))
+
+
+def rule_weekly_stats_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rule_weekly_stats_history(load_inputs(spark, tables_dir))
+
+
+def weekly_band_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.weekly_band_funnel(load_inputs(spark, tables_dir))
+
+
+def rolling_alert_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rolling_alert_rate(load_inputs(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- diagnostics
+
+def single_rule_alerts_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return diagnostics.single_rule_alerts(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def entity_alert_summary_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return diagnostics.entity_alert_summary(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def verification_rule_outcomes_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return diagnostics.verification_rule_outcomes(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def hit_week_shift_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return diagnostics.hit_week_shift(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def duplicate_transaction_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.duplicate_transaction_ids(read_table(spark, tables_dir, "txn_results"))
+
+
+def entity_segment_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.entity_segment_conflicts(read_table(spark, tables_dir, "entity_segments"),
+                                                read_table(spark, tables_dir, "txn_results"))
+
+
+def eligibility_exclusions_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return diagnostics.eligibility_exclusions(read_table(spark, tables_dir, "txn_results"),
+                                              read_table(spark, tables_dir, "test_accounts"), _cfg(as_of))

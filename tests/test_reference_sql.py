@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from alertscope.plans import diagnostics as D
+from alertscope.plans import history as H
 from alertscope.plans import jobs
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
@@ -38,6 +40,17 @@ CASES = [
     ("view_fraud_trend", jobs.view_fraud_trend_job, V.VIEW_FRAUD_TREND_SQL),
     ("view_top_rules", jobs.view_top_rules_job, V.VIEW_TOP_RULES_SQL),
     ("view_amount_band_flat", jobs.view_amount_band_flat_job, V.VIEW_AMOUNT_BAND_FLAT_SQL),
+    ("weekly_core_history", jobs.weekly_core_history_job, H.WEEKLY_CORE_HISTORY_SQL),
+    ("rule_weekly_stats_history", jobs.rule_weekly_stats_history_job, H.RULE_WEEKLY_STATS_HISTORY_SQL),
+    ("weekly_band_funnel", jobs.weekly_band_funnel_job, H.WEEKLY_BAND_FUNNEL_SQL),
+    ("rolling_alert_rate", jobs.rolling_alert_rate_job, H.ROLLING_ALERT_RATE_SQL),
+    ("single_rule_alerts", jobs.single_rule_alerts_job, D.SINGLE_RULE_ALERTS_SQL),
+    ("entity_alert_summary", jobs.entity_alert_summary_job, D.ENTITY_ALERT_SUMMARY_SQL),
+    ("verification_rule_outcomes", jobs.verification_rule_outcomes_job, D.VERIFICATION_RULE_OUTCOMES_SQL),
+    ("hit_week_shift", jobs.hit_week_shift_job, D.HIT_WEEK_SHIFT_SQL),
+    ("duplicate_transaction_ids", jobs.duplicate_transaction_ids_job, D.DUPLICATE_TRANSACTION_IDS_SQL),
+    ("entity_segment_conflicts", jobs.entity_segment_conflicts_job, D.ENTITY_SEGMENT_CONFLICTS_SQL),
+    ("eligibility_exclusions", jobs.eligibility_exclusions_job, D.ELIGIBILITY_EXCLUSIONS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
