@@ -18,6 +18,7 @@ from alertscope.plans import relations as R
 from alertscope.plans import reports
 from alertscope.plans import diagnostics, history, refresh
 from alertscope.plans import views as V
+from alertscope.streaming import reports as SR
 from alertscope.sources.tables import load_inputs, read_table, scan_inputs
 
 
@@ -200,3 +201,46 @@ def entity_segment_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFr
 def eligibility_exclusions_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     return diagnostics.eligibility_exclusions(read_table(spark, tables_dir, "txn_results"),
                                               read_table(spark, tables_dir, "test_accounts"), _cfg(as_of))
+
+
+# --------------------------------------------------------------------------- streaming
+
+def _stream_run(spark, job, tables_dir, as_of, out_dir, max_files_per_trigger):
+    return SR.StreamRun(spark, job, tables_dir, _cfg(as_of), out_dir, max_files_per_trigger)
+
+
+def stream_weekly_core_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF,
+                           out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    return SR.stream_weekly_core(_stream_run(spark, "weekly_core", tables_dir, as_of, out_dir,
+                                             max_files_per_trigger))
+
+
+def stream_fraud_rate_trend_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF,
+                                out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    return SR.stream_fraud_rate_trend(_stream_run(spark, "fraud_rate_trend", tables_dir, as_of, out_dir,
+                                                  max_files_per_trigger))
+
+
+def stream_amount_band_funnel_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF,
+                                  out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    return SR.stream_amount_band_funnel(_stream_run(spark, "amount_band_funnel", tables_dir, as_of, out_dir,
+                                                    max_files_per_trigger))
+
+
+def stream_weekly_verification_hits_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF,
+                                        out_dir: str | None = None,
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
+    return SR.stream_weekly_verification_hits(_stream_run(spark, "weekly_verification_hits", tables_dir,
+                                                          as_of, out_dir, max_files_per_trigger))
+
+
+def stream_rule_weekly_stats_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF,
+                                 out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    return SR.stream_rule_weekly_stats(_stream_run(spark, "rule_weekly_stats", tables_dir, as_of, out_dir,
+                                                   max_files_per_trigger))
+
+
+def stream_parse_rule_results_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF,
+                                  out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    return SR.stream_parse_rule_results(_stream_run(spark, "parse_rule_results", tables_dir, as_of, out_dir,
+                                                    max_files_per_trigger))

@@ -228,17 +228,33 @@ def rule_weekly_stats(txns: DataFrame, test_accounts: DataFrame, hits: DataFrame
     matching transaction copies, so no row multiplicity is ever materialised.
     """
     eligible = eligible_base(txns, test_accounts, start, end)
-    alert_part = (eligible.where(F.col("is_alert") & F.col("rule_ids").isNotNull())
-                  .groupBy("week_start", F.col("rule_ids").alias("rule_id"), "entity_id")
-                  .agg(F.max("rule_names").alias("rule_name"),
-                       F.count(F.lit(1)).alias("alerts"),
-                       F.count_if(F.col("is_rfi")).alias("rfis"),
-                       F.count_if(F.col("is_reject")).alias("rejects"),
-                       F.lit(0).alias("is_cv")))
-    hit_groups = (hits.groupBy(dates.week_start(F.col("logged_at")).alias("week_start"),
-                               "rule_id", "transaction_id")
-                  .agg(F.max("rule_name").alias("rule_name"), F.count(F.lit(1)).alias("n_hits")))
-    weighted = (hit_groups.join(transaction_entities(txns, start, end), "transaction_id", "left")
+    return rule_weekly_stats_from_parts(alert_rule_partials(eligible), hit_rule_partials(hits),
+                                        transaction_entities(txns, start, end))
+
+
+def alert_rule_partials(eligible: DataFrame) -> DataFrame:
+    """Alerted eligible rows with rule ids, per (week, rule combination, entity)."""
+    return (eligible.where(F.col("is_alert") & F.col("rule_ids").isNotNull())
+            .groupBy("week_start", F.col("rule_ids").alias("rule_id"), "entity_id")
+            .agg(F.max("rule_names").alias("rule_name"),
+                 F.count(F.lit(1)).alias("alerts"),
+                 F.count_if(F.col("is_rfi")).alias("rfis"),
+                 F.count_if(F.col("is_reject")).alias("rejects")))
+
+
+def hit_rule_partials(hits: DataFrame) -> DataFrame:
+    """Verification hits per (log week, rule, transaction)."""
+    return (hits.groupBy(dates.week_start(F.col("logged_at")).alias("week_start"),
+                         "rule_id", "transaction_id")
+            .agg(F.max("rule_name").alias("rule_name"), F.count(F.lit(1)).alias("n_hits")))
+
+
+def rule_weekly_stats_from_parts(alert_part: DataFrame, hit_groups: DataFrame,
+                                 txn_entities: DataFrame) -> DataFrame:
+    """Rule statistics from the alert partials, the hit partials and the
+    (transaction_id, entity_id, copies) of the window's transactions."""
+    alert_part = alert_part.withColumn("is_cv", F.lit(0))
+    weighted = (hit_groups.join(txn_entities, "transaction_id", "left")
                 .withColumn("weight", F.col("n_hits") * F.coalesce(F.col("copies"), F.lit(1))))
     hit_part = (weighted.groupBy("week_start", "rule_id", "entity_id")
                 .agg(F.max("rule_name").alias("rule_name"),
@@ -274,11 +290,16 @@ def hit_transactions(txns: DataFrame, hits: DataFrame, segments: DataFrame, star
     transactions hit by a verification rule; test accounts and NULL amounts
     are kept.  The week is the transaction's."""
     hit_ids = hits.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-    matched = (in_scope(txns, start, end)
-               .select("transaction_id", "entity_id",
-                       dates.week_start(F.col("created_at")).alias("week_start"))
-               .distinct()
-               .join(hit_ids, "transaction_id", "left_semi"))
+    keys = (in_scope(txns, start, end)
+            .select("transaction_id", "entity_id", dates.week_start(F.col("created_at")).alias("week_start"))
+            .distinct())
+    return hit_transactions_from(keys, hit_ids, segments)
+
+
+def hit_transactions_from(txn_keys: DataFrame, hit_ids: DataFrame, segments: DataFrame) -> DataFrame:
+    """Tiered (week_start, segment, transaction_id) of the in-scope transaction
+    keys whose id is among the hit ids."""
+    matched = txn_keys.join(hit_ids, "transaction_id", "left_semi")
     tagged = with_tier(matched, segments)
     return tagged.select("week_start", F.col("tier").alias("segment"), "transaction_id")
 

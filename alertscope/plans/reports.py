@@ -82,7 +82,12 @@ def _sum_measures(names) -> list:
 def weekly_core_from(base: DataFrame, segments: DataFrame) -> DataFrame:
     """Weekly measures per tier (ENT_T1, T24) and for ALL tiers; OTH counts in
     ALL but has no row.  Amounts are exact sums rounded to whole dollars."""
-    tiered = tiered_partials(base, segments, ["week_start"], core_partials())
+    return weekly_core_from_partials(tiered_partials(base, segments, ["week_start"], core_partials()))
+
+
+def weekly_core_from_partials(tiered: DataFrame) -> DataFrame:
+    """Weekly core rows from partial measures keyed by (week_start, tier, ...);
+    any finer keys are summed away."""
     both = (tiered.groupingSets([["week_start", "tier"], ["week_start"]], "week_start", "tier")
             .agg(*_sum_measures(CORE_MEASURES), F.grouping_id().alias("_g")))
     seg = F.when(F.col("_g") == 1, F.lit(C.SEGMENT_ALL)).otherwise(F.col("tier"))
@@ -247,10 +252,17 @@ FROM p GROUP BY period_start
 def fraud_rate_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Weekly fraud share of amount since the fixed start, overall and per tier."""
     base = R.eligible_base(inputs.txns, inputs.test_accounts, cfg.fraud_trend_start, cfg.as_of)
+    return fraud_rate_from_partials(tiered_partials(base, inputs.segments, ["week_start"], fraud_partials()))
+
+
+def fraud_partials() -> list:
     zero = F.lit(0).cast("decimal(18,2)")
-    tiered = tiered_partials(base, inputs.segments, ["week_start"],
-                             [F.sum(amount()).alias("amt"),
-                              F.sum(F.when(is_fraud(), amount()).otherwise(zero)).alias("fraud")])
+    return [F.sum(amount()).alias("amt"),
+            F.sum(F.when(is_fraud(), amount()).otherwise(zero)).alias("fraud")]
+
+
+def fraud_rate_from_partials(tiered: DataFrame) -> DataFrame:
+    """Weekly fraud rates from exact amount partials keyed by (week_start, tier, ...)."""
     tiered = tiered.withColumn("amt", cents(F.col("amt"))).withColumn("fraud", cents(F.col("fraud")))
     return (tiered.groupBy("week_start")
             .agg(pct("sum(fraud)", "sum(amt)", 4).alias("fraud_rate"),
@@ -310,6 +322,11 @@ def band_funnel_from(base: DataFrame, segments: DataFrame, keys: list, edges=C.B
     """
     base = base.withColumn("band", tiers.amount_band(amount(), edges))
     tiered = tiered_partials(base, segments, keys + ["band"], funnel_partials(), fine=True)
+    return band_funnel_from_partials(tiered, keys)
+
+
+def band_funnel_from_partials(tiered: DataFrame, keys: list) -> DataFrame:
+    """Funnel rows from count partials keyed by (keys, fine_tier, band, ...)."""
     by_tier = (tiered.groupBy(*keys, "fine_tier", "band").agg(*_sum_measures(FUNNEL_COUNTS)))
     labelled = explode_group_labels(by_tier)
     sets = [keys + ["seg_label", "band"], keys + ["seg_label"]]
