@@ -16,7 +16,7 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
-from alertscope.plans import diagnostics, history, refresh
+from alertscope.plans import diagnostics, estimates, history, refresh
 from alertscope.plans import views as V
 from alertscope.streaming import reports as SR
 from alertscope.sources.tables import load_inputs, read_table, scan_inputs
@@ -244,3 +244,21 @@ def stream_parse_rule_results_job(spark: SparkSession, tables_dir: str, as_of=C.
                                   out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     return SR.stream_parse_rule_results(_stream_run(spark, "parse_rule_results", tables_dir, as_of, out_dir,
                                                     max_files_per_trigger))
+
+
+# --------------------------------------------------------------------------- estimates
+
+def approx_rule_clients_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return estimates.approx_rule_clients(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def approx_weekly_hit_transactions_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return estimates.approx_weekly_hit_transactions(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return estimates.approx_amount_quantiles(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def approx_top_entities_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return estimates.approx_top_entities(load_inputs(spark, tables_dir), _cfg(as_of))

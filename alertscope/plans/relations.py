@@ -253,6 +253,20 @@ def rule_weekly_stats_from_parts(alert_part: DataFrame, hit_groups: DataFrame,
                                  txn_entities: DataFrame) -> DataFrame:
     """Rule statistics from the alert partials, the hit partials and the
     (transaction_id, entity_id, copies) of the window's transactions."""
+    events = rule_events_from_parts(alert_part, hit_groups, txn_entities)
+    return (events.groupBy("week_start", "rule_id")
+            .agg(F.max("rule_name").alias("rule_name"),
+                 F.sum("alerts").cast("bigint").alias("alerts"),
+                 F.sum("rfis").cast("bigint").alias("rfis"),
+                 F.sum("rejects").cast("bigint").alias("rejects"),
+                 F.count_distinct("entity_id").alias("clients"),
+                 F.max("is_cv").cast("int").alias("is_cv")))
+
+
+def rule_events_from_parts(alert_part: DataFrame, hit_groups: DataFrame,
+                           txn_entities: DataFrame) -> DataFrame:
+    """Rule events reduced to one row per (week, rule, entity) of each part,
+    hit rows weighted by the number of matching transaction copies."""
     alert_part = alert_part.withColumn("is_cv", F.lit(0))
     weighted = (hit_groups.join(txn_entities, "transaction_id", "left")
                 .withColumn("weight", F.col("n_hits") * F.coalesce(F.col("copies"), F.lit(1))))
@@ -263,14 +277,7 @@ def rule_weekly_stats_from_parts(alert_part: DataFrame, hit_groups: DataFrame,
                      F.lit(0).cast("bigint").alias("rejects"),
                      F.lit(1).alias("is_cv")))
     cols = ["week_start", "rule_id", "entity_id", "rule_name", "alerts", "rfis", "rejects", "is_cv"]
-    events = alert_part.select(*cols).unionByName(hit_part.select(*cols))
-    return (events.groupBy("week_start", "rule_id")
-            .agg(F.max("rule_name").alias("rule_name"),
-                 F.sum("alerts").cast("bigint").alias("alerts"),
-                 F.sum("rfis").cast("bigint").alias("rfis"),
-                 F.sum("rejects").cast("bigint").alias("rejects"),
-                 F.count_distinct("entity_id").alias("clients"),
-                 F.max("is_cv").cast("int").alias("is_cv")))
+    return alert_part.select(*cols).unionByName(hit_part.select(*cols))
 
 
 def top_rules_by_week(stats: DataFrame, k: int) -> DataFrame:
