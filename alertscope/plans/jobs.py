@@ -9,6 +9,7 @@ otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,10 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
-from alertscope.plans import diagnostics, estimates, history, refresh
+from alertscope.plans import curated, current, diagnostics, estimates, history, refresh
 from alertscope.plans import views as V
 from alertscope.streaming import reports as SR
+from alertscope.sources.storage import output_root
 from alertscope.sources.tables import load_inputs, read_table, scan_inputs
 
 
@@ -262,3 +264,20 @@ def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str, as_of=C.DE
 
 def approx_top_entities_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     return estimates.approx_top_entities(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+# --------------------------------------------------------------------------- curated sections and maintained tables
+
+def fraud_recall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curated.fraud_recall(load_inputs(spark, tables_dir),
+                                read_table(spark, tables_dir, "published_sections"))
+
+
+def current_transactions_upsert_job(spark: SparkSession, tables_dir: str, load_id: int = 1,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Merge the stored transaction rows as one load into the current table
+    kept for this input folder, and return the table."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    table = current.CurrentTransactions(spark, f"{output_root(spark, out_dir)}/current_transactions/{tag}")
+    table.upsert(read_table(spark, tables_dir, "txn_results"), load_id)
+    return table.read()

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from alertscope.plans import curated
 from alertscope.plans import diagnostics as D
 from alertscope.plans import history as H
 from alertscope.plans import jobs
@@ -50,6 +51,7 @@ CASES = [
     ("hit_week_shift", jobs.hit_week_shift_job, D.HIT_WEEK_SHIFT_SQL),
     ("duplicate_transaction_ids", jobs.duplicate_transaction_ids_job, D.DUPLICATE_TRANSACTION_IDS_SQL),
     ("entity_segment_conflicts", jobs.entity_segment_conflicts_job, D.ENTITY_SEGMENT_CONFLICTS_SQL),
+    ("fraud_recall", jobs.fraud_recall_job, curated.FRAUD_RECALL_SQL),
     ("eligibility_exclusions", jobs.eligibility_exclusions_job, D.ELIGIBILITY_EXCLUSIONS_SQL),
 ]
 
