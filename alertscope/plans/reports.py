@@ -133,11 +133,14 @@ def weekly_verification_hits_from(hit_txns: DataFrame) -> DataFrame:
             .agg(F.count_distinct("transaction_id").alias("cv_hits")))
 
 
-def weekly_verification_hits(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def weekly_verification_hits(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(),
+                             hits: DataFrame | None = None) -> DataFrame:
     """Distinct in-scope transactions hit by a verification rule, per
-    transaction week and tier (OTH included, no ALL row)."""
+    transaction week and tier (OTH included, no ALL row).  ``hits`` may be
+    given when the window's hit events are already computed."""
     start, end = cfg.trailing_start, cfg.as_of
-    hits = R.verification_hit_events(inputs.rule_results, inputs.rule_versions, start, end)
+    if hits is None:
+        hits = R.verification_hit_events(inputs.rule_results, inputs.rule_versions, start, end)
     return weekly_verification_hits_from(R.hit_transactions(inputs.txns, hits, inputs.segments, start, end))
 
 
@@ -157,16 +160,19 @@ GROUP BY 1, 2
 
 # --------------------------------------------------------------------------- rule statistics
 
-def rule_weekly_stats(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def rule_weekly_stats(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(),
+                      hits: DataFrame | None = None) -> DataFrame:
     start, end = cfg.trailing_start, cfg.as_of
-    hits = R.verification_hit_events(inputs.rule_results, inputs.rule_versions, start, end)
+    if hits is None:
+        hits = R.verification_hit_events(inputs.rule_results, inputs.rule_versions, start, end)
     return R.rule_weekly_stats(inputs.txns, inputs.test_accounts, hits, start, end)
 
 
-def top_rules_by_week(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def top_rules_by_week(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(),
+                      hits: DataFrame | None = None) -> DataFrame:
     """Weekly statistics of the k rules (or combinations) with the most alerts
     over the whole trailing window."""
-    return R.top_rules_by_week(rule_weekly_stats(inputs, cfg), cfg.top_k)
+    return R.top_rules_by_week(rule_weekly_stats(inputs, cfg, hits), cfg.top_k)
 
 
 RULE_EVENTS_BODY_SQL = """
@@ -226,6 +232,11 @@ def period_alert_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfi
                            dates.period_start(F.col("week_start"), cfg.period_anchor, cfg.period_days))
     tiered = tiered_partials(base, inputs.segments, ["period_start"],
                              [F.count(F.lit(1)).alias("txns"), F.count_if(adjusted_alert()).alias("adj")])
+    return period_trend_from_partials(tiered)
+
+
+def period_trend_from_partials(tiered: DataFrame) -> DataFrame:
+    """Period rates from (period_start, tier, txns, adj) partials."""
     return (tiered.groupBy("period_start")
             .agg(F.sum("txns").cast("bigint").alias("txns"),
                  pct("sum(adj)", "sum(txns)", 3).alias("overall"),
@@ -381,3 +392,46 @@ FROM both_sets GROUP BY {keys} seg_label, band_key
 
 AMOUNT_BAND_FUNNEL_SQL = ("WITH " + Q.eligible_cte(Q.QUARTER_START, Q.AS_OF) + ","
                           + BAND_LABELLED_CTE + funnel_select_sql(""))
+
+
+# --------------------------------------------------------------------------- shared partials of a refresh
+
+def shared_partials(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Eligible rows from the earliest start that any additive report needs,
+    reduced to (day, week, band, entity) partial measures and tagged with
+    tier and fine tier.
+
+    A refresh builds this once, from one scan of the transactions, and
+    derives the weekly core, period, fraud and funnel reports from it; each
+    report keeps only the days of its own window.
+    """
+    start = min(cfg.trailing_start, cfg.period_anchor, cfg.fraud_trend_start, cfg.quarter_start)
+    base = R.eligible_base(inputs.txns, inputs.test_accounts, start, cfg.as_of)
+    base = (base.withColumn("day", dates.day_of(F.col("created_at")))
+            .withColumn("band", tiers.amount_band(amount(), cfg.band_edges)))
+    partial = (base.groupBy("day", "week_start", "band", "entity_id")
+               .agg(*core_partials(), F.count_if(rfi() | reject()).alias("actions")))
+    return R.with_tier(partial, inputs.segments, fine=True)
+
+
+def _since(shared: DataFrame, day) -> DataFrame:
+    return shared.where(F.col("day") >= F.lit(day))
+
+
+def weekly_core_from_shared(shared: DataFrame, cfg: ReportConfig) -> DataFrame:
+    return weekly_core_from_partials(_since(shared, cfg.trailing_start))
+
+
+def period_alert_trend_from_shared(shared: DataFrame, cfg: ReportConfig) -> DataFrame:
+    period = dates.period_start(F.col("week_start"), cfg.period_anchor, cfg.period_days)
+    return period_trend_from_partials(_since(shared, cfg.period_anchor).select(
+        period.alias("period_start"), "tier", "txns", F.col("adj_alerts").alias("adj")))
+
+
+def fraud_rate_trend_from_shared(shared: DataFrame, cfg: ReportConfig) -> DataFrame:
+    return fraud_rate_from_partials(_since(shared, cfg.fraud_trend_start).select(
+        "week_start", "tier", F.col("total_amt").alias("amt"), F.col("fraud_amt").alias("fraud")))
+
+
+def amount_band_funnel_from_shared(shared: DataFrame, cfg: ReportConfig) -> DataFrame:
+    return band_funnel_from_partials(_since(shared, cfg.quarter_start), [])

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from alertscope import config as C
 from alertscope.config import ReportConfig
+from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
 from alertscope.plans import views as V
 from alertscope.sources.snapshots import SNAPSHOT_COLUMNS
+from alertscope.sources.storage import ensure_checkpoint_dir
 from alertscope.sources.tables import MonitoringInputs
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -82,13 +84,23 @@ class ReportSet:
 
 
 def compute_reports(inputs: MonitoringInputs, cfg: ReportConfig) -> ReportSet:
+    """The six reports of a refresh.  The four additive reports come from one
+    shared partial aggregate and the two rule reports from one set of parsed
+    hits; both are checkpointed to the shared checkpoint folder, so their
+    lineage (the scans of transactions and logs) is cut and a lost executor
+    does not recompute them."""
+    ensure_checkpoint_dir(inputs.txns.sparkSession)
+    shared = RP.shared_partials(inputs, cfg).checkpoint(eager=True)
+    # The rule logs are parsed once; both rule reports use the same hits.
+    hits = R.verification_hit_events(inputs.rule_results, inputs.rule_versions,
+                                     cfg.trailing_start, cfg.as_of).checkpoint(eager=True)
     return ReportSet(
-        weekly_core=RP.weekly_core(inputs, cfg).cache(),
-        weekly_hits=RP.weekly_verification_hits(inputs, cfg).cache(),
-        top_rules=RP.top_rules_by_week(inputs, cfg).cache(),
-        period_trend=RP.period_alert_trend(inputs, cfg).cache(),
-        fraud_trend=RP.fraud_rate_trend(inputs, cfg).cache(),
-        funnel=RP.amount_band_funnel(inputs, cfg).cache())
+        weekly_core=RP.weekly_core_from_shared(shared, cfg).cache(),
+        weekly_hits=RP.weekly_verification_hits(inputs, cfg, hits).cache(),
+        top_rules=RP.top_rules_by_week(inputs, cfg, hits).cache(),
+        period_trend=RP.period_alert_trend_from_shared(shared, cfg).cache(),
+        fraud_trend=RP.fraud_rate_trend_from_shared(shared, cfg).cache(),
+        funnel=RP.amount_band_funnel_from_shared(shared, cfg).cache())
 
 
 def build_views(reports: ReportSet, cfg: ReportConfig) -> DashboardViews:

@@ -84,3 +84,34 @@ def test_publication_happens_once(spark, scratch_dir):
     assert not again
     store = SnapshotStore(spark, scratch_dir + "/dashboard")
     assert store.published_dates() == [C.DEFAULT_AS_OF]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_from_shared_partials_equal_standalone(spark, folder):
+    from alertscope.config import ReportConfig
+    from alertscope.plans import reports as RP
+    from alertscope.sources.tables import load_inputs
+
+    inputs, cfg = load_inputs(spark, tables_dir(folder)), ReportConfig()
+    shared = RP.shared_partials(inputs, cfg).checkpoint()
+    pairs = [(RP.weekly_core, RP.weekly_core_from_shared),
+             (RP.period_alert_trend, RP.period_alert_trend_from_shared),
+             (RP.fraud_rate_trend, RP.fraud_rate_trend_from_shared),
+             (RP.amount_band_funnel, RP.amount_band_funnel_from_shared)]
+    for standalone, from_shared in pairs:
+        assert as_multiset(standalone(inputs, cfg).collect()) == as_multiset(from_shared(shared, cfg).collect())
+
+
+def test_refresh_sections_equal_standalone_views(spark, scratch_dir):
+    d = tables_dir("sf0.01")
+    rows = _rows(jobs.dashboard_refresh_job(spark, d, out_dir=scratch_dir))
+    views = {"period_trend": (jobs.view_period_trend_job, S.iso("period_start")),
+             "weekly_alert": (jobs.view_weekly_alert_job, S.iso("week_start")),
+             "weekly_segment": (jobs.view_weekly_segment_job, S.iso("week_start")),
+             "weekly_rfi": (jobs.view_weekly_rfi_job, S.iso("week_start")),
+             "fraud_trend": (jobs.view_fraud_trend_job, S.iso("week_start")),
+             "top_rules": (jobs.view_top_rules_job, S.top_rules_key()),
+             "amount_band": (jobs.view_amount_band_job, F.lit("0"))}
+    for section, (job, key) in views.items():
+        expected = _rows(S.section_rows(section, job(spark, d), key))
+        assert as_multiset(r for r in rows if r.section == section) == as_multiset(expected), section
