@@ -186,12 +186,15 @@ def latest_two_publications(published: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def summary_views(inputs: MonitoringInputs, cfg: ReportConfig) -> DashboardViews:
-    """Only the four views that the summary counts, each built once."""
+    """Only the four views that the summary counts.  The three additive ones
+    share one partial aggregate; within the single summary query Spark reuses
+    its exchange, so the transactions are scanned once."""
+    shared = RP.shared_partials(inputs, cfg)
     return DashboardViews(
-        period_trend=V.view_period_trend(RP.period_alert_trend(inputs, cfg)),
-        weekly_alert=V.view_weekly_alert(RP.weekly_core(inputs, cfg)),
+        period_trend=V.view_period_trend(RP.period_alert_trend_from_shared(shared, cfg)),
+        weekly_alert=V.view_weekly_alert(RP.weekly_core_from_shared(shared, cfg)),
         weekly_segment=None, weekly_rfi=None, weekly_fraud=None,
-        fraud_trend=V.view_fraud_trend(RP.fraud_rate_trend(inputs, cfg)),
+        fraud_trend=V.view_fraud_trend(RP.fraud_rate_trend_from_shared(shared, cfg)),
         top_rules=V.view_top_rules(RP.top_rules_by_week(inputs, cfg)),
         amount_band=None)
 
