@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from alertscope import config as C
 from alertscope.config import ReportConfig
 from alertscope.functions import dates, tiers
+from alertscope.operators.components import component_roots
 from alertscope.operators.exclusion import distinct_test_accounts
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
@@ -183,6 +184,39 @@ def eligibility_exclusions(txns: DataFrame, test_accounts: DataFrame,
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+# --------------------------------------------------------------------------- networks
+
+ACCOUNT_MARK, ENTITY_MARK = "a:", "e:"
+
+
+def linked_account_groups(txns: DataFrame) -> DataFrame:
+    """Accounts tied together through shared client entities.
+
+    Accounts and entities are the nodes of one graph (marked 'a:' and 'e:',
+    so every component's smallest node is its smallest account), and each
+    distinct (account, entity) pair is an edge.  Per account: the smallest
+    account of its component and the component's account and entity counts.
+    An account never seen with an entity is a group of its own.
+    """
+    pairs = (txns.where(F.col("account_id").isNotNull() & F.col("entity_id").isNotNull())
+             .select(F.concat(F.lit(ACCOUNT_MARK), "account_id").alias("u"),
+                     F.concat(F.lit(ENTITY_MARK), "entity_id").alias("v"))
+             .distinct())
+    roots = component_roots(pairs)
+    sizes = roots.groupBy("root").agg(
+        F.count_if(F.col("node").startswith(ACCOUNT_MARK)).alias("accounts"),
+        F.count_if(F.col("node").startswith(ENTITY_MARK)).alias("entities"))
+    accounts = (txns.where(F.col("account_id").isNotNull()).select("account_id").distinct()
+                .withColumn("node", F.concat(F.lit(ACCOUNT_MARK), "account_id")))
+    labelled = (accounts.join(roots, "node", "left")
+                .withColumn("root", F.coalesce(F.col("root"), F.col("node"))))
+    return (labelled.join(sizes, "root", "left")
+            .select("account_id",
+                    F.expr(f"substring(root, {len(ACCOUNT_MARK) + 1})").alias("group_id"),
+                    F.coalesce(F.col("accounts"), F.lit(1)).cast("bigint").alias("accounts"),
+                    F.coalesce(F.col("entities"), F.lit(0)).cast("bigint").alias("entities")))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 SINGLE_RULE_ALERTS_SQL = ("WITH " + Q.eligible_cte(Q.TRAILING_START, Q.AS_OF) + """,

@@ -281,3 +281,7 @@ def current_transactions_upsert_job(spark: SparkSession, tables_dir: str, load_i
     table = current.CurrentTransactions(spark, f"{output_root(spark, out_dir)}/current_transactions/{tag}")
     table.upsert(read_table(spark, tables_dir, "txn_results"), load_id)
     return table.read()
+
+
+def linked_account_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.linked_account_groups(read_table(spark, tables_dir, "txn_results"))
