@@ -93,3 +93,8 @@ def scan_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+SCAN_INPUTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"
+    for name in TABLE_SCHEMAS)

@@ -7,6 +7,11 @@ a batch id that is already committed is skipped, so a batch replayed after a
 failure (same offsets, same state, same rows) is never counted twice.  The
 current table is the newest committed row of each key.
 
+The log is compacted every ``COMPACT_EVERY`` batches: the current rows are
+committed once as ``<root>/compacted/upto=<id>`` and later reads take that
+base plus the batches after it, so reading stays proportional to the number
+of keys, not to the length of the stream.  Nothing is deleted.
+
 The stream's own checkpoint lives in the shared checkpoint folder, so a
 stopped query resumes where its last committed batch ended.
 """
@@ -22,6 +27,9 @@ from pyspark.sql import types as T
 from alertscope.sources.storage import HadoopPaths, commit_parquet
 
 BATCH = "batch"
+UPTO = "upto"
+# Committed batches after which the log is folded into a new compacted base.
+COMPACT_EVERY = 20
 
 
 @dataclass
@@ -40,20 +48,46 @@ class UpdateLog:
         final = f"{self.updates_dir}/{BATCH}={batch_id:012d}"
         commit_parquet(self.spark, batch, self.root, final)
 
+    @property
+    def compacted_dir(self) -> str:
+        return f"{self.root}/compacted"
+
+    def _ids(self, folder: str, name: str) -> list[int]:
+        return [int(c.split("=", 1)[1]) for c in HadoopPaths(self.spark).children(folder)
+                if c.startswith(f"{name}=")]
+
     def current(self) -> DataFrame:
         """Newest committed value of every key."""
-        paths = HadoopPaths(self.spark)
-        committed = [c for c in paths.children(self.updates_dir) if c.startswith(f"{BATCH}=")]
-        if not committed:
+        bases = self._ids(self.compacted_dir, UPTO)
+        upto = max(bases) if bases else -1
+        batches = [b for b in self._ids(self.updates_dir, BATCH) if b > upto]
+        parts = []
+        if bases:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.compacted_dir}/{UPTO}={upto:012d}")
+            parts.append(base.withColumn(BATCH, F.lit(upto).cast("long")))
+        if batches:
+            with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+            log = (self.spark.read.schema(with_batch).option("basePath", self.updates_dir)
+                   .parquet(self.updates_dir).where(F.col(BATCH) > upto))
+            parts.append(log)
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        log = (self.spark.read.schema(with_batch).option("basePath", self.updates_dir)
-               .parquet(self.updates_dir))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        newest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return newest.select(*self.keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
+    def compact(self, every: int = COMPACT_EVERY) -> bool:
+        """Fold the log into a new compacted base once ``every`` batches have
+        been committed since the last one; True when a base was committed."""
+        bases = self._ids(self.compacted_dir, UPTO)
+        upto = max(bases) if bases else -1
+        batches = [b for b in self._ids(self.updates_dir, BATCH) if b > upto]
+        if len(batches) < every:
+            return False
+        final = f"{self.compacted_dir}/{UPTO}={max(batches):012d}"
+        return commit_parquet(self.spark, self.current(), self.root, final)
+
 
 def run_until_caught_up(aggregate: DataFrame, log: UpdateLog, name: str) -> None:
     """Process everything available now in update mode, then stop."""
@@ -64,3 +98,4 @@ def run_until_caught_up(aggregate: DataFrame, log: UpdateLog, name: str) -> None
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    log.compact()

@@ -14,9 +14,11 @@ from alertscope.plans import jobs
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
 from alertscope.plans import views as V
+from alertscope.sources import tables as T
 from conftest import assert_same_rows, duck_rows, tables_dir
 
 CASES = [
+    ("scan_inputs", jobs.scan_inputs_job, T.SCAN_INPUTS_SQL),
     ("test_account_set", jobs.test_account_set_job, R.TEST_ACCOUNT_SET_SQL),
     ("entity_segment", jobs.entity_segment_job, R.ENTITY_SEGMENT_SQL),
     ("eligible_transactions", jobs.eligible_transactions_job, R.ELIGIBLE_TRANSACTIONS_SQL),

@@ -67,3 +67,22 @@ def test_streams_resume_and_equal_batch(spark, arriving_tables):
         assert resumed == batch, stream_job.__name__
         again = as_multiset(stream_job(spark, folder, out_dir=out, max_files_per_trigger=1).collect())
         assert again == batch, stream_job.__name__
+
+
+def test_update_log_compaction_keeps_newest_values(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from alertscope.streaming.updates import UpdateLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    log = UpdateLog(spark, scratch_dir, f"{scratch_dir}/ck", ("k",), schema)
+    for batch_id in range(5):
+        log.write_batch(spark.createDataFrame([("a", batch_id), (f"k{batch_id}", 1)], schema), batch_id)
+    log.write_batch(spark.createDataFrame([("a", 99)], schema), 4)          # a replayed batch is skipped
+    before = as_multiset(log.current().collect())
+    assert log.compact(every=3)
+    assert not log.compact(every=3)
+    log.write_batch(spark.createDataFrame([("a", 7)], schema), 5)
+    after = as_multiset(log.current().collect())
+    assert before == as_multiset([("a", 4)] + [(f"k{i}", 1) for i in range(5)])
+    assert after == as_multiset([("a", 7)] + [(f"k{i}", 1) for i in range(5)])
