@@ -17,7 +17,7 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
-from alertscope.plans import curated, current, diagnostics, estimates, history, refresh
+from alertscope.plans import curated, current, diagnostics, estimates, forecast, history, refresh
 from alertscope.plans import views as V
 from alertscope.streaming import reports as SR
 from alertscope.sources.storage import output_root
@@ -285,3 +285,7 @@ def current_transactions_upsert_job(spark: SparkSession, tables_dir: str, load_i
 
 def linked_account_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.linked_account_groups(read_table(spark, tables_dir, "txn_results"))
+
+
+def alert_volume_forecast_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return forecast.alert_volume_forecast(load_inputs(spark, tables_dir), _cfg(as_of))
