@@ -24,6 +24,7 @@ from alertscope.operators.exclusion import distinct_test_accounts, exclude_accou
 from alertscope.operators.ranking import top_k_by_total
 from alertscope.operators.versions import latest_per_key
 from alertscope.plans import sqlparts as Q
+from alertscope.sources.storage import ensure_checkpoint_dir
 
 ELIGIBLE_COLUMNS = ("transaction_id", "account_id", "entity_id", "created_at", "txn_type",
                     "amount_usd", "is_alert", "is_rfi", "is_reject", "fraud_flag")
@@ -284,9 +285,14 @@ def rule_events_from_parts(alert_part: DataFrame, hit_groups: DataFrame,
 def top_rules_by_week(stats: DataFrame, k: int) -> DataFrame:
     """Weekly rows of the k rules with the most alerts over the whole window.
 
-    The top set has at most k rows, so broadcasting it to the semi join is
+    Both the ranking and the kept rows read the statistics, so they are
+    checkpointed once to the shared checkpoint folder (one row per week and
+    rule, small next to their inputs) instead of being computed twice.  The
+    top set has at most k rows, so broadcasting it to the semi join is
     bounded by k regardless of data size.
     """
+    ensure_checkpoint_dir(stats.sparkSession)
+    stats = stats.checkpoint(eager=True)
     top = top_k_by_total(stats, "rule_id", "alerts", k)
     return stats.join(F.broadcast(top), "rule_id", "left_semi").select(
         "week_start", "rule_id", "rule_name", "alerts", "rfis", "rejects", "clients", "is_cv")
