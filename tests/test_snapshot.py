@@ -115,3 +115,31 @@ def test_refresh_sections_equal_standalone_views(spark, scratch_dir):
     for section, (job, key) in views.items():
         expected = _rows(S.section_rows(section, job(spark, d), key))
         assert as_multiset(r for r in rows if r.section == section) == as_multiset(expected), section
+
+
+def test_refresh_fails_and_writes_nothing_without_targets(spark, scratch_dir):
+    from alertscope.plans.refresh import dashboard_store
+
+    # The publication of 2026-08-05 has no targets section, so a refresh for
+    # 2026-08-12 (whose previous publication it is) must fail.
+    with pytest.raises(S.RefreshError):
+        jobs.dashboard_refresh_job(spark, tables_dir("sf0.01"), as_of="2026-08-12", out_dir=scratch_dir)
+    assert dashboard_store(spark, scratch_dir).latest_version("2026-08-12") is None
+
+
+def test_snapshot_write_fails_on_empty_weekly_core(spark, scratch_dir):
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from alertscope.plans.refresh import computed_store
+
+    src = tables_dir("odd")
+    folder = tempfile.mkdtemp(prefix="alertscope-empty-")
+    for name in ("test_accounts", "entity_segments", "rule_versions", "rule_results", "published_sections"):
+        pq.write_table(pq.read_table(f"{src}/{name}.parquet"), f"{folder}/{name}.parquet")
+    txns = pq.read_table(f"{src}/txn_results.parquet")
+    pq.write_table(txns.slice(0, 0), f"{folder}/txn_results.parquet")
+    with pytest.raises(S.RefreshError):
+        jobs.snapshot_write_job(spark, folder, out_dir=scratch_dir)
+    assert computed_store(spark, scratch_dir).latest_version(C.DEFAULT_AS_OF) is None
