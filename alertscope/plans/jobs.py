@@ -17,7 +17,7 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
-from alertscope.plans import curated, current, diagnostics, estimates, forecast, history, profiles, refresh
+from alertscope.plans import curated, current, diagnostics, estimates, forecast, history, profiles, refresh, scoring
 from alertscope.plans import views as V
 from alertscope.streaming import reports as SR
 from alertscope.sources.storage import output_root
@@ -293,3 +293,7 @@ def alert_volume_forecast_job(spark: SparkSession, tables_dir: str, as_of=C.DEFA
 
 def entity_behavior_clusters_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     return profiles.entity_behavior_clusters(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def fraud_score_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.fraud_score_model(load_inputs(spark, tables_dir))
