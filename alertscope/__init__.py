@@ -10,8 +10,9 @@ Subpackages:
 * ``sources``   -- declared input schemas, table readers, snapshot storage.
 * ``functions`` -- column expressions (dates, tiers, bands, exact rates, JSON).
 * ``operators`` -- reusable DataFrame operators (exclusion, latest version,
-  top-k, label fan-out, connected components, sketches).
-* ``plans``     -- the domain relations, reports, views, diagnostics and the
+  top-k, label fan-out, connected components).
+* ``plans``     -- the domain relations, reports, views, diagnostics, estimates,
+  forecasts, profiles, the fraud score and the
   refresh that assembles a snapshot.
 * ``streaming`` -- Structured Streaming jobs that keep reports current.
 """
