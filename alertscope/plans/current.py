@@ -2,10 +2,12 @@
 load by load.
 
 Stored transaction rows repeat, and a later copy may carry a new fraud
-label.  Each load merges its rows with the previous version of the table
-and commits the result as a new version (copy on write, staged and renamed;
-a load id that is already committed is skipped, so a rerun changes
-nothing).  The current row of an id is chosen by, in order: the latest
+label.  The table is split into hash buckets of the transaction id.  Each
+load merges its rows with the current rows of the buckets it touches only,
+and commits those buckets as a new version (staged and renamed; a load id
+that is already committed is skipped, so a rerun changes nothing).  A
+bucket's current rows are those of the latest load that wrote it, so a small
+load rewrites a small part of the table.  The current row of an id is chosen by, in order: the latest
 load, a labelled row before an unlabelled one, the higher fraud label, the
 later created_at, then the remaining columns, so the choice never depends
 on how rows are split into files or tasks.
@@ -43,10 +45,19 @@ def current_rows(rows: DataFrame) -> DataFrame:
                           F.col("last_load").cast("bigint").alias("last_load"))
 
 
+# Hash buckets of the transaction id; a load rewrites only the buckets it touches.
+BUCKETS = 64
+
+
+def bucket_of(transaction_id: F.Column, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(transaction_id), F.lit(buckets)).cast("int")
+
+
 class CurrentTransactions:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.paths = HadoopPaths(spark)
 
     def _version(self, load_id: int) -> str:
@@ -56,11 +67,23 @@ class CurrentTransactions:
         return [int(c.split("=", 1)[1]) for c in self.paths.children(f"{self.root}/versions")
                 if c.startswith("load=")]
 
-    def read(self) -> DataFrame:
-        loads = self.loads()
-        if not loads:
+    def bucket_paths(self) -> dict:
+        """Bucket -> folder of the latest load that wrote it (metadata listing)."""
+        latest = {}
+        for load_id in self.loads():
+            folder = self._version(load_id)
+            for child in self.paths.children(folder):
+                if child.startswith("bucket="):
+                    latest[int(child.split("=", 1)[1])] = f"{folder}/{child}"
+        return latest
+
+    def _read(self, folders) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], CURRENT)
-        return self.spark.read.schema(CURRENT).parquet(self._version(loads[-1]))
+        return self.spark.read.schema(CURRENT).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        return self._read(sorted(self.bucket_paths().values()))
 
     def upsert(self, rows: DataFrame, load_id: int) -> bool:
         """Merge ``rows`` as load ``load_id``; False when that load (or a
@@ -70,5 +93,11 @@ class CurrentTransactions:
             return False
         incoming = rows.select(*TXN_COLUMNS, F.lit(1).cast("bigint").alias("copies"),
                                F.lit(load_id).cast("bigint").alias("last_load"))
-        merged = current_rows(self.read().unionByName(incoming))
-        return commit_parquet(self.spark, merged, self.root, self._version(load_id))
+        # At most ``buckets`` small integers reach the driver.
+        touched = [r.bucket for r in incoming.select(bucket_of(F.col("transaction_id"), self.buckets)
+                                                     .alias("bucket")).distinct().collect()]
+        current = self.bucket_paths()
+        previous = self._read([current[b] for b in touched if b in current])
+        merged = current_rows(previous.unionByName(incoming))
+        staged = merged.withColumn("bucket", bucket_of(F.col("transaction_id"), self.buckets))
+        return commit_parquet(self.spark, staged, self.root, self._version(load_id), partition_by="bucket")

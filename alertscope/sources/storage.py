@@ -86,7 +86,7 @@ def new_run_id() -> str:
 
 
 def commit_parquet(spark: SparkSession, df: DataFrame, root: str, final: str,
-                   files: int | None = None) -> bool:
+                   files: int | None = None, partition_by: str | None = None) -> bool:
     """Write ``df`` to a staging folder under ``root`` and rename it to ``final``.
 
     Returns False, leaving ``final`` untouched, when ``final`` already exists.
@@ -97,7 +97,10 @@ def commit_parquet(spark: SparkSession, df: DataFrame, root: str, final: str,
     # A repartition, not a coalesce: the upstream stages keep their parallelism
     # and only the (bounded) result rows meet in one task.
     out = df.repartition(files) if files else df
-    out.write.mode("errorifexists").parquet(staging)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(staging)
     parent = final.rsplit("/", 1)[0]
     paths.mkdirs(parent)
     if paths.exists(final):

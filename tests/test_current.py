@@ -40,3 +40,20 @@ def test_two_loads_give_one_current_row_per_id(spark, scratch_dir):
         g = got[tid]
         assert g.copies == copies[tid] and g.last_load == load_id
         assert g.fraud_flag == row["fraud_flag"] and g.created_at == row["created_at"]
+
+
+def test_small_load_rewrites_only_its_bucket(spark, scratch_dir):
+    path = f"{tables_dir('odd')}/txn_results.parquet"
+    txns = spark.read.parquet(path).select(*TXN_COLUMNS)
+    table = CurrentTransactions(spark, scratch_dir)
+    assert table.upsert(txns, 1)
+    before = {r.transaction_id: r for r in table.read().collect()}
+    one_id = sorted(before)[0]
+    relabelled = txns.where(txns.transaction_id == one_id).limit(1).withColumn("fraud_flag", txns.fraud_flag * 0 + 1)
+    assert table.upsert(relabelled, 2)
+    written = [c for c in table.paths.children(table._version(2)) if c.startswith("bucket=")]
+    assert len(written) == 1
+    after = {r.transaction_id: r for r in table.read().collect()}
+    assert after.keys() == before.keys()
+    assert after[one_id].last_load == 2 and after[one_id].copies == before[one_id].copies + 1
+    assert all(after[t] == before[t] for t in before if t != one_id and after[t].last_load == 1)
