@@ -61,6 +61,10 @@ class HadoopPaths:
     def _fs(self, p: str):
         return self._path(p).getFileSystem(self._conf)
 
+    def qualified(self, p: str) -> str:
+        """``p`` with the scheme and authority of its file system."""
+        return str(self._fs(p).makeQualified(self._path(p)))
+
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
