@@ -44,9 +44,13 @@ def refinement_keys(text: Column) -> list[Column]:
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose ``keys`` at least one other row has too."""
-    several = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
-    return rows.join(several, keys, "left_semi")
+    """The rows whose ``keys`` at least one other row has too.
+
+    Joining on a struct keeps later groupings from relying on how this join is
+    partitioned, which leaves adaptive execution free to split a hot key.
+    """
+    several = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(F.struct(*keys).alias("shared"))
+    return rows.join(several, F.struct(*keys) == F.col("shared"), "left_semi")
 
 
 def duplicate_groups(rows: DataFrame) -> DataFrame:
@@ -66,7 +70,8 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and text_sha256."""
     rows = materialised(docs.select("doc_id", *refinement_keys(F.col("text"))))
-    return (rows.join(duplicate_groups(rows), KEYS, "left")
+    groups = duplicate_groups(rows).select(F.struct(*KEYS).alias("key"), "keep_id", "group_size")
+    return (rows.join(groups, F.struct(*KEYS) == F.col("key"), "left")
             .select("doc_id",
                     F.when(F.col("group_size").isNull(), F.col("doc_id"))
                     .otherwise(F.col("keep_id")).alias("keep_id"),
