@@ -100,7 +100,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
                            .join(cuts, F.col("s").eqNullSafe(F.col("source")), "left")
                            .select("s", "source_size", "target", "passes", "rest", "cut"))
 
-    planned = rows.join(budgets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    # Joined on a struct, so that the window below does not rely on how the join is
+    # partitioned and adaptive execution can split a hot source.
+    planned = rows.join(budgets, F.struct("source") == F.struct("s")).drop("s")
     in_cut = F.coalesce(F.col("band") == F.col("cut.band"), F.lit(False))
     whole = planned.where(~in_cut).withColumn(
         "extra", F.coalesce(F.col("band") < F.col("cut.band"), F.lit(False)).cast("int"))
