@@ -1,23 +1,23 @@
 """Language-model scores from n-gram counts of the whole corpus (stupid backoff).
 
-A text is scored by how well all other texts predict it.  Its tokens come from
-a public vocabulary.  A token costs the logarithm of
+A text is scored by how well all other texts predict it.  A word costs the
+logarithm of
 
-    c(previous, token) / c(previous)        if another text has the pair,
-    0.4 * c(token) / (number of tokens)     if none has.
+    c(previous, word) / c(previous)       if another text has the pair,
+    0.4 * c(word) / (number of words)     if none has.
 
-Counts are gathered over all texts.  A text's own occurrences are taken off the
-pair counts, so it cannot vouch for itself.  The pair counts form a table
-partitioned by hash; the pairs of the texts are exploded, joined to it, and
-summed for each document.  The counts of single tokens are as many as the
-vocabulary has entries, 32,000 here, and travel with the plan.
+Counts cover all texts.  A text's own occurrences are taken off the pair
+counts, so it cannot vouch for itself.  The pairs of the texts are exploded and
+partitioned by hash once; the table of pair counts is summed up in place,
+joined back to the pairs, and the costs are summed for each document.  Counts
+of single words are kept for 2^20 hash values, a fixed size that can travel
+with every task; rare words may share one.
 
-Both sides are reduced before they are shuffled: counts within each few
-megabytes of text, and pairs within each text.  Hot pairs are split by
-adaptive execution.
+A pair is 64 bits: a 32-bit hash of each word, so that both words' entries can
+be read off it.
 
-Defined results: a null or empty text has no tokens and a null score.  Rows
-that repeat a doc_id are scored as one document, as are all rows without one.
+Defined results: a null or empty text has no words and a null score.  Rows that
+repeat a doc_id are scored as one document, as are all rows without one.
 """
 
 from __future__ import annotations
@@ -30,92 +30,99 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope.llm.frames import materialised, read_table
-from alertscope.llm.tokens import model_bytes, word_tokens
 from alertscope.llm.words import hashed_words
 
 BACKOFF = 0.4
+WORD_BITS = 20  # of a word's hash, in the table of single words
+START = 0  # stands before the first word of a text
 
 
-def _pairs(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
-    """The pairs of neighbouring tokens as previous * vocabulary + token, and the text of each.
-
-    The first token of a text follows token 1, the start of a text.
-    """
-    from sentencepiece import SentencePieceProcessor
-
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    size = tokenizer.vocab_size()
-    for batch in batches:
-        for words in hashed_words(batch.column("text")):
-            tokens, counts = word_tokens(words, tokenizer)
-            previous = np.concatenate(([1], tokens[:-1]))[:len(tokens)]
-            previous[(np.cumsum(counts) - counts)[counts > 0]] = 1
-            yield (batch.slice(words.first, len(words.counts)), previous * size + tokens,
-                   np.repeat(np.arange(len(counts)), counts), size)
-
-
-def pair_counts(docs: DataFrame, model: bytes) -> DataFrame:
-    """How often each pair of neighbouring tokens occurs in all texts: pair, n."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often the words of each hash value occur in all texts: word, n."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pairs, _, _ in _pairs(batches, shared.value):
-            distinct, n = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n.astype(np.int64))], names=["pair", "n"])
+        total = np.zeros(1 << WORD_BITS, dtype=np.int64)
+        for batch in batches:
+            for words in hashed_words(batch.column("text"), fold_case=True):
+                total += np.bincount((words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), minlength=len(total))
+                total[START] += np.count_nonzero(words.counts)
+        known = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total[known])], names=["word", "n"])
 
-    return (docs.select(F.col("text").cast("string")).mapInArrow(counted, "pair long, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")))
+    return (docs.select(F.col("text").cast("string")).mapInArrow(counted, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def text_pairs(docs: DataFrame, model: bytes) -> DataFrame:
-    """The distinct pairs of each text and how often it has them: doc_id, pair, own.
+def text_pairs(docs: DataFrame) -> DataFrame:
+    """The distinct pairs of neighbouring words of each text.
 
-    A text without tokens has one row, with a null pair.
+    Columns: pair, and entry, an array of the doc_id and how often the text has
+    the pair.  A text without words has one row, with a null pair.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, pairs, texts, size in _pairs(batches, shared.value):
-            distinct, n = np.unique(texts * (size * size) + pairs, return_counts=True)
-            text = distinct // (size * size)
-            empty = np.setdiff1d(np.arange(len(part)), text)
-            rows = np.concatenate((text, empty))
-            none = np.arange(len(rows)) >= len(text)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(rows)),
-                 pa.array(np.concatenate((distinct % (size * size), empty * 0)).astype(np.int32), mask=none),
-                 pa.array(np.concatenate((n, empty * 0)).astype(np.int32))], names=["doc_id", "pair", "own"])
+        for batch in batches:
+            ids = batch.column("doc_id")
+            for words in hashed_words(batch.column("text"), fold_case=True):
+                half = words.hashes >> np.uint64(32)
+                before = np.concatenate((np.zeros(1, np.uint64), half[:-1]))[:len(half)]
+                before[words.offsets[:-1][words.counts > 0]] = START
+                pairs = before << np.uint64(32) | half
+                texts = np.repeat(np.arange(len(words.counts)), words.counts)
+                order = np.lexsort((pairs, texts))
+                pairs, texts = pairs[order], texts[order]
+                first = np.flatnonzero(np.concatenate(([True], (np.diff(pairs) != 0) | (np.diff(texts) != 0)))[:len(pairs)])
+                times = np.diff(np.append(first, len(pairs)))
+                empty = np.flatnonzero(words.counts == 0)
+                rows = np.concatenate((texts[first], empty)) + words.first
+                none = np.arange(len(rows)) >= len(first)
+                entries = pa.array(np.stack((rows, np.concatenate((times, empty * 0))), axis=1).ravel())
+                entries = _with_ids(entries, ids.take(pa.array(rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate((pairs[first], empty.astype(np.uint64))).view(np.int64), mask=none),
+                     pa.ListArray.from_arrays(pa.array(np.arange(0, 2 * len(rows) + 1, 2, dtype=np.int32)), entries)],
+                    names=["pair", "entry"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(exploded, "doc_id long, pair int, own int"))
-
-
-def score_texts(docs: DataFrame, model: bytes, backoff: float = BACKOFF) -> DataFrame:
-    """One row per document: doc_id, n_tokens, unseen (tokens backed off) and score, the mean log probability."""
-    from sentencepiece import SentencePieceProcessor
-
-    size = SentencePieceProcessor(model_proto=model).vocab_size()
-    pairs = materialised(pair_counts(docs, model).select(
-        F.floor(F.col("pair") / size).cast("int").alias("previous"), (F.col("pair") % size).cast("int").alias("token"), "n"))
-    # One row at most for each entry of the vocabulary, so these can travel with every task.
-    before = pairs.groupBy("previous").agg(F.log(F.sum("n")).alias("log_before"))
-    alone = pairs.groupBy("token").agg(F.log(F.sum("n")).alias("log_token"))
-    total = pairs.agg(F.log(F.sum("n")).alias("log_total"))
-    # The table carries both outcomes of a pair, so the texts join nothing else.
-    table = (pairs.join(F.broadcast(before), "previous").join(F.broadcast(alone), "token").join(F.broadcast(total))
-             .select((F.col("previous") * size + F.col("token")).alias("pair"), "n", "log_before",
-                     (F.log(F.lit(backoff)) + F.col("log_token") - F.col("log_total")).alias("log_alone")))
-    seen = F.col("n") > F.col("own")
-    cost = F.when(seen, F.log(F.col("n") - F.col("own")) - F.col("log_before")).otherwise(F.col("log_alone"))
-    return (text_pairs(docs, model).join(table, "pair", "left")
-            .groupBy("doc_id").agg(
-                F.sum("own").alias("n_tokens"),
-                F.sum(F.when(~seen, F.col("own")).otherwise(0)).alias("unseen"),
-                F.sum(F.col("own") * cost).alias("total"))
-            .select("doc_id", "n_tokens", "unseen",
-                    F.when(F.col("n_tokens") > 0, F.col("total") / F.col("n_tokens")).alias("score")))
-
-
-def score_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+            .mapInArrow(exploded, "pair long, entry array<long>"))
+
+
+def _with_ids(entries: pa.Array, ids: pa.Array) -> pa.Array:
+    """``entries`` with its even places replaced by ``ids``, of which some may be null."""
+    values = entries.to_numpy(zero_copy_only=False).copy()
+    values[::2] = ids.fill_null(0).to_numpy()
+    missing = np.zeros(len(values), dtype=bool)
+    missing[::2] = ids.is_null().to_numpy(zero_copy_only=False)
+    return pa.array(values, mask=missing)
+
+
+def score_texts(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+    """One row per document: doc_id, n_words, unseen (words backed off) and score, the mean log probability."""
+    words = materialised(word_counts(docs))
+    total = words.where(F.col("word") != START).agg(F.log(F.sum("n")).alias("log_total"))
+    single = words.select("word", F.log("n").alias("cost"))
+    entry = lambda halves: F.shiftrightunsigned(halves, 32 - WORD_BITS)
+    # Both readers of the pairs take all columns, so one shuffle serves them.
+    pairs = text_pairs(docs).repartition("pair")
+    counts = (pairs.groupBy("pair").agg(F.sum(F.col("entry")[1]).alias("n"))
+              .withColumn("first", entry(F.shiftrightunsigned("pair", 32)))
+              .withColumn("second", entry(F.col("pair").bitwiseAND(0xFFFFFFFF)))
+              .join(F.broadcast(single.toDF("first", "log_before")), "first", "left")
+              .join(F.broadcast(single.toDF("second", "log_word")), "second", "left")
+              .join(F.broadcast(total))
+              .select("pair", "n", "log_before", (F.log(F.lit(backoff)) + F.col("log_word") - F.col("log_total")).alias("log_alone")))
+    own = F.col("entry")[1]
+    seen = F.col("n") > own
+    cost = F.when(seen, F.log(F.col("n") - own) - F.col("log_before")).otherwise(F.col("log_alone"))
+    return (pairs.join(counts, "pair", "left")
+            .groupBy(F.col("entry")[0].alias("doc_id")).agg(
+                F.sum(own).alias("n_words"),
+                F.sum(F.when(~seen, own).otherwise(0)).alias("unseen"),
+                F.sum(own * cost).alias("total"))
+            .select("doc_id", "n_words", "unseen",
+                    F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score")))
+
+
+def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language-model score of every document."""
-    return score_texts(read_table(spark, tables_dir, "documents"), model_bytes(tokenizer_dir))
+    return score_texts(read_table(spark, tables_dir, "documents"))
