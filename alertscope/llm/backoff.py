@@ -57,7 +57,7 @@ def text_pairs(docs: DataFrame) -> DataFrame:
     """The distinct pairs of neighbouring words of each text.
 
     Columns: pair, and entry, an array of the doc_id and how often the text has
-    the pair.  A text without words has one row, with a null pair.
+    the pair.  A text without words has one row, with pair 0, 0 times.
     """
 
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,16 +75,15 @@ def text_pairs(docs: DataFrame) -> DataFrame:
                 times = np.diff(np.append(first, len(pairs)))
                 empty = np.flatnonzero(words.counts == 0)
                 rows = np.concatenate((texts[first], empty)) + words.first
-                none = np.arange(len(rows)) >= len(first)
                 entries = pa.array(np.stack((rows, np.concatenate((times, empty * 0))), axis=1).ravel())
                 entries = _with_ids(entries, ids.take(pa.array(rows)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate((pairs[first], empty.astype(np.uint64))).view(np.int64), mask=none),
+                    [pa.array(np.concatenate((pairs[first], np.zeros(len(empty), np.uint64))).view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, 2 * len(rows) + 1, 2, dtype=np.int32)), entries)],
                     names=["pair", "entry"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(exploded, "pair long, entry array<long>"))
+            .mapInArrow(exploded, "pair long not null, entry array<long>"))
 
 
 def _with_ids(entries: pa.Array, ids: pa.Array) -> pa.Array:
@@ -102,7 +101,8 @@ def score_texts(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     total = words.where(F.col("word") != START).agg(F.log(F.sum("n")).alias("log_total"))
     single = words.select("word", F.log("n").alias("cost"))
     entry = lambda halves: F.shiftrightunsigned(halves, 32 - WORD_BITS)
-    # Both readers of the pairs take all columns, so one shuffle serves them.
+    # Both readers of the pairs take the same columns and no pair is null, which
+    # would put a filter before one of them; so one shuffle serves both.
     pairs = text_pairs(docs).repartition("pair")
     counts = (pairs.groupBy("pair").agg(F.sum(F.col("entry")[1]).alias("n"))
               .withColumn("first", entry(F.shiftrightunsigned("pair", 32)))
