@@ -59,7 +59,7 @@ def word_pattern(pieces: Iterable[str]) -> re.Pattern:
 
 
 class Transducer:
-    """A compiled vocabulary: ``encode`` and ``decode`` single texts."""
+    """A compiled vocabulary: ``encode`` and ``decode`` texts."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -78,6 +78,7 @@ class Transducer:
             self.texts[i] = piece.replace(MARK, " ").encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
+        self.numbers = [np.int32(i).tobytes() for i in every]
         self.pieces = {i: p for p, i in self.ids.items()}
         order = {i: -source.get_score(i) for i in self.ids.values()}
         #: When a merge makes this piece; single characters are there from the start.
@@ -140,40 +141,53 @@ class Transducer:
             known = self.weights[key] = self._seam_holds(left, right)
         return known
 
-    def _path(self, word: str) -> bytes:
-        """The ids on the finite path through a normalised word, as 32-bit numbers."""
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)  # piece and where it starts; -1: bytes
-        tails = self.tails.get
-        for end in range(1, len(word) + 1):
-            start = end - 1
-            while start >= 0 and (piece := tails(word[start:end])) is not None:
-                if piece >= 0 and (start == 0 or last[start][0] < 0 or self._allowed(last[start][0], piece)):
-                    last[end] = piece, start
+    def _learn(self, words: Iterable[str]) -> None:
+        """Find the finite paths through normalised words and remember their ids, as 32-bit numbers.
+
+        In sorted order a word shares the states of its beginning with the word before it.
+        """
+        tails, before = self.tails.get, ""
+        last, paths = [0], [b""]  # at each position the last piece (-1: bytes) and the ids so far
+        for word in sorted(words):
+            same = 0
+            for a, b in zip(word, before):
+                if a != b:
                     break
-                start -= 1
-            else:
-                last[end] = -1, end - 1
-        out, end = [], len(word)
-        while end:
-            piece, start = last[end]
-            out.extend([piece] if piece >= 0 else [self.bytes[b] for b in reversed(word[start:end].encode())])
-            end = start
-        return np.array(out[::-1], dtype=np.int32).tobytes()
-
-    def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        paths, found = self.paths, []
-        for word in self.words.findall(MARK + text.replace(" ", MARK)):
-            path = paths.get(word)
-            if path is None:
-                if len(paths) >= REMEMBERED:
-                    paths.clear()
-                path = self._path(word)
-                if len(word) <= 64:
-                    paths[word] = path
-            found.append(path)
-        return np.frombuffer(b"".join(found), dtype=np.int32)
+                same += 1
+            del last[same + 1:], paths[same + 1:]
+            for end in range(same + 1, len(word) + 1):
+                start = end - 1
+                while start >= 0 and (piece := tails(word[start:end])) is not None:
+                    if piece >= 0 and (start == 0 or last[start] < 0 or self._allowed(last[start], piece)):
+                        last.append(piece)
+                        paths.append(paths[start] + self.numbers[piece])
+                        break
+                    start -= 1
+                else:
+                    last.append(-1)
+                    paths.append(paths[-1] + b"".join(self.numbers[self.bytes[b]] for b in word[end - 1].encode()))
+            self.paths[word] = paths[-1]
+            before = word
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.paths) > REMEMBERED:
+            self.paths.clear()
+        known, waiting, new = self.paths.get, [], set()
+        found = []
+        for text in texts:
+            words = self.words.findall(MARK + text.replace(" ", MARK)) if text else []
+            ids = list(map(known, words))
+            if None in ids:
+                holes = [(i, words[i]) for i, path in enumerate(ids) if path is None]
+                new.update(word for _, word in holes)
+                waiting.append((ids, holes))
+            found.append(ids)
+        self._learn(new)
+        for ids, holes in waiting:
+            for i, word in holes:
+                ids[i] = self.paths[word]
+        return [np.frombuffer(b"".join(ids), dtype=np.int32) for ids in found]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
@@ -190,7 +204,7 @@ def compiled(model: bytes) -> Transducer:
     return _compiled[model]
 
 
-def _slices(column: pa.Array, rows: int = 500) -> Iterator[list]:
+def _slices(column: pa.Array, rows: int = 1000) -> Iterator[list]:
     for first in range(0, len(column), rows):
         yield column.slice(first, rows).to_pylist()
 
@@ -200,7 +214,8 @@ def encoded(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [compiled(model).encode(t) for part in _slices(texts) for t in part]
+        transducer = compiled(model)
+        found = [ids for part in _slices(texts) for ids in transducer.encode(part)]
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
@@ -212,7 +227,8 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
-        return pa.array([compiled(model).decode(r or ()) for part in _slices(rows) for r in part], pa.string())
+        decode = compiled(model).decode
+        return pa.array([decode(r or ()) for part in _slices(rows) for r in part], pa.string())
 
     return texts(ids)
 
