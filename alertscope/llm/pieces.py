@@ -24,6 +24,7 @@ comes back as a space.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterable, Iterator
 
@@ -36,7 +37,7 @@ from alertscope.llm.frames import free_name, read_table
 from alertscope.llm.tokens import model_bytes
 
 MARK = "▁"  # stands for a space
-REMEMBERED = 400_000  # words for each worker
+REMEMBERED = 200_000  # words for each worker
 NEVER = float("inf")
 
 
@@ -201,10 +202,11 @@ def compiled(model: bytes) -> Transducer:
     if model not in _compiled:
         _compiled.clear()
         _compiled[model] = Transducer(model)
+        gc.freeze()  # the tables live as long as the process
     return _compiled[model]
 
 
-def _slices(column: pa.Array, rows: int = 1000) -> Iterator[list]:
+def _slices(column: pa.Array, rows: int = 300) -> Iterator[list]:
     for first in range(0, len(column), rows):
         yield column.slice(first, rows).to_pylist()
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 #: Word pattern for Spark's and Python's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
