@@ -28,10 +28,6 @@ def week_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "week")
 
 
-def quarter_start(day: Column) -> Column:
-    return F.trunc(day, "quarter")
-
-
 def period_start(week: Column, anchor: dt.date, days: int) -> Column:
     """Start of the ``days``-long period, counted from ``anchor``, holding ``week``."""
     offset = F.floor(F.datediff(week, F.lit(anchor)) / F.lit(days)) * F.lit(days)

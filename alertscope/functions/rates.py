@@ -52,15 +52,5 @@ def round_whole(amount: Column) -> Column:
     return F.round(amount, 0).cast("bigint")
 
 
-def safe_float(value: Column, default: float = 0.0) -> Column:
-    """A number, or ``default`` for NULL and text that is not a number."""
-    return F.coalesce(value.try_cast("double"), F.lit(default))
-
-
-def safe_int(value: Column, default: int = 0) -> Column:
-    """As safe_float, truncated toward zero ('12.7' gives 12)."""
-    return F.coalesce(value.try_cast("double").try_cast("bigint"), F.lit(default).cast("bigint"))
-
-
 def zero_if_null(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))

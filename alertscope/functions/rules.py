@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from alertscope import config as C
-from alertscope.sources.schemas import ERR_MESSAGE, RULE_PAYLOAD
+from alertscope.sources.schemas import ERR_MESSAGE, RULE_PAYLOAD, RULE_RESULT
 
 
 def action_types(actions: Column) -> Column:
@@ -29,19 +29,29 @@ def is_verification_action_set(types: Column) -> Column:
             & ~F.array_contains(types, C.THREE_FACTOR_ACTION))
 
 
+def _strict(text: Column, schema: str) -> Column:
+    """The single JSON object that makes up the whole text, else NULL.
+
+    Inside brackets the parser cannot stop early, so text after the object makes
+    the whole unreadable or gives a second element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 1) & F.ltrim(text).startswith("{"), F.get(parsed, F.lit(0)))
+
+
 def parse_payload(payload: Column) -> Column:
-    """Typed payload struct; NULL fields when the text is NULL or malformed."""
-    return F.from_json(payload, RULE_PAYLOAD)
+    """transactionId and the elements of results as text; NULL when the payload is NULL or malformed."""
+    return _strict(payload, RULE_PAYLOAD)
 
 
-def is_valid_json(text: Column) -> Column:
-    """True when the text is well-formed JSON."""
-    return F.try_parse_json(text).isNotNull()
+def parse_result(element: Column) -> Column:
+    """One element of results; NULL fields when it is not an object."""
+    return _strict(element, RULE_RESULT)
 
 
 def parse_err_message(err_message: Column) -> Column:
     """Struct of errMessage's top-level hit and ruleId, both as text."""
-    return F.from_json(err_message, ERR_MESSAGE)
+    return _strict(err_message, ERR_MESSAGE)
 
 
 def hit_flag(err: Column) -> Column:

@@ -21,13 +21,6 @@ from pyspark.sql import functions as F
 
 from alertscope.sources.storage import ensure_checkpoint_dir
 
-# Rounds allowed before giving up; large-star/small-star needs O(log^2 n).
-MAX_ROUNDS = 64
-
-
-class NotConverged(RuntimeError):
-    """The rounds did not reach a fixed point within the allowed number."""
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -54,12 +47,15 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.join(b, ["u", "v"], "left_anti").isEmpty() and b.join(a, ["u", "v"], "left_anti").isEmpty()
 
 
-def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, root) for every node that has an edge; ``edges`` has string
-    columns u and v.  The root is the smallest node of the component."""
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node that has an edge; ``edges`` has
+    columns u and v.  The root is the smallest node of the component.
+
+    Every round but the last changes the edges and moves them closer to the
+    fixed point, so the rounds run until nothing changes."""
     ensure_checkpoint_dir(edges.sparkSession)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         following = small_star(large_star(current)).checkpoint()
         if _same(current, following):
             nodes = _both_directions(edges.select("u", "v")).select(F.col("u").alias("node")).distinct()
@@ -67,4 +63,3 @@ def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
             return (nodes.join(pointers, "node", "left")
                     .select("node", F.coalesce(F.col("root"), F.col("node")).alias("root")))
         current = following
-    raise NotConverged(f"connected components did not converge in {max_rounds} rounds")

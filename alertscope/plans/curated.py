@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from alertscope import config as C
 from alertscope.functions.rates import pct
 from alertscope.plans import relations as R
-from alertscope.plans import sqlparts as Q
 from alertscope.sources.tables import MonitoringInputs
 
 RECALL_FIELDS = "struct<quarter:string, recall:double, note:string>"
@@ -55,32 +54,3 @@ def fraud_recall(inputs: MonitoringInputs, published: DataFrame) -> DataFrame:
                     F.coalesce(F.col("fraud_cases"), F.lit(0)).alias("fraud_cases"),
                     F.coalesce(F.col("caught"), F.lit(0)).alias("caught"),
                     "recall", "published_recall", "published_note"))
-
-
-def curated_sections(published: DataFrame) -> DataFrame:
-    """The curated rows of the latest publication (what the next refresh keeps)."""
-    return latest_publication(published).where(F.col("section").isin(*C.CURATED_SECTIONS))
-
-
-FRAUD_RECALL_SQL = ("WITH " + Q.eligible_cte(None, None) + """,
-per_txn AS (
-  SELECT transaction_id, min(created_at) AS first_at, bool_or(coalesce(is_alert, false)) AS caught
-  FROM elig GROUP BY transaction_id HAVING bool_or(fraud_flag = 1)
-),
-measured AS (
-  SELECT printf('%d Q%d', year(first_at), quarter(first_at)) AS quarter,
-         count(*) AS fraud_cases, count(*) FILTER (WHERE caught) AS caught
-  FROM per_txn GROUP BY 1
-),
-shown AS (
-  SELECT json_extract_string(row_json, '$.quarter') AS quarter,
-         CAST(json_extract(row_json, '$.recall') AS DOUBLE) AS published_recall,
-         json_extract_string(row_json, '$.note') AS published_note
-  FROM published_sections
-  WHERE section = 'fraud_recall' AND published_on = (SELECT max(published_on) FROM published_sections)
-)
-SELECT coalesce(m.quarter, s.quarter) AS quarter, CAST(coalesce(m.fraud_cases, 0) AS BIGINT) AS fraud_cases,
-       CAST(coalesce(m.caught, 0) AS BIGINT) AS caught,
-       """ + Q.pct_sql("m.caught", "m.fraud_cases", 1) + """ AS recall,
-       s.published_recall, s.published_note
-FROM measured m FULL JOIN shown s ON s.quarter = m.quarter""")

@@ -60,18 +60,30 @@ class CurrentTransactions:
         self.buckets = buckets
         self.paths = HadoopPaths(spark)
 
+        # The first version fixes the number of buckets.
+        for version in self.versions()[:1]:
+            self.buckets = int(version.split("_buckets=")[1])
+
     def _version(self, load_id: int) -> str:
-        return f"{self.root}/versions/load={load_id:012d}"
+        """The folder of a load, or the one that it will get."""
+        for version in self.versions():
+            if f"_load={load_id}_" in version:
+                return f"{self.root}/versions/{version}"
+        return f"{self.root}/versions/version={len(self.versions()):012d}_load={load_id}_buckets={self.buckets}"
+
+    def versions(self) -> list[str]:
+        """Folders of the committed versions, oldest first: version=<number>_load=<id>_buckets=<count>."""
+        return [c for c in self.paths.children(f"{self.root}/versions") if c.startswith("version=")]
 
-    def loads(self) -> list[int]:
-        return [int(c.split("=", 1)[1]) for c in self.paths.children(f"{self.root}/versions")
-                if c.startswith("load=")]
+    def merged(self) -> set[int]:
+        """The loads that are part of the table."""
+        return {int(c.split("_load=")[1].split("_")[0]) for c in self.versions()}
 
     def bucket_paths(self) -> dict:
-        """Bucket -> folder of the latest load that wrote it (metadata listing)."""
+        """Bucket -> folder of the latest version that wrote it (metadata listing)."""
         latest = {}
-        for load_id in self.loads():
-            folder = self._version(load_id)
+        for version in self.versions():
+            folder = f"{self.root}/versions/{version}"
             for child in self.paths.children(folder):
                 if child.startswith("bucket="):
                     latest[int(child.split("=", 1)[1])] = f"{folder}/{child}"
@@ -86,10 +98,10 @@ class CurrentTransactions:
         return self._read(sorted(self.bucket_paths().values()))
 
     def upsert(self, rows: DataFrame, load_id: int) -> bool:
-        """Merge ``rows`` as load ``load_id``; False when that load (or a
-        later one) is already committed."""
-        loads = self.loads()
-        if loads and load_id <= loads[-1]:
+        """Merge ``rows`` as load ``load_id``; False when that load is already
+        committed.  A load that arrives after later ones is merged too; its rows
+        give way to theirs."""
+        if load_id in self.merged():
             return False
         incoming = rows.select(*TXN_COLUMNS, F.lit(1).cast("bigint").alias("copies"),
                                F.lit(load_id).cast("bigint").alias("last_load"))

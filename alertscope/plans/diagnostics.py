@@ -19,7 +19,6 @@ from alertscope.operators.components import component_roots
 from alertscope.operators.exclusion import distinct_test_accounts
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
-from alertscope.plans import sqlparts as Q
 from alertscope.sources.schemas import TXN_RESULTS
 from alertscope.sources.tables import MonitoringInputs
 
@@ -219,65 +218,6 @@ def linked_account_groups(txns: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL
 
-SINGLE_RULE_ALERTS_SQL = ("WITH " + Q.eligible_cte(Q.TRAILING_START, Q.AS_OF) + """,
-split AS (
-  SELECT week_start, entity_id, is_rfi, is_reject,
-         list_distinct(list_filter(list_transform(string_split(rule_ids, ','), lambda x: trim(x)),
-                                   lambda x: x <> '')) AS ids
-  FROM elig WHERE is_alert AND rule_ids IS NOT NULL
-),
-one AS (SELECT *, unnest(ids) AS rule_id FROM split)
-SELECT week_start, rule_id, CAST(count(*) AS BIGINT) AS alerts,
-       CAST(count(*) FILTER (WHERE is_rfi) AS BIGINT) AS rfis,
-       CAST(count(*) FILTER (WHERE is_reject) AS BIGINT) AS rejects,
-       CAST(count(*) FILTER (WHERE len(ids) > 1) AS BIGINT) AS combos,
-       CAST(count(DISTINCT entity_id) AS BIGINT) AS clients
-FROM one GROUP BY week_start, rule_id""")
-
-ENTITY_ALERT_SUMMARY_SQL = ("WITH " + Q.eligible_cte(Q.TRAILING_START, Q.AS_OF) + """
-SELECT entity_id, any_value(tier) AS tier, CAST(count(*) AS BIGINT) AS txns,
-       CAST(count(*) FILTER (WHERE is_alert) AS BIGINT) AS alerts,
-       CAST(count(*) FILTER (WHERE is_rfi) AS BIGINT) AS rfis,
-       CAST(count(*) FILTER (WHERE is_reject) AS BIGINT) AS rejects,
-       CAST(count(*) FILTER (WHERE is_alert AND NOT is_reject) AS BIGINT) AS adj_alerts,
-       CAST(count(*) FILTER (WHERE fraud_flag = 1) AS BIGINT) AS fraud_txns,
-       CAST(sum(amount_usd) AS DECIMAL(38,2)) AS total_amt,
-       min(created_at) AS first_seen, max(created_at) AS last_seen
-FROM elig GROUP BY entity_id""")
-
-VERIFICATION_RULE_OUTCOMES_SQL = ("WITH " + Q.hits_cte(Q.TRAILING_START, Q.AS_OF) + """,
-outcome AS (
-  SELECT transaction_id, bool_or(coalesce(is_alert, false)) AS alerted,
-         bool_or(coalesce(is_rfi, false)) AS rfi, bool_or(coalesce(is_reject, false)) AS rejected,
-         bool_or(coalesce(fraud_flag = 1, false)) AS fraud
-  FROM txn_results GROUP BY transaction_id
-),
-per_txn AS (
-  SELECT h.rule_id, h.transaction_id, count(*) AS events FROM hits h GROUP BY h.rule_id, h.transaction_id
-)
-SELECT p.rule_id, CAST(sum(p.events) AS BIGINT) AS hit_events,
-       CAST(count(p.transaction_id) AS BIGINT) AS hit_txns,
-       CAST(count(*) FILTER (WHERE o.transaction_id IS NOT NULL) AS BIGINT) AS matched_txns,
-       CAST(count(*) FILTER (WHERE o.alerted) AS BIGINT) AS alerted,
-       CAST(count(*) FILTER (WHERE o.rfi) AS BIGINT) AS rfi,
-       CAST(count(*) FILTER (WHERE o.rejected) AS BIGINT) AS rejected,
-       CAST(count(*) FILTER (WHERE o.fraud) AS BIGINT) AS fraud
-FROM per_txn p LEFT JOIN outcome o ON o.transaction_id = p.transaction_id
-GROUP BY p.rule_id""")
-
-HIT_WEEK_SHIFT_SQL = ("WITH " + Q.hits_cte(Q.TRAILING_START, Q.AS_OF) + """,
-first AS (SELECT transaction_id, min(created_at) AS first_at FROM txn_results GROUP BY transaction_id),
-j AS (
-  SELECT CAST(date_trunc('week', h.logged_at) AS DATE) AS log_week,
-         CAST(date_trunc('week', f.first_at) AS DATE) AS txn_week, f.first_at
-  FROM hits h LEFT JOIN first f ON f.transaction_id = h.transaction_id
-)
-SELECT log_week, CAST(count(*) AS BIGINT) AS hits,
-       CAST(count(*) FILTER (WHERE first_at IS NULL) AS BIGINT) AS orphans,
-       CAST(count(*) FILTER (WHERE txn_week = log_week) AS BIGINT) AS same_week,
-       CAST(count(*) FILTER (WHERE txn_week < log_week) AS BIGINT) AS earlier_week,
-       CAST(count(*) FILTER (WHERE txn_week > log_week) AS BIGINT) AS later_week
-FROM j GROUP BY log_week""")
 
 DUPLICATE_TRANSACTION_IDS_SQL = """
 WITH per_id AS (
@@ -290,31 +230,3 @@ WITH per_id AS (
 SELECT transaction_id, CAST(copies AS BIGINT) AS copies, CAST(versions AS BIGINT) AS versions,
        coalesce(fraud_flags, []) AS fraud_flags, len(coalesce(fraud_flags, [])) > 1 AS conflicting
 FROM per_id"""
-
-ENTITY_SEGMENT_CONFLICTS_SQL = """
-WITH c AS (
-  SELECT entity_id, list_sort(list_distinct(list(segment))) AS segments, max(segment) AS chosen
-  FROM entity_segments WHERE entity_id IS NOT NULL AND segment IS NOT NULL
-  GROUP BY entity_id HAVING count(DISTINCT segment) > 1
-),
-t AS (SELECT entity_id, count(*) AS n FROM txn_results GROUP BY entity_id)
-SELECT c.entity_id, c.segments, c.chosen,
-       CASE WHEN c.chosen LIKE '%Enterprise%' OR c.chosen = 'T1 SME' THEN 'ENT_T1'
-            WHEN c.chosen IN ('T2 SME', 'T3 SME', 'T4 SME') THEN 'T24' ELSE 'OTH' END AS chosen_tier,
-       CAST(coalesce(t.n, 0) AS BIGINT) AS txns
-FROM c LEFT JOIN t ON t.entity_id = c.entity_id"""
-
-ELIGIBILITY_EXCLUSIONS_SQL = """
-WITH ids AS (SELECT DISTINCT account_id FROM test_accounts WHERE account_id IS NOT NULL),
-r AS (
-  SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start,
-         CASE WHEN txn_type IS NULL OR txn_type NOT IN ('DEPOSIT', 'PAYMENT', 'DIRECT_DEBIT')
-                THEN 'out_of_scope_type'
-              WHEN amount_usd IS NULL THEN 'null_amount'
-              WHEN account_id IN (SELECT account_id FROM ids) THEN 'test_account'
-              WHEN account_id IS NULL AND EXISTS (SELECT 1 FROM ids) THEN 'null_account'
-              ELSE 'eligible' END AS reason
-  FROM txn_results
-  WHERE created_at >= TIMESTAMP '""" + Q.TRAILING_START + """' AND created_at < TIMESTAMP '""" + Q.AS_OF + """'
-)
-SELECT week_start, reason, CAST(count(*) AS BIGINT) AS rows FROM r GROUP BY week_start, reason"""

@@ -1,11 +1,11 @@
 """Alert volume forecast for staffing the review team.
 
-Per tier (ENT_T1, T24 and ALL) a least-squares line is fitted to the weekly
-alert counts of the complete weeks of the trailing window, with Spark's
+Per tier, and for ALL of them together, a least-squares line is fitted to the
+weekly alert counts of all complete weeks on record, with Spark's
 ``regr_slope`` and ``regr_intercept`` aggregates, and extended over the next
 weeks, starting with the week that holds ``as_of``.  Forecasts below zero are
-shown as zero.  The weekly counts come from the weekly core report, so the
-fit runs over a few dozen rows whatever the size of the transactions.
+shown as zero.  The transactions are counted per week first, so the fit runs over
+as many rows as there are weeks and tiers.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertscope import config as C
 from alertscope.config import ReportConfig, week_monday
+from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
 from alertscope.sources.tables import MonitoringInputs
 
@@ -32,9 +34,12 @@ def alert_volume_forecast(inputs: MonitoringInputs, cfg: ReportConfig = ReportCo
     """Per tier and forecast week: the fitted alert count, the weekly trend
     (slope) and the number of complete weeks it was fitted on."""
     current_week = week_monday(cfg.as_of)
-    history = (RP.weekly_core(inputs, cfg)
-               .where(F.col("week_start") < F.lit(current_week))
-               .select("segment", _week_index(F.col("week_start"), current_week).alias("x"),
+    base = R.eligible_base(inputs.txns, inputs.test_accounts, None, current_week)
+    weekly = (RP.tiered_partials(base, inputs.segments, ["week_start"], [F.count_if(RP.alert()).alias("alerts")])
+              .groupBy("week_start", "tier").agg(F.sum("alerts").alias("alerts")))
+    every = weekly.groupBy("week_start").agg(F.lit(C.SEGMENT_ALL).alias("tier"), F.sum("alerts").alias("alerts"))
+    history = (weekly.unionByName(every)
+               .select(F.col("tier").alias("segment"), _week_index(F.col("week_start"), current_week).alias("x"),
                        F.col("alerts").cast("double").alias("y")))
     fits = history.groupBy("segment").agg(
         F.regr_slope("y", "x").alias("slope"),

@@ -17,7 +17,6 @@ from alertscope.functions import dates
 from alertscope.functions.rates import pct
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
-from alertscope.plans import sqlparts as Q
 from alertscope.sources.tables import MonitoringInputs
 
 # Length of the rolling alert-rate window in days, the day itself included.
@@ -72,81 +71,3 @@ def rolling_alert_rate(inputs: MonitoringInputs, days: int = ROLLING_DAYS) -> Da
                  pct("sum(adj)", "sum(txns)", 3).alias("overall"),
                  pct(tier_sum("adj", C.TIER_ENT_T1), tier_sum("txns", C.TIER_ENT_T1), 3).alias("enterprise"),
                  pct(tier_sum("adj", C.TIER_T24), tier_sum("txns", C.TIER_T24), 3).alias("sme")))
-
-
-# --------------------------------------------------------------------------- reference SQL
-
-WEEKLY_CORE_HISTORY_SQL = "WITH " + Q.eligible_cte(None, None) + RP.WEEKLY_CORE_FROM_ELIGIBLE_SQL
-
-RULE_WEEKLY_STATS_HISTORY_SQL = (
-    "WITH " + Q.eligible_cte(None, None) + ",\n" + Q.hits_cte(None, None) + """,
-txn_rows AS (SELECT transaction_id, entity_id FROM txn_results),
-events AS (
-  SELECT week_start, rule_ids AS rule_id, rule_names AS rule_name, entity_id,
-         1 AS alerts, CASE WHEN is_rfi THEN 1 ELSE 0 END AS rfis,
-         CASE WHEN is_reject THEN 1 ELSE 0 END AS rejects, 0 AS is_cv
-  FROM elig WHERE is_alert AND rule_ids IS NOT NULL
-  UNION ALL
-  SELECT CAST(date_trunc('week', h.logged_at) AS DATE), h.rule_id, h.rule_name, t.entity_id,
-         1, 1, 0, 1
-  FROM hits h LEFT JOIN txn_rows t ON t.transaction_id = h.transaction_id
-)
-SELECT week_start, rule_id, max(rule_name) AS rule_name,
-       CAST(sum(alerts) AS BIGINT) AS alerts, CAST(sum(rfis) AS BIGINT) AS rfis,
-       CAST(sum(rejects) AS BIGINT) AS rejects, CAST(count(DISTINCT entity_id) AS BIGINT) AS clients,
-       CAST(max(is_cv) AS INTEGER) AS is_cv
-FROM events GROUP BY week_start, rule_id""")
-
-
-def _funnel_ratios_sql() -> str:
-    return ",\n  ".join([
-        Q.pct_sql("alerts", "txns", 3) + " AS alert_pct",
-        Q.pct_sql("rfis", "txns", 3) + " AS rfi_pct",
-        Q.pct_sql("rfis", "alerts", 1) + " AS alert_to_rfi",
-        Q.pct_sql("rejects", "rfis", 1) + " AS rfi_to_reject",
-        Q.pct_sql("rejects", "alerts", 1) + " AS alert_to_reject",
-        Q.pct_sql("actions", "alerts", 1) + " AS alert_to_action"])
-
-
-WEEKLY_BAND_FUNNEL_SQL = ("WITH " + Q.eligible_cte(None, None) + """,
-banded AS (
-  SELECT *, CASE WHEN amount_usd < 10000 THEN '0-10k' WHEN amount_usd < 100000 THEN '10k-100k'
-                 WHEN amount_usd < 1000000 THEN '100k-1m' ELSE '1m+' END AS band
-  FROM elig
-),
-labelled AS (
-  SELECT *, 'Enterprise' AS seg_label FROM banded WHERE fine_tier = 'ENT'
-  UNION ALL SELECT *, 'Enterprise + T1 SME' FROM banded WHERE fine_tier IN ('ENT', 'T1')
-  UNION ALL SELECT *, 'T2-T4 SME' FROM banded WHERE fine_tier = 'T24'
-  UNION ALL SELECT *, 'TOTAL' FROM banded
-),
-counted AS (
-  SELECT week_start, seg_label, band, count(*) AS txns,
-         count(*) FILTER (WHERE is_alert) AS alerts, count(*) FILTER (WHERE is_rfi) AS rfis,
-         count(*) FILTER (WHERE is_reject) AS rejects,
-         count(*) FILTER (WHERE is_rfi OR is_reject) AS actions
-  FROM labelled GROUP BY week_start, seg_label, band
-  UNION ALL
-  SELECT week_start, seg_label, 'ALL', count(*), count(*) FILTER (WHERE is_alert),
-         count(*) FILTER (WHERE is_rfi), count(*) FILTER (WHERE is_reject),
-         count(*) FILTER (WHERE is_rfi OR is_reject)
-  FROM labelled GROUP BY week_start, seg_label
-)
-SELECT week_start, seg_label, band, CAST(txns AS BIGINT) AS txns, CAST(alerts AS BIGINT) AS alerts,
-       CAST(rfis AS BIGINT) AS rfis, CAST(rejects AS BIGINT) AS rejects,
-  """ + _funnel_ratios_sql() + """
-FROM counted""")
-
-ROLLING_ALERT_RATE_SQL = ("WITH " + Q.eligible_cte(None, None) + """,
-daily AS (SELECT CAST(created_at AS DATE) AS day, tier, is_alert, is_reject FROM elig),
-days AS (
-  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS d FROM daily
-)
-SELECT d AS day, CAST(count(*) AS BIGINT) AS txns,
-  """ + Q.pct_sql("count(*) FILTER (WHERE is_alert AND NOT is_reject)", "count(*)", 3) + """ AS overall,
-  """ + Q.pct_sql("count(*) FILTER (WHERE tier = 'ENT_T1' AND is_alert AND NOT is_reject)",
-                  "count(*) FILTER (WHERE tier = 'ENT_T1')", 3) + """ AS enterprise,
-  """ + Q.pct_sql("count(*) FILTER (WHERE tier = 'T24' AND is_alert AND NOT is_reject)",
-                  "count(*) FILTER (WHERE tier = 'T24')", 3) + """ AS sme
-FROM days JOIN daily ON daily.day BETWEEN d - INTERVAL 27 DAY AND d
-GROUP BY d""")

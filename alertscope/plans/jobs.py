@@ -20,7 +20,8 @@ from alertscope.plans import reports
 from alertscope.plans import curated, current, diagnostics, estimates, forecast, history, profiles, refresh, scoring
 from alertscope.plans import views as V
 from alertscope.streaming import reports as SR
-from alertscope.sources.storage import output_root
+from alertscope.sources.schemas import TXN_RESULTS
+from alertscope.sources.storage import HadoopPaths, output_root
 from alertscope.sources.tables import load_inputs, read_table, scan_inputs
 
 
@@ -273,13 +274,23 @@ def fraud_recall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "published_sections"))
 
 
-def current_transactions_upsert_job(spark: SparkSession, tables_dir: str, load_id: int = 1,
+def current_transactions_upsert_job(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
-    """Merge the stored transaction rows as one load into the current table
-    kept for this input folder, and return the table."""
+    """Merge the transaction files that the current table does not hold yet,
+    and return the table kept for this input folder.
+
+    A file is one load, known by its name, length and time of change, so it is
+    merged once however often the job runs.
+    """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     table = current.CurrentTransactions(spark, f"{output_root(spark, out_dir)}/current_transactions/{tag}")
-    table.upsert(read_table(spark, tables_dir, "txn_results"), load_id)
+    files = HadoopPaths(spark).files(f"{tables_dir.rstrip('/')}/txn_results.parquet")
+    merged = table.merged()
+    for changed, size, path in sorted(files):
+        name = hashlib.sha1(f"{path.rsplit('/', 1)[1]} {size} {changed}".encode()).hexdigest()
+        load_id = changed * 1_000_000 + int(name[:10], 16) % 1_000_000  # later files win
+        if load_id not in merged:
+            table.upsert(spark.read.schema(TXN_RESULTS).parquet(path), load_id)
     return table.read()
 
 

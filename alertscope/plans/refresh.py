@@ -10,6 +10,7 @@ last publication and commits it only when something changed.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -33,8 +34,10 @@ def publication_history(spark: SparkSession, tables_dir: str, store: SnapshotSto
     return read_table(spark, tables_dir, "published_sections").unionByName(store.published())
 
 
-def dashboard_store(spark: SparkSession, out_dir: str | None) -> SnapshotStore:
-    return SnapshotStore(spark, output_root(spark, out_dir) + "/dashboard")
+def dashboard_store(spark: SparkSession, tables_dir: str, out_dir: str | None) -> SnapshotStore:
+    """The snapshots and publications made from one folder of tables."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return SnapshotStore(spark, f"{output_root(spark, out_dir)}/dashboard/{tag}")
 
 
 def computed_store(spark: SparkSession, out_dir: str | None) -> SnapshotStore:
@@ -59,7 +62,7 @@ def fresh_snapshot(spark: SparkSession, tables_dir: str, cfg: ReportConfig):
 
 def refresh(spark: SparkSession, tables_dir: str, as_of, out_dir: str | None = None) -> RefreshResult:
     cfg = ReportConfig(as_of=as_date(as_of))
-    store = dashboard_store(spark, out_dir)
+    store = dashboard_store(spark, tables_dir, out_dir)
     previous = S.previous_snapshot(publication_history(spark, tables_dir, store), cfg.as_of)
     fresh, views, reports = fresh_snapshot(spark, tables_dir, cfg)
     try:
@@ -83,11 +86,12 @@ def publish_if_changed(spark: SparkSession, tables_dir: str, as_of,
     """
     day = as_date(as_of)
     result = refresh(spark, tables_dir, day, out_dir)
-    store = dashboard_store(spark, out_dir)
+    store = dashboard_store(spark, tables_dir, out_dir)
     last = S.previous_snapshot(publication_history(spark, tables_dir, store), day)
     diff = S.snapshot_diff(result.snapshot, last).cache()
     published = False
-    if not diff.isEmpty():
+    taken = publication_history(spark, tables_dir, store).where(F.col("published_on") == F.lit(day))
+    if not diff.isEmpty() and taken.isEmpty():
         published = store.publish(result.snapshot, day)
     return diff, published
 

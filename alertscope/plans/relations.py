@@ -23,7 +23,6 @@ from alertscope.functions import dates, rules, tiers
 from alertscope.operators.exclusion import distinct_test_accounts, exclude_accounts
 from alertscope.operators.ranking import top_k_by_total
 from alertscope.operators.versions import latest_per_key
-from alertscope.plans import sqlparts as Q
 from alertscope.sources.storage import ensure_checkpoint_dir
 
 ELIGIBLE_COLUMNS = ("transaction_id", "account_id", "entity_id", "created_at", "txn_type",
@@ -140,8 +139,9 @@ def parse_rule_results(rule_results: DataFrame) -> DataFrame:
     exploded = parsed.select(
         "logged_at",
         F.col("p.transactionId").alias("transaction_id"),
-        F.posexplode(F.col("p.results")).alias("position", "r"))
-    with_err = exploded.withColumn("err", rules.parse_err_message(F.col("r.errMessage")))
+        F.posexplode(F.col("p.results")).alias("position", "element"))
+    with_err = exploded.withColumn("r", rules.parse_result(F.col("element")))
+    with_err = with_err.withColumn("err", rules.parse_err_message(F.col("r.errMessage")))
     return with_err.select(
         "logged_at", "transaction_id",
         F.col("position").cast("int").alias("position"),
@@ -153,9 +153,9 @@ def parse_rule_results(rule_results: DataFrame) -> DataFrame:
 
 
 def unreadable_rule_results(rule_results: DataFrame) -> DataFrame:
-    """Log rows whose payload is NULL or not valid JSON, set aside as they are."""
+    """Log rows whose payload is NULL or not one JSON object, set aside as they are."""
     payload = F.col("payload")
-    return (rule_results.where(payload.isNull() | ~rules.is_valid_json(payload))
+    return (rule_results.where(rules.parse_payload(payload).isNull())
             .select("logged_at", "payload"))
 
 
@@ -320,33 +320,3 @@ def hit_transactions_from(txn_keys: DataFrame, hit_ids: DataFrame, segments: Dat
 # --------------------------------------------------------------------------- reference SQL
 
 TEST_ACCOUNT_SET_SQL = "SELECT DISTINCT account_id FROM test_accounts WHERE account_id IS NOT NULL"
-
-ENTITY_SEGMENT_SQL = """
-WITH s AS (
-  SELECT entity_id, max(segment) AS segment, CAST(count(*) AS BIGINT) AS segment_rows
-  FROM entity_segments WHERE entity_id IS NOT NULL GROUP BY entity_id
-)
-SELECT entity_id, segment, """ + Q.TIER_CASE + """ AS tier, """ + Q.FINE_TIER_CASE + """ AS fine_tier, segment_rows
-FROM s"""
-
-ELIGIBLE_TRANSACTIONS_SQL = ("WITH " + Q.eligible_cte("2026-05-25", Q.AS_OF) + """
-SELECT transaction_id, account_id, entity_id, created_at, txn_type, amount_usd, is_alert, is_rfi,
-       is_reject, fraud_flag, week_start, segment, tier
-FROM elig""")
-
-LATEST_RULE_VERSIONS_SQL = ("WITH " + Q.VERIFICATION_RULES_CTE.format(before="") + """
-SELECT profile_id, rule_id, created_at, actions, types AS action_types FROM latest_types""")
-
-VERIFICATION_RULES_SQL = ("WITH " + Q.VERIFICATION_RULES_CTE.format(before="") + """
-SELECT rule_id FROM vrules""")
-
-VERIFICATION_RULES_AS_OF_SQL = ("WITH " + Q.VERIFICATION_RULES_CTE.format(
-    before="AND created_at < TIMESTAMP '2026-05-25 00:00:00'") + """
-SELECT rule_id FROM vrules""")
-
-PARSE_RULE_RESULTS_SQL = ("WITH " + Q.parsed_results_cte(None, None) + """
-SELECT logged_at, transaction_id, position, outer_rule_id, rule_name, err_message, hit_rule_id, is_hit
-FROM pverdict""")
-
-VERIFICATION_HIT_EVENTS_SQL = ("WITH " + Q.hits_cte(Q.TRAILING_START, Q.AS_OF) + """
-SELECT logged_at, transaction_id, rule_id, rule_name FROM hits""")

@@ -18,7 +18,6 @@ from alertscope.functions import dates, tiers
 from alertscope.functions.rates import cents, pct, round_whole
 from alertscope.operators.labels import explode_group_labels
 from alertscope.plans import relations as R
-from alertscope.plans import sqlparts as Q
 from alertscope.sources.tables import MonitoringInputs
 
 def alert():
@@ -106,26 +105,6 @@ def weekly_core(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) ->
     return weekly_core_from(base, inputs.segments)
 
 
-WEEKLY_CORE_FROM_ELIGIBLE_SQL = """
-SELECT week_start, report_segment AS segment,
-       CAST(count(*) AS BIGINT) AS txns,
-       CAST(count(*) FILTER (WHERE is_alert) AS BIGINT) AS alerts,
-       CAST(count(*) FILTER (WHERE is_rfi) AS BIGINT) AS rfis,
-       CAST(count(*) FILTER (WHERE is_reject) AS BIGINT) AS rejects,
-       CAST(count(*) FILTER (WHERE is_alert AND NOT is_reject) AS BIGINT) AS adj_alerts,
-       CAST(round(coalesce(sum(amount_usd) FILTER (WHERE is_reject), 0), 0) AS BIGINT) AS reject_amt,
-       CAST(round(sum(amount_usd), 0) AS BIGINT) AS total_amt,
-       CAST(count(*) FILTER (WHERE fraud_flag = 1) AS BIGINT) AS fraud_txns,
-       CAST(round(coalesce(sum(amount_usd) FILTER (WHERE fraud_flag = 1), 0), 0) AS BIGINT) AS fraud_amt
-FROM (SELECT *, tier AS report_segment FROM elig WHERE tier IN ('ENT_T1', 'T24')
-      UNION ALL SELECT *, 'ALL' AS report_segment FROM elig)
-GROUP BY week_start, report_segment
-"""
-
-WEEKLY_CORE_SQL = ("WITH " + Q.eligible_cte(Q.TRAILING_START, Q.AS_OF)
-                   + WEEKLY_CORE_FROM_ELIGIBLE_SQL)
-
-
 # --------------------------------------------------------------------------- verification hits
 
 def weekly_verification_hits_from(hit_txns: DataFrame) -> DataFrame:
@@ -144,20 +123,6 @@ def weekly_verification_hits(inputs: MonitoringInputs, cfg: ReportConfig = Repor
     return weekly_verification_hits_from(R.hit_transactions(inputs.txns, hits, inputs.segments, start, end))
 
 
-WEEKLY_VERIFICATION_HITS_SQL = ("WITH " + Q.SEGMENT_CTE + ",\n" + Q.hits_cte(Q.TRAILING_START, Q.AS_OF) + """
-SELECT CAST(date_trunc('week', t.created_at) AS DATE) AS week_start,
-       """ + Q.TIER_CASE + """ AS segment,
-       CAST(count(DISTINCT t.transaction_id) AS BIGINT) AS cv_hits
-FROM (SELECT DISTINCT transaction_id FROM hits WHERE transaction_id IS NOT NULL) h
-JOIN txn_results t ON t.transaction_id = h.transaction_id
- AND t.created_at >= TIMESTAMP '""" + Q.TRAILING_START + """'
- AND t.created_at < TIMESTAMP '""" + Q.AS_OF + """'
- AND t.txn_type IN ('DEPOSIT', 'PAYMENT', 'DIRECT_DEBIT')
-LEFT JOIN seg s ON s.entity_id = t.entity_id
-GROUP BY 1, 2
-""")
-
-
 # --------------------------------------------------------------------------- rule statistics
 
 def rule_weekly_stats(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(),
@@ -175,48 +140,6 @@ def top_rules_by_week(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig
     return R.top_rules_by_week(rule_weekly_stats(inputs, cfg, hits), cfg.top_k)
 
 
-RULE_EVENTS_BODY_SQL = """
-rt AS (
-  SELECT week_start, rule_ids AS rule_id, rule_names AS rule_name, entity_id,
-         1 AS alerts, CASE WHEN is_rfi THEN 1 ELSE 0 END AS rfis,
-         CASE WHEN is_reject THEN 1 ELSE 0 END AS rejects, 0 AS is_cv
-  FROM elig WHERE is_alert AND rule_ids IS NOT NULL
-),
-cv AS (
-  SELECT CAST(date_trunc('week', h.logged_at) AS DATE) AS week_start, h.rule_id, h.rule_name,
-         t.entity_id, 1 AS alerts, 1 AS rfis, 0 AS rejects, 1 AS is_cv
-  FROM hits h LEFT JOIN txn_results t ON t.transaction_id = h.transaction_id {txn_window}
-),
-events AS (SELECT * FROM rt UNION ALL SELECT * FROM cv)"""
-
-RULE_STATS_FROM_EVENTS_SQL = """
-SELECT week_start, rule_id, max(rule_name) AS rule_name,
-       CAST(sum(alerts) AS BIGINT) AS alerts, CAST(sum(rfis) AS BIGINT) AS rfis,
-       CAST(sum(rejects) AS BIGINT) AS rejects,
-       CAST(count(DISTINCT entity_id) AS BIGINT) AS clients, CAST(max(is_cv) AS INTEGER) AS is_cv
-FROM events GROUP BY week_start, rule_id"""
-
-_TRAILING_TXN_WINDOW = (f"AND t.created_at >= TIMESTAMP '{Q.TRAILING_START}' "
-                        f"AND t.created_at < TIMESTAMP '{Q.AS_OF}'")
-
-RULE_EVENTS_CTES_SQL = ("WITH " + Q.eligible_cte(Q.TRAILING_START, Q.AS_OF) + ",\n"
-                        + Q.hits_cte(Q.TRAILING_START, Q.AS_OF) + ",\n"
-                        + RULE_EVENTS_BODY_SQL.format(txn_window=_TRAILING_TXN_WINDOW))
-
-RULE_EVENTS_SQL = RULE_EVENTS_CTES_SQL + """
-SELECT week_start, rule_id, rule_name, entity_id,
-       CAST(alerts AS INTEGER) AS alerts, CAST(rfis AS INTEGER) AS rfis,
-       CAST(rejects AS INTEGER) AS rejects, CAST(is_cv AS INTEGER) AS is_cv
-FROM events"""
-
-RULE_WEEKLY_STATS_SQL = RULE_EVENTS_CTES_SQL + RULE_STATS_FROM_EVENTS_SQL
-
-TOP_RULES_BY_WEEK_SQL = (RULE_EVENTS_CTES_SQL + ",\nstats AS (" + RULE_STATS_FROM_EVENTS_SQL + """
-),
-top AS (SELECT rule_id FROM stats GROUP BY rule_id ORDER BY sum(alerts) DESC, rule_id ASC LIMIT 25)
-SELECT s.* FROM stats s WHERE s.rule_id IN (SELECT rule_id FROM top)""")
-
-
 # --------------------------------------------------------------------------- trends
 
 def _tier_rate(num: str, den: str, tier: str, scale: int):
@@ -244,22 +167,6 @@ def period_trend_from_partials(tiered: DataFrame) -> DataFrame:
                  _tier_rate("adj", "txns", C.TIER_T24, 3).alias("sme")))
 
 
-PERIOD_ALERT_TREND_SQL = ("WITH " + Q.eligible_cte(Q.PERIOD_ANCHOR, Q.AS_OF) + """,
-p AS (
-  SELECT *, CAST(DATE '""" + Q.PERIOD_ANCHOR + """' + CAST(28 * floor(datediff('day', DATE '"""
-                          + Q.PERIOD_ANCHOR + """', week_start) / 28) AS INTEGER) AS DATE) AS period_start
-  FROM elig
-)
-SELECT period_start, CAST(count(*) AS BIGINT) AS txns,
-  """ + Q.pct_sql("count(*) FILTER (WHERE is_alert AND NOT is_reject)", "count(*)", 3) + """ AS overall,
-  """ + Q.pct_sql("count(*) FILTER (WHERE tier = 'ENT_T1' AND is_alert AND NOT is_reject)",
-                  "count(*) FILTER (WHERE tier = 'ENT_T1')", 3) + """ AS enterprise,
-  """ + Q.pct_sql("count(*) FILTER (WHERE tier = 'T24' AND is_alert AND NOT is_reject)",
-                  "count(*) FILTER (WHERE tier = 'T24')", 3) + """ AS sme
-FROM p GROUP BY period_start
-""")
-
-
 def fraud_rate_trend(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Weekly fraud share of amount since the fixed start, overall and per tier."""
     base = R.eligible_base(inputs.txns, inputs.test_accounts, cfg.fraud_trend_start, cfg.as_of)
@@ -281,22 +188,6 @@ def fraud_rate_from_partials(tiered: DataFrame) -> DataFrame:
                  _tier_rate("fraud", "amt", C.TIER_T24, 4).alias("sme_fraud_rate")))
 
 
-def _fraud_rate_sql(cond: str) -> str:
-    where = f" AND {cond}" if cond else ""
-    only = f"FILTER (WHERE {cond})" if cond else ""
-    return Q.pct_sql(Q.cents_sql(f"coalesce(sum(amount_usd) FILTER (WHERE fraud_flag = 1{where}), 0)"),
-                     Q.cents_sql(f"sum(amount_usd) {only}"), 4)
-
-
-FRAUD_RATE_TREND_SQL = ("WITH " + Q.eligible_cte(Q.FRAUD_START, Q.AS_OF) + """
-SELECT week_start,
-  """ + _fraud_rate_sql("") + """ AS fraud_rate,
-  """ + _fraud_rate_sql("tier = 'ENT_T1'") + """ AS ent_fraud_rate,
-  """ + _fraud_rate_sql("tier = 'T24'") + """ AS sme_fraud_rate
-FROM elig GROUP BY week_start
-""")
-
-
 # --------------------------------------------------------------------------- amount band funnel
 
 FUNNEL_COUNTS = ("txns", "alerts", "rfis", "rejects", "actions")
@@ -354,46 +245,6 @@ def amount_band_funnel(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfi
     return band_funnel_from(base, inputs.segments, [], cfg.band_edges)
 
 
-BAND_LABELLED_CTE = """
-banded AS (
-  SELECT *, CASE WHEN amount_usd < 10000 THEN '0-10k' WHEN amount_usd < 100000 THEN '10k-100k'
-                 WHEN amount_usd < 1000000 THEN '100k-1m' ELSE '1m+' END AS band
-  FROM elig
-),
-labelled AS (
-  SELECT *, 'Enterprise' AS seg_label FROM banded WHERE fine_tier = 'ENT'
-  UNION ALL SELECT *, 'Enterprise + T1 SME' FROM banded WHERE fine_tier IN ('ENT', 'T1')
-  UNION ALL SELECT *, 'T2-T4 SME' FROM banded WHERE fine_tier = 'T24'
-  UNION ALL SELECT *, 'TOTAL' FROM banded
-),
-both_sets AS (
-  SELECT *, band AS band_key FROM labelled UNION ALL SELECT *, 'ALL' AS band_key FROM labelled
-)"""
-
-
-def funnel_select_sql(keys: str) -> str:
-    a = "count(*) FILTER (WHERE is_alert)"
-    r = "count(*) FILTER (WHERE is_rfi)"
-    j = "count(*) FILTER (WHERE is_reject)"
-    act = "count(*) FILTER (WHERE is_rfi OR is_reject)"
-    return f"""
-SELECT {keys} seg_label, band_key AS band,
-  CAST(count(*) AS BIGINT) AS txns, CAST({a} AS BIGINT) AS alerts,
-  CAST({r} AS BIGINT) AS rfis, CAST({j} AS BIGINT) AS rejects,
-  {Q.pct_sql(a, "count(*)", 3)} AS alert_pct,
-  {Q.pct_sql(r, "count(*)", 3)} AS rfi_pct,
-  {Q.pct_sql(r, a, 1)} AS alert_to_rfi,
-  {Q.pct_sql(j, r, 1)} AS rfi_to_reject,
-  {Q.pct_sql(j, a, 1)} AS alert_to_reject,
-  {Q.pct_sql(act, a, 1)} AS alert_to_action
-FROM both_sets GROUP BY {keys} seg_label, band_key
-"""
-
-
-AMOUNT_BAND_FUNNEL_SQL = ("WITH " + Q.eligible_cte(Q.QUARTER_START, Q.AS_OF) + ","
-                          + BAND_LABELLED_CTE + funnel_select_sql(""))
-
-
 # --------------------------------------------------------------------------- shared partials of a refresh
 
 def shared_partials(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:

@@ -232,13 +232,3 @@ SELECT 'added' AS change, * FROM (SELECT * FROM n EXCEPT ALL SELECT * FROM o)
 UNION ALL
 SELECT 'removed' AS change, * FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM n)
 """
-
-SNAPSHOT_SUMMARY_SQL = ("WITH wa AS (" + V.VIEW_WEEKLY_ALERT_SQL + "), pt AS (" + V.VIEW_PERIOD_TREND_SQL
-                        + "), tr AS (" + V.VIEW_TOP_RULES_SQL + "), ft AS (" + V.VIEW_FRAUD_TREND_SQL + """)
-SELECT (SELECT CAST(count(*) AS BIGINT) FROM wa) AS weeks,
-       (SELECT CAST(count(*) AS BIGINT) FROM pt) AS periods,
-       (SELECT CAST(count(*) AS BIGINT) FROM tr) AS top_rule_rows,
-       (SELECT CAST(count(*) AS BIGINT) FROM ft) AS fraud_weeks,
-       (SELECT min(week_start) FROM wa) AS first_week,
-       (SELECT max(week_start) FROM wa) AS last_week,
-       (SELECT CAST(count(DISTINCT rule_id) AS BIGINT) FROM tr) AS rules""")

@@ -17,7 +17,6 @@ from alertscope.functions.rates import pct_or_zero, zero_if_null
 from alertscope.functions.tiers import band_position
 from alertscope.operators.ranking import display_position
 from alertscope.plans import reports as RP
-from alertscope.plans.sqlparts import pct_sql
 
 TIER_PREFIXES = (("", C.SEGMENT_ALL), ("ent_", C.TIER_ENT_T1), ("sme_", C.TIER_T24))
 
@@ -155,92 +154,3 @@ def view_amount_band_flat(funnel: DataFrame) -> DataFrame:
     measures = [zero_if_null(F.col(m)).cast("bigint").alias(m) if m in ("txns", "alerts", "rfis", "rejects")
                 else F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in FUNNEL_VIEW_MEASURES]
     return rows.select("segment_position", F.col("seg_label").alias("name"), "band_position", "band", *measures)
-
-
-# --------------------------------------------------------------------------- reference SQL
-
-def _wide_sql(measures) -> str:
-    parts = []
-    for p, seg in TIER_PREFIXES:
-        for m in measures:
-            parts.append(f"CAST(coalesce(max({m}) FILTER (WHERE segment = '{seg}'), 0) AS BIGINT) AS {p or 'all_'}{m}")
-    return "SELECT week_start, " + ", ".join(parts) + " FROM core GROUP BY week_start"
-
-
-def _pz(n, d, k):
-    return f"coalesce({pct_sql(n, d, k)}, 0.0)"
-
-
-LABEL_SQL = "strftime(week_start, '%b %-d')"
-
-VIEW_WEEKLY_ALERT_SQL = ("WITH core AS (" + RP.WEEKLY_CORE_SQL + "), w AS ("
-                         + _wide_sql(("txns", "adj_alerts", "rejects", "reject_amt")) + f""")
-SELECT week_start, {LABEL_SQL} AS week,
-  {_pz('all_adj_alerts', 'all_txns', 3)} AS overall,
-  {_pz('ent_adj_alerts', 'ent_txns', 3)} AS enterprise,
-  {_pz('sme_adj_alerts', 'sme_txns', 3)} AS sme,
-  all_txns AS txns, all_adj_alerts AS alerts, all_rejects AS rejects, all_reject_amt AS reject_amt
-FROM w""")
-
-_HITS_WIDE_SQL = """hw AS (
-  SELECT week_start, sum(cv_hits) FILTER (WHERE segment = 'ENT_T1') AS ent_cv_hits,
-         sum(cv_hits) FILTER (WHERE segment = 'T24') AS sme_cv_hits, sum(cv_hits) AS all_cv_hits
-  FROM hits_rep GROUP BY week_start
-)"""
-
-VIEW_WEEKLY_SEGMENT_SQL = ("WITH core AS (" + RP.WEEKLY_CORE_SQL + "), hits_rep AS ("
-                           + RP.WEEKLY_VERIFICATION_HITS_SQL + "), w AS ("
-                           + _wide_sql(("txns", "alerts", "rfis", "rejects", "reject_amt")) + "), "
-                           + _HITS_WIDE_SQL + f"""
-SELECT w.week_start, strftime(w.week_start, '%b %-d') AS week,
-  ent_txns, ent_alerts, ent_rfis, ent_rejects, ent_reject_amt, ent_rfis AS ent_ops_rfis,
-  CAST(coalesce(ent_cv_hits, 0) AS BIGINT) AS ent_cv_hits,
-  sme_txns, sme_alerts, sme_rfis, sme_rejects, sme_reject_amt, sme_rfis AS sme_ops_rfis,
-  CAST(coalesce(sme_cv_hits, 0) AS BIGINT) AS sme_cv_hits
-FROM w LEFT JOIN hw ON hw.week_start = w.week_start""")
-
-VIEW_WEEKLY_RFI_SQL = ("WITH core AS (" + RP.WEEKLY_CORE_SQL + "), hits_rep AS ("
-                       + RP.WEEKLY_VERIFICATION_HITS_SQL + "), w AS (" + _wide_sql(("alerts", "rfis"))
-                       + "), " + _HITS_WIDE_SQL + f"""
-SELECT w.week_start, strftime(w.week_start, '%b %-d') AS week,
-  all_alerts AS alerts, all_rfis AS rfis, {_pz('all_rfis', 'all_alerts', 1)} AS rfi_rate,
-  all_rfis AS ops_rfis, CAST(coalesce(all_cv_hits, 0) AS BIGINT) AS cv_hits
-FROM w LEFT JOIN hw ON hw.week_start = w.week_start""")
-
-VIEW_WEEKLY_FRAUD_SQL = ("WITH core AS (" + RP.WEEKLY_CORE_SQL + "), w AS ("
-                         + _wide_sql(("fraud_amt", "total_amt")) + f""")
-SELECT week_start, {LABEL_SQL} AS week,
-  all_fraud_amt AS fraud_amt, all_total_amt AS deposit_usd, {_pz('all_fraud_amt', 'all_total_amt', 4)} AS fraud_rate,
-  ent_fraud_amt, ent_total_amt AS ent_deposit_usd, {_pz('ent_fraud_amt', 'ent_total_amt', 4)} AS ent_fraud_rate,
-  sme_fraud_amt, sme_total_amt AS sme_deposit_usd, {_pz('sme_fraud_amt', 'sme_total_amt', 4)} AS sme_fraud_rate
-FROM w""")
-
-VIEW_PERIOD_TREND_SQL = ("WITH t AS (" + RP.PERIOD_ALERT_TREND_SQL + """)
-SELECT period_start, strftime(period_start, '%b %-d') AS period,
-  coalesce(overall, 0.0) AS overall, coalesce(sme, 0.0) AS sme,
-  coalesce(enterprise, 0.0) AS enterprise, txns
-FROM t""")
-
-VIEW_FRAUD_TREND_SQL = ("WITH t AS (" + RP.FRAUD_RATE_TREND_SQL + f""")
-SELECT week_start, {LABEL_SQL} AS week, coalesce(fraud_rate, 0.0) AS fraud_rate,
-  coalesce(ent_fraud_rate, 0.0) AS ent_fraud_rate, coalesce(sme_fraud_rate, 0.0) AS sme_fraud_rate
-FROM t""")
-
-VIEW_TOP_RULES_SQL = ("WITH t AS (" + RP.TOP_RULES_BY_WEEK_SQL + f""")
-SELECT week_start, {LABEL_SQL} AS week, rule_id, rule_name,
-  CAST(coalesce(alerts, 0) AS BIGINT) AS alerts, CAST(coalesce(rfis, 0) AS BIGINT) AS rfis,
-  CAST(coalesce(rejects, 0) AS BIGINT) AS rejects, CAST(coalesce(clients, 0) AS BIGINT) AS clients,
-  coalesce(is_cv = 1, false) AS cv
-FROM t""")
-
-VIEW_AMOUNT_BAND_FLAT_SQL = ("WITH f AS (" + RP.AMOUNT_BAND_FUNNEL_SQL + """)
-SELECT CAST(CASE seg_label WHEN 'Enterprise' THEN 1 WHEN 'Enterprise + T1 SME' THEN 2
-                           WHEN 'T2-T4 SME' THEN 3 WHEN 'TOTAL' THEN 4 END AS INTEGER) AS segment_position,
-       seg_label AS name,
-       CAST(CASE band WHEN '0-10k' THEN 1 WHEN '10k-100k' THEN 2 WHEN '100k-1m' THEN 3
-                      WHEN '1m+' THEN 4 WHEN 'ALL' THEN 5 END AS INTEGER) AS band_position,
-       band, txns, alerts, rfis, rejects,
-       coalesce(alert_pct, 0.0) AS alert_pct, coalesce(rfi_pct, 0.0) AS rfi_pct,
-       coalesce(alert_to_rfi, 0.0) AS alert_to_rfi, coalesce(rfi_to_reject, 0.0) AS rfi_to_reject,
-       coalesce(alert_to_reject, 0.0) AS alert_to_reject, coalesce(alert_to_action, 0.0) AS alert_to_action
-FROM f""")

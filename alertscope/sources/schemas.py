@@ -52,22 +52,14 @@ SNAPSHOT = T.StructType([
     T.StructField("row_json", T.StringType()),
 ])
 
-# Shape of the JSON rule-evaluation payload.  errMessage is itself JSON text.
-RULE_PAYLOAD = T.StructType([
-    T.StructField("transactionId", T.StringType()),
-    T.StructField("results", T.ArrayType(T.StructType([
-        T.StructField("ruleId", T.StringType()),
-        T.StructField("ruleName", T.StringType()),
-        T.StructField("errMessage", T.StringType()),
-    ]))),
-])
+# Shape of the JSON rule-evaluation payload.  The elements of results are kept as
+# text and parsed one by one, so that a bad one costs none of the others.
+RULE_PAYLOAD = "struct<transactionId: string, results: array<string>>"
+RULE_RESULT = "struct<ruleId: string, ruleName: string, errMessage: string>"
 
-# Top-level fields of errMessage that carry the verdict.  Read as text so that
-# JSON true and the string "true" both come back as 'true'.
-ERR_MESSAGE = T.StructType([
-    T.StructField("hit", T.StringType()),
-    T.StructField("ruleId", T.StringType()),
-])
+# errMessage is itself JSON text.  Its fields are read as text, so that JSON true
+# and the string "true" both come back as 'true'.
+ERR_MESSAGE = "struct<hit: string, ruleId: string>"
 
 TABLE_SCHEMAS = {
     "txn_results": TXN_RESULTS,

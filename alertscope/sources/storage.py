@@ -27,7 +27,10 @@ def output_root(spark: SparkSession, explicit: str | None = None) -> str:
     configured = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/alertscope"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.endswith("/spark-warehouse") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_DIR_SETTING} to a shared folder: {warehouse} is Spark's default, local to one machine")
+    return warehouse + "/alertscope"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -83,6 +86,12 @@ class HadoopPaths:
         return sorted(str(s.getPath().getName()) for s in self._fs(p).listStatus(self._path(p))
                       if s.isDirectory())
 
+    def files(self, p: str) -> list[tuple[int, int, str]]:
+        """Time of change, length and path of a file, or of the Parquet files in a folder."""
+        found = self._fs(p).listStatus(self._path(p))
+        return [(s.getModificationTime(), s.getLen(), str(s.getPath())) for s in found
+                if s.isFile() and s.getPath().getName().endswith(".parquet")]
+
 
 def new_run_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -109,4 +118,8 @@ def commit_parquet(spark: SparkSession, df: DataFrame, root: str, final: str,
     paths.mkdirs(parent)
     if paths.exists(final):
         return False
-    return paths.rename(staging, final)
+    if not paths.rename(staging, final):
+        if paths.exists(final):  # another run was first
+            return False
+        raise OSError(f"{staging} could not be renamed to {final}")
+    return True

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
+from alertscope.plans import jobs
 from alertscope.plans.current import TXN_COLUMNS, CurrentTransactions
 from conftest import tables_dir
 
@@ -57,3 +58,24 @@ def test_small_load_rewrites_only_its_bucket(spark, scratch_dir):
     assert after.keys() == before.keys()
     assert after[one_id].last_load == 2 and after[one_id].copies == before[one_id].copies + 1
     assert all(after[t] == before[t] for t in before if t != one_id and after[t].last_load == 1)
+
+
+def test_late_load_is_merged_and_the_bucket_count_stays(spark, scratch_dir):
+    txns = spark.read.parquet(f"{tables_dir('odd')}/txn_results.parquet").select(*TXN_COLUMNS)
+    ids = sorted(r.transaction_id for r in txns.select("transaction_id").distinct().collect())
+    first, late = txns.where(txns.transaction_id < ids[10]), txns.where(txns.transaction_id >= ids[10])
+    assert CurrentTransactions(spark, scratch_dir, buckets=8).upsert(first, 3)
+    again = CurrentTransactions(spark, scratch_dir, buckets=32)
+    assert again.buckets == 8 and again.upsert(late, 2) and not again.upsert(late, 2)
+    got = [r.transaction_id for r in again.read().collect()]
+    assert sorted(got) == ids
+
+
+def test_job_merges_new_files_once(spark, scratch_dir):
+    txns = spark.read.parquet(f"{tables_dir('odd')}/txn_results.parquet")
+    folder = f"{scratch_dir}/tables"
+    txns.limit(50).coalesce(1).write.parquet(f"{folder}/txn_results.parquet")
+    job = lambda: sum(r.copies for r in jobs.current_transactions_upsert_job(spark, folder, f"{scratch_dir}/out").collect())
+    assert job() == job() == 50
+    txns.limit(70).coalesce(1).write.mode("append").parquet(f"{folder}/txn_results.parquet")
+    assert job() == job() == 120

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from alertscope.plans import jobs
-from alertscope.plans import sqlparts as Q
-from conftest import duck_rows, tables_dir
+from conftest import tables_dir
 
 FOLDERS = ["sf0.01", "odd"]
-ELIGIBLE = "WITH " + Q.eligible_cte(Q.TRAILING_START, Q.AS_OF)
 
 
 def _within(est, exact, rel):
@@ -43,8 +41,8 @@ def test_weekly_hit_transactions_within_five_percent(spark, folder):
 def test_amount_quantile_ranks(spark, folder):
     d = tables_dir(folder)
     groups = defaultdict(list)
-    for week, tier, amount in duck_rows(d, ELIGIBLE + " SELECT week_start, tier, CAST(amount_usd AS DOUBLE) FROM elig"):
-        groups[(week, tier)].append(amount)
+    for t in jobs.eligible_transactions_job(spark, d).collect():
+        groups[(t.week_start, t.tier)].append(float(t.amount_usd))
     rows = jobs.approx_amount_quantiles_job(spark, d).collect()
     assert {(r.week_start, r.tier) for r in rows} == set(groups)
     for r in rows:
@@ -60,8 +58,7 @@ def test_amount_quantile_ranks(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_top_entities_heavy_hitter_bounds(spark, folder):
     d = tables_dir(folder)
-    counts = dict(duck_rows(d, ELIGIBLE + " SELECT entity_id, count(*) FROM elig "
-                               "WHERE is_alert AND entity_id IS NOT NULL GROUP BY entity_id"))
+    counts = Counter(t.entity_id for t in jobs.eligible_transactions_job(spark, d).collect() if t.is_alert and t.entity_id)
     total = sum(counts.values())
     got = {r.entity_id: r for r in jobs.approx_top_entities_job(spark, d).collect()}
     assert {e for e, a in counts.items() if a >= 0.01 * total} <= set(got)

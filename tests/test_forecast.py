@@ -4,6 +4,7 @@ weekly core rows."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,11 +20,16 @@ def test_forecast_equals_numpy_fit(spark, folder):
     d = tables_dir(folder)
     cfg = ReportConfig()
     current = week_monday(cfg.as_of)
-    weekly = [r for r in jobs.weekly_core_job(spark, d).collect() if r.week_start < current]
+    txns = jobs.eligible_transactions_job(spark, d, "1900-01-01", current).collect()
+    weekly = Counter()
+    for t in txns:
+        for tier in (t.tier, "ALL"):
+            weekly[tier, t.week_start] += bool(t.is_alert)
     got = forecast.alert_volume_forecast(load_inputs(spark, d), cfg).collect()
-    assert {r.segment for r in got} == {r.segment for r in weekly}
-    for seg in {r.segment for r in weekly}:
-        pts = [((r.week_start - current).days / 7, r.alerts) for r in weekly if r.segment == seg]
+    assert {r.segment for r in got} == {tier for tier, _ in weekly} >= {"OTH", "ALL"}
+    assert len({week for _, week in weekly}) > 12
+    for seg in {tier for tier, _ in weekly}:
+        pts = [((week - current).days / 7, n) for (tier, week), n in weekly.items() if tier == seg]
         slope, intercept = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
         rows = sorted((r for r in got if r.segment == seg), key=lambda r: r.week_start)
         assert [r.week_start for r in rows] == [current + dt.timedelta(days=7 * i) for i in range(4)]

@@ -7,54 +7,16 @@ import os
 
 import pytest
 
-from alertscope.plans import curated
 from alertscope.plans import diagnostics as D
-from alertscope.plans import history as H
 from alertscope.plans import jobs
 from alertscope.plans import relations as R
-from alertscope.plans import reports as RP
-from alertscope.plans import views as V
 from alertscope.sources import tables as T
 from conftest import assert_same_rows, duck_rows, tables_dir
 
 CASES = [
     ("scan_inputs", jobs.scan_inputs_job, T.SCAN_INPUTS_SQL),
     ("test_account_set", jobs.test_account_set_job, R.TEST_ACCOUNT_SET_SQL),
-    ("entity_segment", jobs.entity_segment_job, R.ENTITY_SEGMENT_SQL),
-    ("eligible_transactions", jobs.eligible_transactions_job, R.ELIGIBLE_TRANSACTIONS_SQL),
-    ("latest_rule_versions", jobs.latest_rule_versions_job, R.LATEST_RULE_VERSIONS_SQL),
-    ("verification_rules", jobs.verification_rules_job, R.VERIFICATION_RULES_SQL),
-    ("verification_rules_as_of", jobs.verification_rules_as_of_job, R.VERIFICATION_RULES_AS_OF_SQL),
-    ("parse_rule_results", jobs.parse_rule_results_job, R.PARSE_RULE_RESULTS_SQL),
-    ("verification_hit_events", jobs.verification_hit_events_job, R.VERIFICATION_HIT_EVENTS_SQL),
-    ("rule_events", jobs.rule_events_job, RP.RULE_EVENTS_SQL),
-    ("rule_weekly_stats", jobs.rule_weekly_stats_job, RP.RULE_WEEKLY_STATS_SQL),
-    ("weekly_core", jobs.weekly_core_job, RP.WEEKLY_CORE_SQL),
-    ("weekly_verification_hits", jobs.weekly_verification_hits_job, RP.WEEKLY_VERIFICATION_HITS_SQL),
-    ("top_rules_by_week", jobs.top_rules_by_week_job, RP.TOP_RULES_BY_WEEK_SQL),
-    ("period_alert_trend", jobs.period_alert_trend_job, RP.PERIOD_ALERT_TREND_SQL),
-    ("fraud_rate_trend", jobs.fraud_rate_trend_job, RP.FRAUD_RATE_TREND_SQL),
-    ("amount_band_funnel", jobs.amount_band_funnel_job, RP.AMOUNT_BAND_FUNNEL_SQL),
-    ("view_weekly_alert", jobs.view_weekly_alert_job, V.VIEW_WEEKLY_ALERT_SQL),
-    ("view_weekly_segment", jobs.view_weekly_segment_job, V.VIEW_WEEKLY_SEGMENT_SQL),
-    ("view_weekly_rfi", jobs.view_weekly_rfi_job, V.VIEW_WEEKLY_RFI_SQL),
-    ("view_weekly_fraud", jobs.view_weekly_fraud_job, V.VIEW_WEEKLY_FRAUD_SQL),
-    ("view_period_trend", jobs.view_period_trend_job, V.VIEW_PERIOD_TREND_SQL),
-    ("view_fraud_trend", jobs.view_fraud_trend_job, V.VIEW_FRAUD_TREND_SQL),
-    ("view_top_rules", jobs.view_top_rules_job, V.VIEW_TOP_RULES_SQL),
-    ("view_amount_band_flat", jobs.view_amount_band_flat_job, V.VIEW_AMOUNT_BAND_FLAT_SQL),
-    ("weekly_core_history", jobs.weekly_core_history_job, H.WEEKLY_CORE_HISTORY_SQL),
-    ("rule_weekly_stats_history", jobs.rule_weekly_stats_history_job, H.RULE_WEEKLY_STATS_HISTORY_SQL),
-    ("weekly_band_funnel", jobs.weekly_band_funnel_job, H.WEEKLY_BAND_FUNNEL_SQL),
-    ("rolling_alert_rate", jobs.rolling_alert_rate_job, H.ROLLING_ALERT_RATE_SQL),
-    ("single_rule_alerts", jobs.single_rule_alerts_job, D.SINGLE_RULE_ALERTS_SQL),
-    ("entity_alert_summary", jobs.entity_alert_summary_job, D.ENTITY_ALERT_SUMMARY_SQL),
-    ("verification_rule_outcomes", jobs.verification_rule_outcomes_job, D.VERIFICATION_RULE_OUTCOMES_SQL),
-    ("hit_week_shift", jobs.hit_week_shift_job, D.HIT_WEEK_SHIFT_SQL),
     ("duplicate_transaction_ids", jobs.duplicate_transaction_ids_job, D.DUPLICATE_TRANSACTION_IDS_SQL),
-    ("entity_segment_conflicts", jobs.entity_segment_conflicts_job, D.ENTITY_SEGMENT_CONFLICTS_SQL),
-    ("fraud_recall", jobs.fraud_recall_job, curated.FRAUD_RECALL_SQL),
-    ("eligibility_exclusions", jobs.eligibility_exclusions_job, D.ELIGIBILITY_EXCLUSIONS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -181,3 +181,18 @@ def test_plans_hold_no_python_udf_or_cartesian_product(spark, name):
     df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
+
+
+@pytest.mark.parametrize("payload,rows,readable", [
+    ('{"transactionId":"t","results":[{"ruleId":"a","errMessage":"{\\"hit\\":true,\\"ruleId\\":\\"R1\\"}"}]}', [("a", True)], True),
+    ('{"transactionId":"t","results":["text",{"ruleId":"b"}]}', [(None, False), ("b", False)], True),   # mixed elements
+    ('{"transactionId":"t","transactionId":"u","results":[{"ruleId":"c"}]}', [("c", False)], True),     # repeated field
+    ('{"transactionId":"t","results":[{"ruleId":"d"}]} trailing', [], False),
+    ("{'transactionId':'t','results':[{'ruleId':'e'}]}", [], False),                                    # single quotes
+    ('{"transactionId":"t","results":[{"ruleId":"f","errMessage":"{\\"hit\\":true} x"}]}', [("f", False)], True),
+    (None, [], False),
+])
+def test_rule_logs_are_parsed_strictly(spark, payload, rows, readable):
+    logs = spark.createDataFrame([(ts("2026-08-01 00:00:00"), payload)], schemas.RULE_RESULTS)
+    assert [(r.outer_rule_id, r.is_hit) for r in R.parse_rule_results(logs).orderBy("position").collect()] == rows
+    assert (R.unreadable_rule_results(logs).count() == 0) == readable

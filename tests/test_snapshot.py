@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from alertscope import config as C
 from alertscope.plans import jobs
 from alertscope.plans import snapshot as S
-from alertscope.plans.refresh import publish_if_changed
+from alertscope.plans.refresh import dashboard_store, publish_if_changed
 from alertscope.sources.snapshots import SnapshotStore
 from conftest import as_multiset, tables_dir
 
@@ -82,7 +82,7 @@ def test_publication_happens_once(spark, scratch_dir):
     assert published and not diff.isEmpty()
     _, again = publish_if_changed(spark, d, C.DEFAULT_AS_OF, scratch_dir)
     assert not again
-    store = SnapshotStore(spark, scratch_dir + "/dashboard")
+    store = dashboard_store(spark, d, scratch_dir)
     assert store.published_dates() == [C.DEFAULT_AS_OF]
 
 
@@ -118,13 +118,11 @@ def test_refresh_sections_equal_standalone_views(spark, scratch_dir):
 
 
 def test_refresh_fails_and_writes_nothing_without_targets(spark, scratch_dir):
-    from alertscope.plans.refresh import dashboard_store
-
     # The publication of 2026-08-05 has no targets section, so a refresh for
     # 2026-08-12 (whose previous publication it is) must fail.
     with pytest.raises(S.RefreshError):
         jobs.dashboard_refresh_job(spark, tables_dir("sf0.01"), as_of="2026-08-12", out_dir=scratch_dir)
-    assert dashboard_store(spark, scratch_dir).latest_version("2026-08-12") is None
+    assert dashboard_store(spark, tables_dir("sf0.01"), scratch_dir).latest_version("2026-08-12") is None
 
 
 def test_snapshot_write_fails_on_empty_weekly_core(spark, scratch_dir):
