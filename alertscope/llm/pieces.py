@@ -30,6 +30,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,11 +75,13 @@ class Transducer:
         self.bytes = {int(source.id_to_piece(i)[3:5], 16): i for i in every if source.is_byte(i)}
         self.ids = {source.id_to_piece(i): i for i in every if not (
             source.is_byte(i) or source.is_control(i) or source.is_unknown(i) or source.is_unused(i))}
-        self.texts = [b""] * len(every)
+        texts = [b""] * len(every)
         for piece, i in self.ids.items():
-            self.texts[i] = piece.replace(MARK, " ").encode()
+            texts[i] = piece.replace(MARK, " ").encode()
         for value, i in self.bytes.items():
-            self.texts[i] = bytes([value])
+            texts[i] = bytes([value])
+        #: What each id stands for, inside a text and then at its beginning.
+        self.texts = pa.array(texts + [text.removeprefix(b" ") for text in texts], pa.large_binary())
         self.numbers = [np.int32(i).tobytes() for i in every]
         self.pieces = {i: p for p, i in self.ids.items()}
         order = {i: -source.get_score(i) for i in self.ids.values()}
@@ -147,29 +150,42 @@ class Transducer:
 
         In sorted order a word shares the states of its beginning with the word before it.
         """
-        tails, before = self.tails.get, ""
-        last, paths = [0], [b""]  # at each position the last piece (-1: bytes) and the ids so far
+        tails, weights, before = self.tails.get, self.weights.get, ""
+        last, starts = [0], [0]  # at each position the last piece (-1: bytes) and where it starts
         for word in sorted(words):
             same = 0
             for a, b in zip(word, before):
                 if a != b:
                     break
                 same += 1
-            del last[same + 1:], paths[same + 1:]
+            del last[same + 1:], starts[same + 1:]
             for end in range(same + 1, len(word) + 1):
                 start = end - 1
                 while start >= 0 and (piece := tails(word[start:end])) is not None:
-                    if piece >= 0 and (start == 0 or last[start] < 0 or self._allowed(last[start], piece)):
-                        last.append(piece)
-                        paths.append(paths[start] + self.numbers[piece])
-                        break
+                    if piece >= 0:
+                        left = last[start]
+                        if start == 0 or left < 0:
+                            break
+                        allowed = weights((left, piece))
+                        if allowed or allowed is None and self._allowed(left, piece):
+                            break
                     start -= 1
                 else:
-                    last.append(-1)
-                    paths.append(paths[-1] + b"".join(self.numbers[self.bytes[b]] for b in word[end - 1].encode()))
-            self.paths[word] = paths[-1]
+                    start, piece = end - 1, -1
+                last.append(piece)
+                starts.append(start)
+            path, end = [], len(word)
+            while end:
+                piece, start = last[end], starts[end]
+                path.append(self.numbers[piece] if piece >= 0 else self._bytes(word[start:end]))
+                end = start
+            path.reverse()
+            self.paths[word] = b"".join(path)
             before = word
 
+    def _bytes(self, character: str) -> bytes:
+        return b"".join(self.numbers[self.bytes[b]] for b in character.encode())
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.paths) > REMEMBERED:
@@ -190,8 +206,19 @@ class Transducer:
                 ids[i] = self.paths[word]
         return [np.frombuffer(b"".join(ids), dtype=np.int32) for ids in found]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids; a null list has an empty text."""
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        pieces = ids.flatten().to_numpy().copy()
+        pieces[ends[:-1][lengths > 0]] += len(self.texts) // 2  # the first piece of a text, without its space
+        _, bounds, data = self.texts.take(pa.array(pieces)).buffers()
+        bounds = np.frombuffer(bounds, dtype=np.int64)[ends] if len(pieces) else ends
+        joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), data])
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text has can give broken characters
+            return pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
 
 
 _compiled: dict[bytes, Transducer] = {}
@@ -229,8 +256,7 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
-        decode = compiled(model).decode
-        return pa.array([decode(r or ()) for part in _slices(rows) for r in part], pa.string())
+        return compiled(model).decode(rows)
 
     return texts(ids)
 

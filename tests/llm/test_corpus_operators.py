@@ -149,7 +149,10 @@ def test_token_ids_match_the_library_and_decode(docs, none):
     rng = random.Random(5)
     texts = ["".join(rng.choices(" _ab(){}.\t\néab日12▁=-", k=rng.randrange(40))) for _ in range(2000)]
     assert [x.tolist() for x in own.encode(texts)] == library.encode(texts)
-    assert all(own.decode(x.tolist()) == t.replace("▁", " ") for x, t in zip(own.encode(texts), texts))
+    ids = [x.tolist() for x in own.encode(texts)]
+    assert own.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [t.replace("▁", " ") for t in texts]
+    broken = [None, [], [own.bytes[0xFF], own.ids["a"]]]
+    assert own.decode(pa.array(broken, pa.list_(pa.int32()))).to_pylist() == ["", "", "\ufffda"]
     found = pieces.encode_documents(docs, model)
     assert found.where("round_trip").count() == docs.count() and pieces.encode_documents(none, model).count() == 0
 
