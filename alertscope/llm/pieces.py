@@ -38,7 +38,7 @@ from alertscope.llm.frames import free_name, read_table
 from alertscope.llm.tokens import model_bytes
 
 MARK = "▁"  # stands for a space
-REMEMBERED = 200_000  # words for each worker
+REMEMBERED = 200_000  # words in each of a worker's two tables
 NEVER = float("inf")
 
 
@@ -93,7 +93,9 @@ class Transducer:
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.edges: dict[tuple[int, int], list[tuple[int, float, float]]] = {}
         self.weights: dict[tuple[int, int], bool] = {}
+        #: The ids of words, and those of the words that filled this table before.
         self.paths: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _halves(self, piece: int) -> tuple[int, int] | None:
         """The two pieces that are merged into this one."""
@@ -189,7 +191,7 @@ class Transducer:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.paths) > REMEMBERED:
-            self.paths.clear()
+            self.paths, self.older = {}, self.paths
         known, waiting, new = self.paths.get, [], set()
         found = []
         for text in texts:
@@ -200,7 +202,9 @@ class Transducer:
                 new.update(word for _, word in holes)
                 waiting.append((ids, holes))
             found.append(ids)
-        self._learn(new)
+        older = {word: self.older[word] for word in new if word in self.older}
+        self.paths.update(older)
+        self._learn(new.difference(older))
         for ids, holes in waiting:
             for i, word in holes:
                 ids[i] = self.paths[word]
