@@ -150,16 +150,19 @@ def duplicate_transaction_ids(txns: DataFrame) -> DataFrame:
     """Transaction ids stored more than once: copies, distinct versions (all
     columns, NULLs equal), distinct fraud labels and whether they disagree.
 
-    Rows are first reduced to distinct versions with their counts, so a
+    Ids are counted first, so that only rows of repeated ids are shuffled
+    whole.  These are reduced to distinct versions with their counts, so a
     transaction with very many identical copies costs one row per version in
-    the second aggregation.
+    the last aggregation.
     """
     columns = [f.name for f in TXN_RESULTS.fields]
-    versions = txns.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (txns.groupBy(F.col("transaction_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1))
+    rows = txns.join(repeated, F.col("transaction_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    versions = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
     per_id = (versions.groupBy("transaction_id")
               .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"),
-                   F.array_sort(F.collect_set("fraud_flag")).alias("fraud_flags"))
-              .where(F.col("copies") > 1))
+                   F.array_sort(F.collect_set("fraud_flag")).alias("fraud_flags")))
     return per_id.select("transaction_id", F.col("copies").cast("bigint").alias("copies"),
                          F.col("versions").cast("bigint").alias("versions"), "fraud_flags",
                          (F.size("fraud_flags") > 1).alias("conflicting"))

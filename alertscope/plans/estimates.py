@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertscope.config import ReportConfig
+from alertscope.functions import dates
 from alertscope.plans import relations as R
 from alertscope.sources.tables import MonitoringInputs
 
@@ -27,6 +28,8 @@ HLL_LG_K = 14
 
 def approx_distinct(col: str) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("double")
+
+
 # Accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -35,12 +38,13 @@ TOP_ENTITY_SHARE = 0.01
 
 
 def approx_rule_clients(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Estimated distinct clients per (week, rule) of the rule statistics."""
+    """Estimated distinct clients per (week, rule) of the rule statistics.
+
+    The raw events go straight into the sketches.
+    """
     start, end = cfg.trailing_start, cfg.as_of
     hits = R.verification_hit_events(inputs.rule_results, inputs.rule_versions, start, end)
-    eligible = R.eligible_base(inputs.txns, inputs.test_accounts, start, end)
-    events = R.rule_events_from_parts(R.alert_rule_partials(eligible), R.hit_rule_partials(hits),
-                                      R.transaction_entities(inputs.txns, start, end))
+    events = R.rule_events(inputs.txns, inputs.test_accounts, hits, start, end)
     return (events.groupBy("week_start", "rule_id")
             .agg(approx_distinct("entity_id").alias("clients_est")))
 
@@ -49,7 +53,8 @@ def approx_weekly_hit_transactions(inputs: MonitoringInputs, cfg: ReportConfig =
     """Estimated distinct verification-hit transactions per week and tier."""
     start, end = cfg.trailing_start, cfg.as_of
     hits = R.verification_hit_events(inputs.rule_results, inputs.rule_versions, start, end)
-    matched = R.hit_transactions(inputs.txns, hits, inputs.segments, start, end)
+    rows = R.transactions_among(R.in_scope(inputs.txns, start, end), hits, start, end)
+    matched = R.with_hit_tier(rows.withColumn("week_start", dates.week_start(F.col("created_at"))), inputs.segments)
     return (matched.groupBy("week_start", "segment")
             .agg(approx_distinct("transaction_id").alias("cv_hits_est")))
 

@@ -18,10 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope.config import ReportConfig, as_date
-from alertscope.plans import relations as R
-from alertscope.plans import reports as RP
 from alertscope.plans import snapshot as S
-from alertscope.plans import views as V
 from alertscope.sources.snapshots import SnapshotStore
 from alertscope.sources.storage import output_root
 from alertscope.sources.tables import load_inputs, read_table
@@ -141,24 +138,12 @@ def refresh_and_publish_job(spark: SparkSession, tables_dir: str, as_of=None, ou
 
 
 def weekly_fraud_okr_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The curated weekly fraud section that the refresh carries forward (the
-    rows of the latest publication before ``as_of``, typed), beside the
-    weekly fraud figures computed from the transactions for the same weeks.
-
-    The curated figures follow their own definition, so the two differ; the
-    computed columns show by how much.  Weeks are matched on their Monday.
-    """
+    """The curated weekly fraud section that the refresh carries forward: the
+    rows of the latest publication before ``as_of``, typed."""
     day = ReportConfig().as_of if as_of is None else as_date(as_of)
     prev = S.previous_snapshot(read_table(spark, tables_dir, "published_sections"), day)
     okr = prev.where(F.col("section") == "weekly_fraud")
     fields = F.from_json("row_json", "struct<week:string, fraudAmt:bigint, depositUsd:bigint, fraudRate:double>")
-    curated = okr.select(F.to_date("row_key").alias("week_start"), fields.alias("f")).select(
+    return okr.select(F.to_date("row_key").alias("week_start"), fields.alias("f")).select(
         "week_start", F.col("f.week").alias("week"), F.col("f.fraudAmt").alias("fraud_amt"),
         F.col("f.depositUsd").alias("deposit_usd"), F.col("f.fraudRate").alias("fraud_rate"))
-    inputs = load_inputs(spark, tables_dir)
-    base = R.eligible_base(inputs.txns, inputs.test_accounts, None, day)
-    base = base.join(curated.select("week_start").distinct(), "week_start", "left_semi")
-    computed = V.view_weekly_fraud(RP.weekly_core_from(base, inputs.segments)).select(
-        "week_start", F.col("fraud_amt").alias("computed_fraud_amt"),
-        F.col("deposit_usd").alias("computed_deposit_usd"), F.col("fraud_rate").alias("computed_fraud_rate"))
-    return curated.join(computed, "week_start", "left")

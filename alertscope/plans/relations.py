@@ -172,6 +172,16 @@ def verification_hit_events(rule_results: DataFrame, rule_versions: DataFrame, s
                        F.col("hit_rule_id").alias("rule_id"), "rule_name")
 
 
+def transactions_among(txns: DataFrame, ids: DataFrame, start, end) -> DataFrame:
+    """Rows created in [start, end) whose transaction_id is in ``ids``.
+
+    Few transactions are ever hit, so reports on hits begin with this filter:
+    what they group or join afterwards grows with the hits.
+    """
+    return (txns.where(dates.in_range(F.col("created_at"), start, end))
+            .join(ids.select("transaction_id"), "transaction_id", "left_semi"))
+
+
 def transaction_entities(txns: DataFrame, start, end) -> DataFrame:
     """(transaction_id, entity_id, copies) of transactions created in [start, end).
 
@@ -210,9 +220,13 @@ def rule_events(txns: DataFrame, test_accounts: DataFrame, hits: DataFrame,
     none matches)."""
     eligible = eligible_base(txns, test_accounts, start, end)
     alerts = alert_rule_events(eligible)
-    matched = hits.join(transaction_entities(txns, start, end), "transaction_id", "left")
+    ensure_checkpoint_dir(txns.sparkSession)
+    hits = hits.checkpoint()  # read three times below
+    rows = transactions_among(txns, hits, start, end).select("transaction_id", "entity_id")
+    # An inner join can be split on both sides if one transaction has very many rows; an outer join can't.
+    matched = hits.join(rows, "transaction_id").unionByName(
+        hits.join(rows, "transaction_id", "left_anti"), allowMissingColumns=True)
     hit_rows = (matched
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("copies"), F.lit(1)).cast("int"))))
                 .select(dates.week_start(F.col("logged_at")).alias("week_start"),
                         "rule_id", "rule_name", "entity_id",
                         F.lit(1).alias("alerts"), F.lit(1).alias("rfis"),
@@ -230,8 +244,11 @@ def rule_weekly_stats(txns: DataFrame, test_accounts: DataFrame, hits: DataFrame
     matching transaction copies, so no row multiplicity is ever materialised.
     """
     eligible = eligible_base(txns, test_accounts, start, end)
-    return rule_weekly_stats_from_parts(alert_rule_partials(eligible), hit_rule_partials(hits),
-                                        transaction_entities(txns, start, end))
+    ensure_checkpoint_dir(txns.sparkSession)
+    hit_groups = hit_rule_partials(hits).checkpoint()  # read twice: to find the transactions and to weigh them
+    hit_txns = transactions_among(txns, hit_groups, start, end)
+    return rule_weekly_stats_from_parts(alert_rule_partials(eligible), hit_groups,
+                                        transaction_entities(hit_txns, start, end))
 
 
 def alert_rule_partials(eligible: DataFrame) -> DataFrame:
@@ -302,19 +319,20 @@ def hit_transactions(txns: DataFrame, hits: DataFrame, segments: DataFrame, star
     """Distinct (week_start, segment, transaction_id) of in-window, in-scope
     transactions hit by a verification rule; test accounts and NULL amounts
     are kept.  The week is the transaction's."""
-    hit_ids = hits.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-    keys = (in_scope(txns, start, end)
-            .select("transaction_id", "entity_id", dates.week_start(F.col("created_at")).alias("week_start"))
-            .distinct())
-    return hit_transactions_from(keys, hit_ids, segments)
+    keys = (transactions_among(in_scope(txns, start, end), hits, start, end)
+            .select("transaction_id", "entity_id", dates.week_start(F.col("created_at")).alias("week_start")))
+    return with_hit_tier(keys.distinct(), segments)
 
 
 def hit_transactions_from(txn_keys: DataFrame, hit_ids: DataFrame, segments: DataFrame) -> DataFrame:
     """Tiered (week_start, segment, transaction_id) of the in-scope transaction
     keys whose id is among the hit ids."""
-    matched = txn_keys.join(hit_ids, "transaction_id", "left_semi")
-    tagged = with_tier(matched, segments)
-    return tagged.select("week_start", F.col("tier").alias("segment"), "transaction_id")
+    return with_hit_tier(txn_keys.join(hit_ids, "transaction_id", "left_semi"), segments)
+
+
+def with_hit_tier(hit_keys: DataFrame, segments: DataFrame) -> DataFrame:
+    """Hit transactions with their entity's tier as ``segment``."""
+    return with_tier(hit_keys, segments).select("week_start", F.col("tier").alias("segment"), "transaction_id")
 
 
 # --------------------------------------------------------------------------- reference SQL

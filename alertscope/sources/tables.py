@@ -39,20 +39,15 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Paths whose footer schema was already checked in a session; a refresh reads
-# each input several times and the check needs a file listing each time.
-_checked: set = set()
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one monitoring table with its declared schema."""
+    """Read one monitoring table with its declared schema.
+
+    The schema is checked on every read, as files can change between two.
+    """
     declared = TABLE_SCHEMAS[name]
     path = table_path(tables_dir, name)
-    key = (id(spark), path)
-    if key not in _checked:
-        # Reading the footer schema touches metadata only, not the data.
-        check_schema(spark.read.parquet(path).schema, declared, name)
-        _checked.add(key)
+    # Reading the footer schema touches metadata only, not the data.
+    check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 

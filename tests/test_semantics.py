@@ -20,7 +20,7 @@ from alertscope.plans import jobs
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
 from alertscope.sources import schemas
-from alertscope.sources.tables import MonitoringInputs, load_inputs
+from alertscope.sources.tables import MonitoringInputs, SchemaMismatch, load_inputs, read_table
 from conftest import as_multiset, tables_dir
 
 CFG = ReportConfig(as_of=dt.date(2026, 8, 19))   # a Wednesday; the window starts Monday 2026-05-25
@@ -130,6 +130,52 @@ def test_verification_rules_and_hit_verdicts(tiny):
     assert sorted(r.rule_id for r in hits.collect()) == ["R1", "R3"]
 
 
+@pytest.fixture(scope="module")
+def rule_inputs(spark, tiny):
+    alerts = [txn("a1", "A1", "E1", "2026-08-18 10:00:00", alert=True, rfi=True, rule_ids="R1,R2", rule_names="one,two"),
+              txn("a2", "A2", "E2", "2026-08-18 10:00:00", alert=True, rule_ids="R1,R2"),
+              txn("a3", "A3", None, "2026-08-18 10:00:00", alert=True, reject=True, rule_ids="R9")]
+    gone = (ts("2026-08-18 11:00:00"), log("gone", '"{\\"hit\\":true,\\"ruleId\\":\\"R1\\"}"'))    # no such transaction
+    return dataclasses.replace(tiny, txns=spark.createDataFrame(TXNS + alerts, schemas.TXN_RESULTS),
+                               rule_results=spark.createDataFrame([*RULE_RESULTS, gone], schemas.RULE_RESULTS))
+
+
+def test_rule_statistics_and_a_tie_at_the_last_rank(rule_inputs):
+    week = dt.date(2026, 8, 17)
+    combined = (week, "R1,R2", "one,two", 2, 1, 0, 2, 0)
+    hit = (week, "R1", "made-up rule", 3, 3, 0, 1, 1)                  # both rows of t1, and the unknown one
+    expected = [combined, hit, (week, "R3", "made-up rule", 2, 2, 0, 1, 1), (week, "R9", None, 1, 0, 1, 0, 0)]
+    assert as_multiset(RP.rule_weekly_stats(rule_inputs, CFG).collect()) == as_multiset(expected)
+    two = dataclasses.replace(CFG, top_k=2)                            # "R1,R2" and R3 have two alerts each
+    assert as_multiset(RP.top_rules_by_week(rule_inputs, two).collect()) == as_multiset([combined, hit])
+
+
+def test_rule_events_repeat_with_the_transaction(rule_inputs):
+    hits = R.verification_hit_events(rule_inputs.rule_results, rule_inputs.rule_versions, CFG.trailing_start, CFG.as_of)
+    events = R.rule_events(rule_inputs.txns, rule_inputs.test_accounts, hits, CFG.trailing_start, CFG.as_of)
+    assert as_multiset((r.rule_id, r.entity_id, r.is_cv) for r in events.collect()) == as_multiset([
+        ("R1,R2", "E1", 0), ("R1,R2", "E2", 0), ("R9", None, 0),
+        ("R1", "E1", 1), ("R1", "E1", 1), ("R1", None, 1), ("R3", "E1", 1), ("R3", "E1", 1)])
+
+
+def test_hits_are_matched_before_transactions_are_grouped(spark, tiny):
+    hits = spark.createDataFrame([("t1",), ("t1",), (None,)], "transaction_id string")
+    found = R.hit_transactions(tiny.txns, hits, tiny.segments, CFG.trailing_start, CFG.as_of)
+    assert [tuple(r) for r in found.collect()] == [(dt.date(2026, 8, 17), "ENT_T1", "t1")]
+    above, below = found._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")
+    matching, _ = below.split("Aggregate [entity_id", 1)               # then comes the lookup of segments
+    assert "Aggregate" in above and "Aggregate" not in matching
+
+
+def test_a_table_that_loses_a_column_between_two_reads_is_refused(spark, scratch_dir):
+    path = f"{scratch_dir}/test_accounts.parquet"
+    spark.createDataFrame(TEST_ACCOUNTS, schemas.TEST_ACCOUNTS).write.parquet(path)
+    assert read_table(spark, scratch_dir, "test_accounts").count() == 2
+    spark.range(2).write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch_dir, "test_accounts")
+
+
 # --------------------------------------------------------------------------- invariants
 
 @pytest.fixture(scope="module")
