@@ -242,15 +242,26 @@ def _slices(column: pa.Array, rows: int = 300) -> Iterator[list]:
         yield column.slice(first, rows).to_pylist()
 
 
+def id_lists(texts: pa.Array, transducer: Transducer) -> pa.Array:
+    """The ids of each text, as one array of lists."""
+    found = [ids for part in _slices(texts) for ids in transducer.encode(part)]
+    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+
+
 def encoded(text: Column, model: bytes) -> Column:
-    """The ids of a text column."""
+    """The ids of a text column, and whether they decode to the text again.
+
+    One function does both: Spark would run a separate decoder in the same
+    step as the encoder, and encode every text once more to feed it.
+    """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def ids(texts: pa.Array) -> pa.Array:
         transducer = compiled(model)
-        found = [ids for part in _slices(texts) for ids in transducer.encode(part)]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        found = id_lists(texts, transducer)
+        same = pc.equal(transducer.decode(found), texts.cast(pa.string()).fill_null(""))
+        return pa.StructArray.from_arrays([found, same], ["ids", "round_trip"])
 
     return ids(text)
 
@@ -270,9 +281,9 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     The new columns are ids and round_trip, renamed if those names are taken.
     """
-    ids, same = free_name(docs, "ids"), free_name(docs, "round_trip")
-    return (docs.withColumn(ids, encoded(F.col("text"), model))
-            .withColumn(same, decoded(F.col(ids), model) == F.coalesce("text", F.lit(""))))
+    both, ids, same = (free_name(docs, name) for name in ("encoded", "ids", "round_trip"))
+    return (docs.withColumn(both, encoded(F.col("text"), model))
+            .withColumns({ids: F.col(both)["ids"], same: F.col(both)["round_trip"]}).drop(both))
 
 
 def encode_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

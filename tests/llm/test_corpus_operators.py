@@ -155,6 +155,8 @@ def test_token_ids_match_the_library_and_decode(docs, none):
     assert own.decode(pa.array(broken, pa.list_(pa.int32()))).to_pylist() == ["", "", "\ufffda"]
     found = pieces.encode_documents(docs, model)
     assert found.where("round_trip").count() == docs.count() and pieces.encode_documents(none, model).count() == 0
+    back = found.withColumn("back", pieces.decoded(F.col("ids"), model))
+    assert back.where("back <=> coalesce(text, '')").count() == docs.count()
 
 
 def test_backoff_scores(docs, none):
