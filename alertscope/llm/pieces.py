@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import gc
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ from alertscope.llm.frames import free_name, read_table
 from alertscope.llm.tokens import model_bytes
 
 MARK = "▁"  # stands for a space
-REMEMBERED = 200_000  # words in each of a worker's two tables
+REMEMBERED = 100_000  # words in each of a worker's two tables
 NEVER = float("inf")
 
 
@@ -237,16 +237,26 @@ def compiled(model: bytes) -> Transducer:
     return _compiled[model]
 
 
-def _slices(column: pa.Array, rows: int = 300) -> Iterator[list]:
-    for first in range(0, len(column), rows):
-        yield column.slice(first, rows).to_pylist()
+def checked_ids(texts: pa.Array, transducer: Transducer, rows: int = 300) -> pa.Array:
+    """The ids of each text and whether they decode to it, as one array of structs.
 
-
-def id_lists(texts: pa.Array, transducer: Transducer) -> pa.Array:
-    """The ids of each text, as one array of lists."""
-    found = [ids for part in _slices(texts) for ids in transducer.encode(part)]
-    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+    Some hundred rows are encoded and decoded at a time, into one growing
+    buffer, so that an array takes little more memory than its texts and ids.
+    """
+    ids, lengths, same = bytearray(), [0], []
+    for first in range(0, len(texts), rows):
+        part = texts.slice(first, rows).cast(pa.string())
+        found = transducer.encode(part.to_pylist())
+        values, sizes = np.concatenate(found), [len(x) for x in found]
+        ends = np.cumsum([0, *sizes]).astype(np.int32)
+        back = transducer.decode(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
+        same += pc.equal(back, part.fill_null("")).to_pylist()
+        ids += memoryview(values)
+        lengths += sizes
+    pa.default_memory_pool().release_unused()  # the worker lives on and may have other work next
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths).astype(np.int32)),
+                                     pa.array(np.frombuffer(ids, dtype=np.int32)))
+    return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
 
 def encoded(text: Column, model: bytes) -> Column:
@@ -258,10 +268,7 @@ def encoded(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def ids(texts: pa.Array) -> pa.Array:
-        transducer = compiled(model)
-        found = id_lists(texts, transducer)
-        same = pc.equal(transducer.decode(found), texts.cast(pa.string()).fill_null(""))
-        return pa.StructArray.from_arrays([found, same], ["ids", "round_trip"])
+        return checked_ids(texts, compiled(model))
 
     return ids(text)
 
