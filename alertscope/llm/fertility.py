@@ -4,9 +4,12 @@ A text that a public vocabulary was made for breaks into few, varied tokens.
 Junk breaks into many short ones, into bytes, or into the same few over and
 over.  Three measures show this: characters per token, the share of tokens that
 are single bytes, and the entropy of the tokens relative to the most that their
-number allows.  For every language a band of usual values is taken from all
-texts that pass the basic rules, as quartiles widened by a multiple of their
-distance; a text outside one band of its language is rejected.
+number allows.  A text outside one band of usual values is rejected.
+
+Each language has its own bands, between outer percentiles of its texts that are
+labelled good and pass the basic rules.  All such texts count.  A language with
+too few of them has bands from all its texts that pass the basic rules: the
+quartiles, widened by a multiple of their distance.
 
 The basic rules count words, symbols, repeated lines and repeated word runs.
 
@@ -33,9 +36,13 @@ BLANK = " \t\n\v\f\r"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5  # of all words, in repeated runs
 RUN = 3
-SPREAD = 6.0  # how many quartile distances a band reaches beyond the quartiles
+LEAST_GOOD = 20  # labelled texts from which a language's bands are taken
+SPREAD = 1.5  # without them, how many quartile distances a band reaches beyond the quartiles
 MEASURES = ("chars_per_token", "byte_share", "entropy")
-LEAST_WIDTH = {"chars_per_token": 0.25, "byte_share": 0.02, "entropy": 0.05}  # of a band, to either side
+# Share of the good texts beyond either end of a band.  Characters per token tell
+# junk best; the others are for extremes.
+TAILS = {"chars_per_token": 0.01, "byte_share": 0.001, "entropy": 0.001}
+RARE_BYTES = 0.02  # byte share that a few rare characters may add to any text
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -120,28 +127,40 @@ def measure(docs: DataFrame, model: bytes) -> DataFrame:
         [f"{c} long" for c in COUNTS] + [f"{m} double" for m in MEASURES]))
 
 
-def usual_bands(measured: DataFrame, spread: float = SPREAD) -> DataFrame:
-    """For each language the lower and upper end of every measure's band, as <measure>_low and _high."""
-    quartiles = measured.groupBy("lang").agg(
-        *[F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(m) for m in MEASURES])
-    reach = {m: F.greatest((F.col(m)[1] - F.col(m)[0]) * spread, F.lit(LEAST_WIDTH[m])) for m in MEASURES}
-    return quartiles.select("lang", *[(F.col(m)[0] - reach[m]).alias(f"{m}_low") for m in MEASURES],
-                            *[(F.col(m)[1] + reach[m]).alias(f"{m}_high") for m in MEASURES])
+def usual_bands(measured: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """For each language the lower and upper end of every measure's band, as <measure>_low and _high.
+
+    ``labels`` has doc_id and quality, which is 1 for good texts.
+    """
+    ends = lambda m, low: F.percentile_approx(m, F.array(F.lit(low), F.lit(1 - low)), 10_000)
+    reach = lambda m: (F.col(m)[1] - F.col(m)[0]) * SPREAD
+    bands = (measured.groupBy("lang").agg(*[ends(m, 0.25).alias(m) for m in MEASURES])
+             .select("lang", *[F.array(F.col(m)[0] - reach(m), F.col(m)[1] + reach(m)).alias(m) for m in MEASURES]))
+    if labels is not None:
+        good = (measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+                .groupBy(F.col("lang").alias("good_lang")).agg(F.count("*").alias("n"), *[ends(m, TAILS[m]).alias(f"good_{m}") for m in MEASURES])
+                .where(F.col("n") >= LEAST_GOOD))
+        bands = (bands.join(good, F.col("lang").eqNullSafe(F.col("good_lang")), "left")
+                 .select("lang", *[F.coalesce(f"good_{m}", m).alias(m) for m in MEASURES]))
+    rare = {"byte_share": RARE_BYTES}
+    return bands.select("lang", *[F.col(m)[0].alias(f"{m}_low") for m in MEASURES],
+                        *[(F.col(m)[1] + rare.get(m, 0.0)).alias(f"{m}_high") for m in MEASURES])
 
 
-def judge(docs: DataFrame, model: bytes, spread: float = SPREAD) -> DataFrame:
+def judge(docs: DataFrame, model: bytes, labels: DataFrame | None = None) -> DataFrame:
     """One row per document: its counts and measures, base_failed and kept."""
     rows = materialised(measure(docs, model).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) |
         (F.col("n_repeat_words") > F.lit(MOST_REPEATED) * F.col("n_words"))))
-    bands = usual_bands(rows.where(~F.col("base_failed")), spread).withColumnRenamed("lang", "band_lang")
+    bands = usual_bands(rows.where(~F.col("base_failed")), labels).withColumnRenamed("lang", "band_lang")
     usual = F.lit(True)
     for m in MEASURES:
         usual = usual & F.coalesce(F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(True))
-    return (rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+    return (rows.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .select("doc_id", *COUNTS, *MEASURES, "base_failed", (~F.col("base_failed") & usual).alias("kept")))
 
 
 def judge_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The quality rules applied to every document."""
-    return judge(read_table(spark, tables_dir, "documents"), model_bytes(tokenizer_dir))
+    return judge(read_table(spark, tables_dir, "documents"), model_bytes(tokenizer_dir),
+                 read_table(spark, tables_dir, "labels"))

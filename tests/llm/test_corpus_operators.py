@@ -216,6 +216,19 @@ def test_quality_on_all_texts(spark, docs):
     assert quality.classify(docs, labels.limit(0), "source", "lang").count() == docs.count()
 
 
+def test_fertility_rejects_junk_by_labelled_texts(spark, scratch_dir):
+    # Made-up junk: a mark glued to every third word.
+    junk = lambda rng: " ".join(w + "#" * (i % 3 == 0) for i, w in enumerate(made_up_text(rng, 400).split()))
+    rng = random.Random(4)
+    rows = [(i, junk(rng) if i % 4 == 0 else made_up_text(rng, 400), lang, int(i % 4 > 0)) for i, lang in enumerate(["en", "fr", None] * 134)]
+    both = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    both.drop("quality").write.parquet(f"{scratch_dir}/documents.parquet")
+    both.select("doc_id", "quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = {r.doc_id: r.kept for r in fertility.judge_documents_job(spark, scratch_dir).collect()}
+    assert sum(not kept[i] for i, *_, good in rows if not good) >= 95
+    assert sum(kept[i] for i, *_, good in rows if good) >= 285
+
+
 def test_sparse_sites_lean_on_their_host(spark):
     rows = [("h", "big", 0.9)] * 500 + [("h", "small", 0.1)] + [("g", "other", 0.3 + 0.2 * (i % 2)) for i in range(500)]
     means = {r.path: r.path_mean for r in quality.path_posteriors(spark.createDataFrame(rows, "host string, path string, p double")).collect()}
