@@ -8,13 +8,14 @@ logarithm of
 
 Counts cover all texts.  A text's own occurrences are taken off the pair
 counts, so it cannot vouch for itself.  The pairs of the texts are exploded and
-partitioned by hash once; the table of pair counts is summed up in place,
-joined back to the pairs, and the costs are summed for each document.  Counts
-of single words are kept for 2^20 hash values, a fixed size that can travel
-with every task; rare words may share one.
+partitioned by hash once; the table of pair counts is summed up in place and
+joined back to the pairs.
 
-A pair is 64 bits: a 32-bit hash of each word, so that both words' entries can
-be read off it.
+Each pair then needs the count of one word: of the first if another text has the
+pair, else of the second.  Words are told apart by their full 64-bit hashes, and
+their counts are a table that grows with the vocabulary.  Frequent words, of
+which there can only be so many, travel with every task; the pairs that need a
+rarer word are joined to its count by shuffle.
 
 Defined results: a null or empty text has no words and a null score.  Rows that
 repeat a doc_id are scored as one document, as are all rows without one.
@@ -22,6 +23,7 @@ repeat a doc_id are scored as one document, as are all rows without one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,21 +35,20 @@ from alertscope.llm.frames import materialised, read_table
 from alertscope.llm.words import hashed_words
 
 BACKOFF = 0.4
-WORD_BITS = 20  # of a word's hash, in the table of single words
+MOST_FREQUENT = 1 << 20  # words at most; each makes up at least this part (1 / 2^20) of all words
 START = 0  # stands before the first word of a text
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """How often the words of each hash value occur in all texts: word, n."""
+    """How often each word occurs in all texts: word, n.  START counts the texts with words."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << WORD_BITS, dtype=np.int64)
         for batch in batches:
             for words in hashed_words(batch.column("text"), fold_case=True):
-                total += np.bincount((words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), minlength=len(total))
-                total[START] += np.count_nonzero(words.counts)
-        known = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total[known])], names=["word", "n"])
+                known, times = np.unique(words.hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(known, np.uint64(START)).view(np.int64)),
+                     pa.array(np.append(times, np.count_nonzero(words.counts)).astype(np.int64))], names=["word", "n"])
 
     return (docs.select(F.col("text").cast("string")).mapInArrow(counted, "word long, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
@@ -56,34 +57,36 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def text_pairs(docs: DataFrame) -> DataFrame:
     """The distinct pairs of neighbouring words of each text.
 
-    Columns: pair, and entry, an array of the doc_id and how often the text has
-    the pair.  A text without words has one row, with pair 0, 0 times.
+    Columns: before and word, the hashes of the two words, and entry, an array of
+    the doc_id and how often the text has the pair.  A text without words has one
+    row, with the pair 0 and 0, 0 times.
     """
 
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
             for words in hashed_words(batch.column("text"), fold_case=True):
-                half = words.hashes >> np.uint64(32)
-                before = np.concatenate((np.zeros(1, np.uint64), half[:-1]))[:len(half)]
+                word = words.hashes
+                before = np.concatenate((np.zeros(1, np.uint64), word[:-1]))[:len(word)]
                 before[words.offsets[:-1][words.counts > 0]] = START
-                pairs = before << np.uint64(32) | half
                 texts = np.repeat(np.arange(len(words.counts)), words.counts)
-                order = np.lexsort((pairs, texts))
-                pairs, texts = pairs[order], texts[order]
-                first = np.flatnonzero(np.concatenate(([True], (np.diff(pairs) != 0) | (np.diff(texts) != 0)))[:len(pairs)])
-                times = np.diff(np.append(first, len(pairs)))
+                order = np.lexsort((word, before, texts))
+                before, word, texts = before[order], word[order], texts[order]
+                changes = (np.diff(before) != 0) | (np.diff(word) != 0) | (np.diff(texts) != 0)
+                first = np.flatnonzero(np.concatenate(([True], changes))[:len(word)])
+                times = np.diff(np.append(first, len(word)))
                 empty = np.flatnonzero(words.counts == 0)
                 rows = np.concatenate((texts[first], empty)) + words.first
                 entries = pa.array(np.stack((rows, np.concatenate((times, empty * 0))), axis=1).ravel())
                 entries = _with_ids(entries, ids.take(pa.array(rows)))
+                none = np.zeros(len(empty), np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate((pairs[first], np.zeros(len(empty), np.uint64))).view(np.int64)),
+                    [*(pa.array(np.concatenate((half[first], none)).view(np.int64)) for half in (before, word)),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, 2 * len(rows) + 1, 2, dtype=np.int32)), entries)],
-                    names=["pair", "entry"])
+                    names=["before", "word", "entry"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(exploded, "pair long not null, entry array<long>"))
+            .mapInArrow(exploded, "before long not null, word long not null, entry array<long>"))
 
 
 def _with_ids(entries: pa.Array, ids: pa.Array) -> pa.Array:
@@ -95,30 +98,32 @@ def _with_ids(entries: pa.Array, ids: pa.Array) -> pa.Array:
     return pa.array(values, mask=missing)
 
 
-def score_texts(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+def score_texts(docs: DataFrame, backoff: float = BACKOFF, most_frequent: int = MOST_FREQUENT) -> DataFrame:
     """One row per document: doc_id, n_words, unseen (words backed off) and score, the mean log probability."""
-    words = materialised(word_counts(docs))
-    total = words.where(F.col("word") != START).agg(F.log(F.sum("n")).alias("log_total"))
-    single = words.select("word", F.log("n").alias("cost"))
-    entry = lambda halves: F.shiftrightunsigned(halves, 32 - WORD_BITS)
+    single = materialised(word_counts(docs)).select(F.col("word").alias("single"), "n")
+    total = single.where(F.col("single") != START).agg(F.sum("n")).first()[0] or 1
+    frequent = single.where(F.col("n") * most_frequent >= total).select(F.col("single").alias("common"), F.log("n").alias("log_common"))
     # Both readers of the pairs take the same columns and no pair is null, which
     # would put a filter before one of them; so one shuffle serves both.
-    pairs = text_pairs(docs).repartition("pair")
-    counts = (pairs.groupBy("pair").agg(F.sum(F.col("entry")[1]).alias("n"))
-              .withColumn("first", entry(F.shiftrightunsigned("pair", 32)))
-              .withColumn("second", entry(F.col("pair").bitwiseAND(0xFFFFFFFF)))
-              .join(F.broadcast(single.toDF("first", "log_before")), "first", "left")
-              .join(F.broadcast(single.toDF("second", "log_word")), "second", "left")
-              .join(F.broadcast(total))
-              .select("pair", "n", "log_before", (F.log(F.lit(backoff)) + F.col("log_word") - F.col("log_total")).alias("log_alone")))
+    pairs = text_pairs(docs).repartition("before", "word")
+    counts = pairs.groupBy("before", "word").agg(F.sum(F.col("entry")[1]).alias("n"))
     own = F.col("entry")[1]
     seen = F.col("n") > own
-    cost = F.when(seen, F.log(F.col("n") - own) - F.col("log_before")).otherwise(F.col("log_alone"))
-    return (pairs.join(counts, "pair", "left")
-            .groupBy(F.col("entry")[0].alias("doc_id")).agg(
-                F.sum(own).alias("n_words"),
-                F.sum(F.when(~seen, own).otherwise(0)).alias("unseen"),
-                F.sum(own * cost).alias("total"))
+    # The cost of a pair is a known part and the logarithm of one word's count, taken off or added.
+    rows = (pairs.join(counts, ["before", "word"], "left")
+            .select(F.col("entry")[0].alias("doc_id"), own.alias("own"), F.when(seen, 0).otherwise(own).alias("unseen"),
+                    (own * F.when(seen, F.log(F.col("n") - own)).otherwise(math.log(backoff / total))).alias("known"),
+                    F.when(seen, -own).otherwise(own).alias("times"), F.when(seen, F.col("before")).otherwise(F.col("word")).alias("needed"))
+            .join(F.broadcast(frequent), F.col("needed") == F.col("common"), "left"))
+    # What needs no rare word is summed up for each document, and spread by its id.
+    rare = F.col("common").isNull()
+    sums = (rows.groupBy("doc_id", rare.alias("rare"), F.when(rare, F.col("needed")).otherwise(F.xxhash64("doc_id")).alias("key"))
+            .agg(F.sum("own").alias("own"), F.sum("unseen").alias("unseen"), F.sum("times").alias("times"),
+                 F.sum(F.col("known") + F.when(rare, 0.0).otherwise(F.col("times") * F.col("log_common"))).alias("known")))
+    return (sums.join(single, F.col("rare") & (F.col("key") == F.col("single")), "left")
+            .groupBy("doc_id").agg(
+                F.sum("own").alias("n_words"), F.sum("unseen").alias("unseen"),
+                F.sum(F.col("known") + F.when(F.col("rare"), F.col("times") * F.log(F.col("n"))).otherwise(0.0)).alias("total"))
             .select("doc_id", "n_words", "unseen",
                     F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score")))
 

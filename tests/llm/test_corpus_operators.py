@@ -179,6 +179,20 @@ def test_backoff_scores(docs, none):
     assert backoff.score_texts(none).count() == 0
 
 
+def test_backoff_tells_all_words_apart(spark):
+    n = 20_000
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(n))), (2, None)], "doc_id long, text string")
+    for most_frequent in (backoff.MOST_FREQUENT, 1):
+        scores = {r.doc_id: r.score for r in backoff.score_texts(docs, most_frequent=most_frequent).collect()}
+        assert scores == {1: pytest.approx(math.log(0.4 / n), abs=1e-9), 2: None}
+
+
+def test_backoff_by_rare_words_alone(docs):
+    common, rare = ({r.doc_id: (r.n_words, r.unseen, r.score and round(r.score, 9)) for r in backoff.score_texts(docs, most_frequent=m).collect()}
+                    for m in (backoff.MOST_FREQUENT, 0))
+    assert common == rare
+
+
 def test_fertility_counts(docs, none):
     rows = fertility.judge(docs, tokens.model_bytes()).collect()
     texts = {i: t for i, t, *_ in odd_rows() if i is not None}
