@@ -76,8 +76,12 @@ class CurrentTransactions:
         return [c for c in self.paths.children(f"{self.root}/versions") if c.startswith("version=")]
 
     def merged(self) -> set[int]:
-        """The loads that are part of the table."""
-        return {int(c.split("_load=")[1].split("_")[0]) for c in self.versions()}
+        """The loads that are part of the table, and the parts that they were made of."""
+        versions = self.versions()
+        listed = [f"{self.root}/versions/{c}/parts" for c in versions]
+        listed = [folder for folder in listed if self.paths.exists(folder)]
+        parts = self.spark.read.schema("part long").parquet(*listed).collect() if listed else []
+        return {int(c.split("_load=")[1].split("_")[0]) for c in versions} | {r.part for r in parts}
 
     def bucket_paths(self) -> dict:
         """Bucket -> folder of the latest version that wrote it (metadata listing)."""
@@ -97,10 +101,11 @@ class CurrentTransactions:
     def read(self) -> DataFrame:
         return self._read(sorted(self.bucket_paths().values()))
 
-    def upsert(self, rows: DataFrame, load_id: int) -> bool:
+    def upsert(self, rows: DataFrame, load_id: int, parts: list[int] | None = None) -> bool:
         """Merge ``rows`` as load ``load_id``; False when that load is already
         committed.  A load that arrives after later ones is merged too; its rows
-        give way to theirs."""
+        give way to theirs.  ``parts`` are the ids of the files that make up the
+        load; they are recorded with it."""
         if load_id in self.merged():
             return False
         incoming = rows.select(*TXN_COLUMNS, F.lit(1).cast("bigint").alias("copies"),
@@ -112,4 +117,5 @@ class CurrentTransactions:
         previous = self._read([current[b] for b in touched if b in current])
         merged = current_rows(previous.unionByName(incoming))
         staged = merged.withColumn("bucket", bucket_of(F.col("transaction_id"), self.buckets))
-        return commit_parquet(self.spark, staged, self.root, self._version(load_id), partition_by="bucket")
+        beside = {"parts": self.spark.createDataFrame([(p,) for p in parts], "part long").coalesce(1)} if parts else None
+        return commit_parquet(self.spark, staged, self.root, self._version(load_id), partition_by="bucket", beside=beside)

@@ -279,18 +279,22 @@ def current_transactions_upsert_job(spark: SparkSession, tables_dir: str,
     """Merge the transaction files that the current table does not hold yet,
     and return the table kept for this input folder.
 
-    A file is one load, known by its name, length and time of change, so it is
-    merged once however often the job runs.
+    All new files are merged as one load, so the result does not depend on how
+    a write was split into files.  A file is known by its name, length and time
+    of change, and is merged once however often the job runs.
     """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     table = current.CurrentTransactions(spark, f"{output_root(spark, out_dir)}/current_transactions/{tag}")
     files = HadoopPaths(spark).files(f"{tables_dir.rstrip('/')}/txn_results.parquet")
     merged = table.merged()
-    for changed, size, path in sorted(files):
+    new = {}
+    for changed, size, path in files:
         name = hashlib.sha1(f"{path.rsplit('/', 1)[1]} {size} {changed}".encode()).hexdigest()
-        load_id = changed * 1_000_000 + int(name[:10], 16) % 1_000_000  # later files win
-        if load_id not in merged:
-            table.upsert(spark.read.schema(TXN_RESULTS).parquet(path), load_id)
+        file_id = changed * 1_000_000 + int(name[:10], 16) % 1_000_000
+        if file_id not in merged:
+            new[file_id] = path
+    if new:  # the load with the latest file wins
+        table.upsert(spark.read.schema(TXN_RESULTS).parquet(*new.values()), max(new), sorted(new))
     return table.read()
 
 

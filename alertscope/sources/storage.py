@@ -99,11 +99,13 @@ def new_run_id() -> str:
 
 
 def commit_parquet(spark: SparkSession, df: DataFrame, root: str, final: str,
-                   files: int | None = None, partition_by: str | None = None) -> bool:
+                   files: int | None = None, partition_by: str | None = None,
+                   beside: dict[str, DataFrame] | None = None) -> bool:
     """Write ``df`` to a staging folder under ``root`` and rename it to ``final``.
 
     Returns False, leaving ``final`` untouched, when ``final`` already exists.
-    ``files`` coalesces small, bounded outputs into that many files.
+    ``files`` coalesces small, bounded outputs into that many files.  The tables
+    of ``beside`` are written to folders of their names inside ``final``.
     """
     paths = HadoopPaths(spark)
     staging = f"{root}/_staging/{new_run_id()}"
@@ -114,6 +116,8 @@ def commit_parquet(spark: SparkSession, df: DataFrame, root: str, final: str,
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(staging)
+    for name, table in (beside or {}).items():
+        table.write.parquet(f"{staging}/{name}")
     parent = final.rsplit("/", 1)[0]
     paths.mkdirs(parent)
     if paths.exists(final):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from alertscope.plans import jobs
 from alertscope.plans.current import TXN_COLUMNS, CurrentTransactions
@@ -79,3 +80,13 @@ def test_job_merges_new_files_once(spark, scratch_dir):
     assert job() == job() == 50
     txns.limit(70).coalesce(1).write.mode("append").parquet(f"{folder}/txn_results.parquet")
     assert job() == job() == 120
+
+
+def test_files_of_one_write_are_one_load(spark, scratch_dir):
+    txns = spark.read.parquet(f"{tables_dir('odd')}/txn_results.parquet").where("transaction_id is not null").limit(1)
+    folder = f"{scratch_dir}/tables"
+    for flag in ("1", "null"):  # the unlabelled copy is in the later file
+        txns.withColumn("fraud_flag", F.expr(f"cast({flag} as int)")).write.mode("append").parquet(f"{folder}/txn_results.parquet")
+    for _ in range(2):
+        row, = jobs.current_transactions_upsert_job(spark, folder, f"{scratch_dir}/out").collect()
+        assert (row.fraud_flag, row.copies) == (1, 2)
