@@ -255,10 +255,11 @@ def _runs_of_equal_keys(batches: Iterable[pa.RecordBatch], keys: list[str]) -> I
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL,
                       block: int = BLOCK) -> DataFrame:
-    """One row per document: doc_id, text_key, class_id, class_size and n_links.
+    """One row per document: doc_id, text_key, class_id, class_key, class_size and n_links.
 
     ``n_links`` counts the other documents that the document is linked to,
-    copies included.
+    copies included.  ``class_id`` and ``class_key`` are the doc_id and text_key of
+    the document that stands for the class.
     """
     rows = materialised(signatures(docs, prefix_depth(similarity, recall)))
     nodes = materialised(rows.where(F.col("node").isNotNull()).groupBy("node").agg(
@@ -267,23 +268,24 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     groups = component_roots(candidate_edges(nodes)).select("node", "root")
     found = materialised(verified_links(docs, nodes, materialised(groups), similarity, block))
     edges = found.where("node <> peer").select(F.col("node").alias("u"), F.col("peer").alias("v"))
-    members = (nodes.select("node", "copies", F.col("rep.doc_id").alias("newest"))
+    members = (nodes.select("node", "copies", F.col("rep").alias("newest"))
                .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
                .join(component_roots(edges), "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
-    classes = members.groupBy("root").agg(F.max("newest").alias("class_id"), F.sum("copies").alias("class_size"))
+    classes = members.groupBy("root").agg(F.max("newest").alias("class_rep"), F.sum("copies").alias("class_size"))
     known = members.join(classes, "root").select(
-        "node", "class_id", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "node", "class_rep", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return (rows.join(known, "node", "left")
-            .select("doc_id", "text_key", F.when(F.col("n_links").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+            .select("doc_id", "text_key", F.when(F.col("n_links").isNull(), F.col("doc_id")).otherwise(F.col("class_rep.doc_id")).alias("class_id"),
+                    F.coalesce("class_rep.text_key", "text_key").alias("class_key"),
                     F.coalesce("class_size", F.lit(1)).alias("class_size"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without those that resemble one with a larger id, with all their columns."""
+    """One document of each class, that with the largest id and then text key, with all its columns."""
     own = free_name(docs, "near")
     dropped = (similar_documents(docs, similarity)
-               .where((F.col("class_size") > 1) & ~F.col("doc_id").eqNullSafe(F.col("class_id")))
+               .where(~(F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key"))))
                .select(F.struct("doc_id", "text_key").alias(own)).distinct())
     keyed = docs.withColumn(own, F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")))
     return keyed.join(dropped, own, "left_anti").select(*[f"`{c}`" for c in docs.columns])
@@ -291,4 +293,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates and the number of links of every document."""
-    return similar_documents(read_table(spark, tables_dir, "documents")).drop("text_key")
+    return similar_documents(read_table(spark, tables_dir, "documents")).drop("text_key", "class_key")

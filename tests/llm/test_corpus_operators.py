@@ -94,6 +94,14 @@ def test_near_duplicates(docs, none):
     assert near_dedup.similar_documents(none).count() == 0
 
 
+def test_one_near_duplicate_stays_without_distinct_ids(spark):
+    words = made_up_text(random.Random(5), 200).split()
+    near = [" ".join([*words[:-1], f"end{k}"]) for k in range(3)]
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, t) for t in near] + [(None, "")], "doc_id long, text string")
+        assert sorted(r.text in near for r in near_dedup.drop_near_duplicates(docs).collect()) == [False, True]
+
+
 def test_shards_are_even_and_stable(docs, none):
     names = [f"s{i}" for i in range(10)]
     table, fewer = sharding.slot_table(names, 10007), sharding.slot_table(names[:-1], 10007)
