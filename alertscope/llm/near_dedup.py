@@ -1,10 +1,11 @@
 """Near duplicates: all links between texts whose word sets are alike.
 
 Two texts are linked when the Jaccard similarity of their five-word runs is at
-least 0.8.  Candidates come from an LSH forest: each of its trees sorts the
-texts by a sequence of MinHash values, and texts that share a long enough
-prefix in any tree are compared.  The prefixes start at full length and are
-shortened until a pair at the threshold is found with the target probability.
+least 0.8.  Candidates come from MinHash bands of a fixed length: each tree is
+one band, and texts with equal values in any of them are compared.  The length is
+the longest at which a pair at the threshold is found with the target
+probability.  As all links at the threshold are wanted, it is known before the
+search, and need not be found step by step in sorted tries.
 Every candidate is then verified on the complete sets.
 
 Nothing is expanded into pairs.  Texts with equal sets are one node with a
