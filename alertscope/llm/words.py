@@ -71,7 +71,7 @@ class Words:
         return raw[:stop].tobytes().rstrip(b" \t\n\v\f\r").decode("utf-8", "replace")
 
 
-def _utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of a string array; a null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -91,7 +91,7 @@ def hashed_words(column: pa.Array, fold_case: bool = False, split_marks: bool =
     ``fold_case`` ignores the case of the letters A to Z.  ``split_marks`` also
     ends words at ASCII punctuation, which then belongs to no word.
     """
-    all_bounds, all_data = _utf8(column)
+    all_bounds, all_data = utf8_bytes(column)
     first, rows = 0, len(all_bounds) - 1
     while first < rows:
         last = int(np.searchsorted(all_bounds, all_bounds[first] + chunk_bytes, side="right")) - 1
