@@ -7,15 +7,21 @@ logarithm of
     0.4 * c(word) / (number of words)     if none has.
 
 Counts cover all texts.  A text's own occurrences are taken off the pair
-counts, so it cannot vouch for itself.  The pairs of the texts are exploded and
-partitioned by hash once; the table of pair counts is summed up in place and
-joined back to the pairs.
+counts, so it cannot vouch for itself.
 
-Each pair then needs the count of one word: of the first if another text has the
-pair, else of the second.  Words are told apart by their full 64-bit hashes, and
-their counts are a table that grows with the vocabulary.  Frequent words, of
-which there can only be so many, travel with every task; the pairs that need a
-rarer word are joined to its count by shuffle.
+The texts are exploded into their pairs, and the pairs are partitioned by hash
+and sorted, so that all rows of a pair stand together.  Their sum is the pair's
+count, by which each row is scored on the spot.  What a text's pairs cost is then
+summed for each document.
+
+Words are told apart by their full 64-bit hashes, and the table of their counts
+grows with the vocabulary.  Two bounded parts of the tables travel with every
+task and spare most of the traffic:
+
+* The most frequent words are numbered.  A pair of them fits into one value, and
+  their counts are at hand.  Counts of other words are joined by shuffle.
+* Pairs of the very commonest words are counted beforehand and scored where the
+  text is read.  They would otherwise meet in a few tasks, however many there are.
 
 Defined results: a null or empty text has no words and a null score.  Rows that
 repeat a doc_id are scored as one document, as are all rows without one.
@@ -25,18 +31,42 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertscope.llm.frames import materialised, read_table
-from alertscope.llm.words import hashed_words
+from alertscope.llm.frames import read_table, stored, whole_runs
+from alertscope.llm.words import Words, hashed_words, mix
 
 BACKOFF = 0.4
-MOST_FREQUENT = 1 << 20  # words at most; each makes up at least this part (1 / 2^20) of all words
+NUMBER_BITS = 20
+MOST_FREQUENT = 1 << NUMBER_BITS  # numbered words at most
+COMMONEST = 1024  # words whose pairs are counted beforehand
 START = 0  # stands before the first word of a text
+RARE = np.uint64(1 << 63)  # set in the hash of a word without a number
+RUN_ROWS = 500_000
+
+
+@dataclass
+class Vocabulary:
+    """The numbered words, the most frequent first, and the counts of the commonest pairs."""
+
+    hashes: np.ndarray  # uint64, ascending
+    numbers: np.ndarray  # number of each hash
+    logs: np.ndarray  # logarithm of the count, by number
+    total: int  # words in all texts
+    pairs: np.ndarray  # counts by the numbers of the first and the second word
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or a negative value that tells other words apart."""
+        codes = (hashes | RARE).view(np.int64)
+        if len(self.hashes):
+            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            codes = np.where(self.hashes[place] == hashes, self.numbers[place], codes)
+        return codes
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -54,78 +84,151 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def text_pairs(docs: DataFrame) -> DataFrame:
-    """The distinct pairs of neighbouring words of each text.
+def numbered_words(counts: DataFrame, most_frequent: int) -> Vocabulary:
+    """The vocabulary of at most ``most_frequent`` words, without counts of pairs.
+
+    Words of equal frequency are numbered together or not at all.
+    """
+    least, room = 1 << 62, most_frequent
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
+    for n, words in sizes.limit(most_frequent).collect():
+        room -= words
+        if room < 0:
+            break
+        least = n
+    table = counts.where(F.col("n") >= least).select("word", "n").toArrow()
+    hashes, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    by_count, by_hash = np.lexsort((hashes, -n)), np.argsort(hashes)
+    numbers = np.empty(len(n), dtype=np.int64)
+    numbers[by_count] = np.arange(len(n))
+    total = counts.where(F.col("word") != START).agg(F.sum("n")).first()[0] or 1
+    return Vocabulary(hashes[by_hash], numbers[by_hash], np.log(n[by_count]), total, np.zeros((0, 0), np.int64))
+
+
+def _pair_codes(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of a run of texts as codes, and the places of each word and the one before it among them."""
+    distinct, word = np.unique(np.append(words.hashes, np.uint64(START)), return_inverse=True)
+    before = np.roll(word, 1)[:-1]
+    before[words.offsets[:-1][words.counts > 0]] = word[-1]
+    return vocabulary.codes(distinct), before, word[:-1]
+
+
+def common_pair_counts(docs: DataFrame, vocabulary: Vocabulary, commonest: int) -> np.ndarray:
+    """How often each two of the commonest words follow each other in all texts."""
+    size = min(commonest, len(vocabulary.hashes))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            for words in hashed_words(batch.column("text"), fold_case=True):
+                codes, before, word = _pair_codes(words, shared.value)
+                common = (codes >= 0) & (codes < size)
+                both = common[before] & common[word]
+                sums += np.bincount(codes[before[both]] * size + codes[word[both]], minlength=size * size)
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], names=["cell", "n"])
+
+    table = np.zeros(size * size, dtype=np.int64)
+    if size:
+        found = (docs.select(F.col("text").cast("string")).mapInArrow(counted, "cell long, n long")
+                 .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+        table[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(size, size)
+
 
-    Columns: before and word, the hashes of the two words, and entry, an array of
-    the doc_id and how often the text has the pair.  A text without words has one
-    row, with the pair 0 and 0, 0 times.
+PAIRS = "pair long, doc_id long, times long, before long, word long, n_words long, unseen long, total double"
+
+
+def text_pairs(docs: DataFrame, shared, backoff: float) -> DataFrame:
+    """The distinct pairs of neighbouring words of each text that are not among the commonest.
+
+    ``pair`` tells pairs apart, and ``times`` is how often the text has it.  ``before``
+    and ``word`` are the codes of the two words, left out where ``pair`` consists of
+    their numbers.  One more row for each text has ``times`` 0, its number of words,
+    and what its commonest pairs add to the result.
     """
 
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
-            ids = batch.column("doc_id")
             for words in hashed_words(batch.column("text"), fold_case=True):
-                word = words.hashes
-                before = np.concatenate((np.zeros(1, np.uint64), word[:-1]))[:len(word)]
-                before[words.offsets[:-1][words.counts > 0]] = START
-                texts = np.repeat(np.arange(len(words.counts)), words.counts)
-                order = np.lexsort((word, before, texts))
-                before, word, texts = before[order], word[order], texts[order]
-                changes = (np.diff(before) != 0) | (np.diff(word) != 0) | (np.diff(texts) != 0)
-                first = np.flatnonzero(np.concatenate(([True], changes))[:len(word)])
-                times = np.diff(np.append(first, len(word)))
-                empty = np.flatnonzero(words.counts == 0)
-                rows = np.concatenate((texts[first], empty)) + words.first
-                entries = pa.array(np.stack((rows, np.concatenate((times, empty * 0))), axis=1).ravel())
-                entries = _with_ids(entries, ids.take(pa.array(rows)))
-                none = np.zeros(len(empty), np.uint64)
+                codes, before, word = _pair_codes(words, known)
+                n = len(words.counts)
+                texts = np.repeat(np.arange(n), words.counts)
+                keys, times = np.unique((texts * len(codes) + before) * len(codes) + word, return_counts=True)
+                texts, pair = np.divmod(keys, len(codes) ** 2)
+                before, word = codes[pair // len(codes)], codes[pair % len(codes)]
+                size = len(known.pairs)
+                common = (np.minimum(before, word) >= 0) & (np.maximum(before, word) < size)
+                b, w, t = before[common], word[common], times[common]
+                others = known.pairs[b, w] - t
+                cost = t * np.where(others > 0, np.log(np.maximum(others, 1)) - known.logs[b], math.log(backoff / known.total) + known.logs[w])
+                sums = [np.bincount(texts[common], weights, n) for weights in (t * (others == 0), cost)]
+
+                texts, before, word, times = (x[~common] for x in (texts, before, word, times))
+                numbered = np.minimum(before, word) >= 0
+                hashed = (mix(mix(before.view(np.uint64)) + word.view(np.uint64)) | RARE).view(np.int64)
+                pair = np.where(numbered, (before << NUMBER_BITS) + word, hashed)
+                order = np.argsort(pair, kind="stable")
+                ids = batch.column("doc_id").take(pa.array(np.concatenate((texts[order], np.arange(n))) + words.first))
+                rows, none = len(order), np.zeros(n, dtype=np.int64)
+                joined = lambda values, more: pa.array(np.concatenate((values, more)))
+                in_pair = np.concatenate((numbered[order], np.ones(n, dtype=bool)))
+                only_sums = np.arange(rows + n) < rows
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.concatenate((half[first], none)).view(np.int64)) for half in (before, word)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, 2 * len(rows) + 1, 2, dtype=np.int32)), entries)],
-                    names=["before", "word", "entry"])
+                    [joined(pair[order], np.arange(n)), ids, joined(times[order], none),
+                     *(pa.array(np.concatenate((x[order], none)), mask=in_pair) for x in (before, word)),
+                     *(pa.array(np.concatenate((np.zeros(rows, x.dtype), x)), mask=only_sums)
+                       for x in (words.counts.astype(np.int64), sums[0].astype(np.int64), sums[1].astype(np.float64)))],
+                    names=[c.split()[0] for c in PAIRS.split(", ")])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(exploded, "before long not null, word long not null, entry array<long>"))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(exploded, PAIRS)
 
 
-def _with_ids(entries: pa.Array, ids: pa.Array) -> pa.Array:
-    """``entries`` with its even places replaced by ``ids``, of which some may be null."""
-    values = entries.to_numpy(zero_copy_only=False).copy()
-    values[::2] = ids.fill_null(0).to_numpy()
-    missing = np.zeros(len(values), dtype=bool)
-    missing[::2] = ids.is_null().to_numpy(zero_copy_only=False)
-    return pa.array(values, mask=missing)
+def pair_costs(pairs: DataFrame, shared, backoff: float) -> DataFrame:
+    """doc_id, n_words, unseen and total, summed up where rows of a document meet.
 
+    Where a cost needs the count of a word without a number, ``needed`` is its code,
+    and the logarithm of the count is to be added ``times`` times.
+    """
 
-def score_texts(docs: DataFrame, backoff: float = BACKOFF, most_frequent: int = MOST_FREQUENT) -> DataFrame:
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for rows in whole_runs(batches, "pair", RUN_ROWS):
+            pair, times = rows["pair"].to_numpy(), rows["times"].to_numpy()
+            starts = np.flatnonzero(np.append(True, np.diff(pair) != 0))
+            others = np.repeat(np.add.reduceat(times, starts), np.diff(np.append(starts, len(pair)))) - times
+            seen = others > 0
+            numbers = (pair >> NUMBER_BITS, pair & (MOST_FREQUENT - 1))
+            before, word = (np.where(rows[c].is_null().to_numpy(), n, rows[c].fill_null(0).to_numpy()) for c, n in zip(("before", "word"), numbers))
+            needed, sign = np.where(seen, before, word), np.where(seen, -times, times)
+            rare = needed < 0
+            logs = np.append(known.logs, 0.0)[np.where(rare | (times == 0), len(known.logs), needed)]
+            cost = times * np.where(seen, np.log(np.maximum(others, 1)), math.log(backoff / known.total)) + sign * logs
+            filled = lambda c: rows[c].fill_null(0).to_numpy()
+            table = pa.table({"doc_id": rows["doc_id"], "needed": pa.array(needed, mask=~rare), "times": np.where(rare, sign, 0),
+                              "n_words": filled("n_words"), "unseen": filled("unseen") + times * ~seen, "total": filled("total") + cost})
+            sums = table.group_by(["doc_id", "needed"]).aggregate([(c, "sum") for c in ("times", "n_words", "unseen", "total")])
+            yield from sums.rename_columns(["doc_id", "needed", "times", "n_words", "unseen", "total"]).to_batches()
+
+    return (pairs.repartition("pair").sortWithinPartitions("pair")
+            .mapInArrow(scored, "doc_id long, needed long, times long, n_words long, unseen long, total double"))
+
+
+def score_texts(docs: DataFrame, backoff: float = BACKOFF, most_frequent: int = MOST_FREQUENT, commonest: int = COMMONEST) -> DataFrame:
     """One row per document: doc_id, n_words, unseen (words backed off) and score, the mean log probability."""
-    single = materialised(word_counts(docs)).select(F.col("word").alias("single"), "n")
-    total = single.where(F.col("single") != START).agg(F.sum("n")).first()[0] or 1
-    frequent = single.where(F.col("n") * most_frequent >= total).select(F.col("single").alias("common"), F.log("n").alias("log_common"))
-    # Both readers of the pairs take the same columns and no pair is null, which
-    # would put a filter before one of them; so one shuffle serves both.
-    pairs = text_pairs(docs).repartition("before", "word")
-    counts = pairs.groupBy("before", "word").agg(F.sum(F.col("entry")[1]).alias("n"))
-    own = F.col("entry")[1]
-    seen = F.col("n") > own
-    # The cost of a pair is a known part and the logarithm of one word's count, taken off or added.
-    rows = (pairs.join(counts, ["before", "word"], "left")
-            .select(F.col("entry")[0].alias("doc_id"), own.alias("own"), F.when(seen, 0).otherwise(own).alias("unseen"),
-                    (own * F.when(seen, F.log(F.col("n") - own)).otherwise(math.log(backoff / total))).alias("known"),
-                    F.when(seen, -own).otherwise(own).alias("times"), F.when(seen, F.col("before")).otherwise(F.col("word")).alias("needed"))
-            .join(F.broadcast(frequent), F.col("needed") == F.col("common"), "left"))
-    # What needs no rare word is summed up for each document, and spread by its id.
-    rare = F.col("common").isNull()
-    sums = (rows.groupBy("doc_id", rare.alias("rare"), F.when(rare, F.col("needed")).otherwise(F.xxhash64("doc_id")).alias("key"))
-            .agg(F.sum("own").alias("own"), F.sum("unseen").alias("unseen"), F.sum("times").alias("times"),
-                 F.sum(F.col("known") + F.when(rare, 0.0).otherwise(F.col("times") * F.col("log_common"))).alias("known")))
-    return (sums.join(single, F.col("rare") & (F.col("key") == F.col("single")), "left")
-            .groupBy("doc_id").agg(
-                F.sum("own").alias("n_words"), F.sum("unseen").alias("unseen"),
-                F.sum(F.col("known") + F.when(F.col("rare"), F.col("times") * F.log(F.col("n"))).otherwise(0.0)).alias("total"))
-            .select("doc_id", "n_words", "unseen",
-                    F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score")))
+    counts = stored(word_counts(docs), "word-counts")
+    vocabulary = numbered_words(counts, most_frequent)
+    vocabulary.pairs = common_pair_counts(docs, vocabulary, commonest)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    costs = stored(pair_costs(text_pairs(docs, shared, backoff), shared, backoff), "pair-costs")
+    rare = (costs.where("needed is not null").select("doc_id", "needed", "times")
+            .join(counts.select(F.col("word").bitwiseOR(F.lit(-1 << 63)).alias("needed"), "n"), "needed")
+            .select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("unseen"), (F.col("times") * F.log("n")).alias("total")))
+    return (costs.select(*rare.columns).unionByName(rare).groupBy("doc_id")
+            .agg(F.sum("n_words").alias("n_words"), F.sum("unseen").alias("unseen"), F.sum("total").alias("total"))
+            .select("doc_id", "n_words", "unseen", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score")))
 
 
 def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -196,9 +196,9 @@ def test_backoff_tells_all_words_apart(spark):
 
 
 def test_backoff_by_rare_words_alone(docs):
-    common, rare = ({r.doc_id: (r.n_words, r.unseen, r.score and round(r.score, 9)) for r in backoff.score_texts(docs, most_frequent=m).collect()}
-                    for m in (backoff.MOST_FREQUENT, 0))
-    assert common == rare
+    results = [{r.doc_id: (r.n_words, r.unseen, r.score and round(r.score, 9)) for r in backoff.score_texts(docs, most_frequent=m, commonest=c).collect()}
+               for m, c in ((backoff.MOST_FREQUENT, backoff.COMMONEST), (0, 0), (900, 5))]
+    assert results[0] == results[1] == results[2]
 
 
 def test_fertility_counts(docs, none):
