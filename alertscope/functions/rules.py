@@ -9,12 +9,17 @@ second time for its top-level ``hit`` and ``ruleId``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from alertscope import config as C
 from alertscope.sources.schemas import ERR_MESSAGE, RULE_PAYLOAD, RULE_RESULT
 
+#: Characters that may stand around a JSON value.
+JSON_SPACE = " \t\n\r"
+
 
 def action_types(actions: Column) -> Column:
     """Distinct action types in order of first occurrence; empty when none."""
@@ -29,6 +34,11 @@ def is_verification_action_set(types: Column) -> Column:
             & ~F.array_contains(types, C.THREE_FACTOR_ACTION))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _strict(text: Column, schema: str) -> Column:
     """The single JSON object that makes up the whole text, else NULL.
 
@@ -36,7 +46,8 @@ def _strict(text: Column, schema: str) -> Column:
     the whole unreadable or gives a second element.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when((F.size(parsed) == 1) & F.ltrim(text).startswith("{"), F.get(parsed, F.lit(0)))
+    opens = F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
+    return _once(parsed, lambda found: F.when((F.size(found) == 1) & opens, F.get(found, F.lit(0))))
 
 
 def parse_payload(payload: Column) -> Column:
@@ -57,3 +68,23 @@ def parse_err_message(err_message: Column) -> Column:
 def hit_flag(err: Column) -> Column:
     """JSON true or the string "true" is a hit; anything else is not."""
     return F.coalesce(err.getField("hit") == F.lit("true"), F.lit(False))
+
+
+def may_have_hit(payload: Column) -> Column:
+    """Whether a payload could hold a hit at all, from its text alone: the word true, or an escaped character."""
+    return payload.contains("true") | payload.contains("\\u")
+
+
+def result_rows(payload: Column) -> Column:
+    """The elements of ``results`` as an array of typed structs; NULL when there are none.
+
+    Everything is parsed inside this one expression.  Exploding its value keeps
+    later filters from parsing the text again.
+    """
+    def row(transaction: Column, element: Column, position: Column) -> Column:
+        return _once(parse_result(element), lambda r: _once(parse_err_message(r["errMessage"]), lambda err: F.struct(
+            transaction.alias("transaction_id"), position.cast("int").alias("position"), r["ruleId"].alias("outer_rule_id"),
+            r["ruleName"].alias("rule_name"), r["errMessage"].alias("err_message"), err["ruleId"].alias("hit_rule_id"),
+            hit_flag(err).alias("is_hit"))))
+
+    return _once(parse_payload(payload), lambda p: F.transform(p["results"], lambda e, i: row(p["transactionId"], e, i)))

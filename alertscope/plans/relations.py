@@ -125,31 +125,9 @@ def verification_rules(rule_versions: DataFrame, before: dt.datetime | None = No
 
 # --------------------------------------------------------------------------- rule logs
 
-PARSED_RESULT_COLUMNS = ("logged_at", "transaction_id", "position", "outer_rule_id",
-                         "rule_name", "err_message", "hit_rule_id", "is_hit")
-
-
 def parse_rule_results(rule_results: DataFrame) -> DataFrame:
-    """One typed row per element of ``results``, verdict decoded.
-
-    The payload is parsed once, the element array exploded with its index,
-    and errMessage parsed once for both top-level fields.
-    """
-    parsed = rule_results.select("logged_at", rules.parse_payload(F.col("payload")).alias("p"))
-    exploded = parsed.select(
-        "logged_at",
-        F.col("p.transactionId").alias("transaction_id"),
-        F.posexplode(F.col("p.results")).alias("position", "element"))
-    with_err = exploded.withColumn("r", rules.parse_result(F.col("element")))
-    with_err = with_err.withColumn("err", rules.parse_err_message(F.col("r.errMessage")))
-    return with_err.select(
-        "logged_at", "transaction_id",
-        F.col("position").cast("int").alias("position"),
-        F.col("r.ruleId").alias("outer_rule_id"),
-        F.col("r.ruleName").alias("rule_name"),
-        F.col("r.errMessage").alias("err_message"),
-        F.col("err.ruleId").alias("hit_rule_id"),
-        rules.hit_flag(F.col("err")).alias("is_hit"))
+    """One typed row per element of ``results``, verdict decoded."""
+    return rule_results.select("logged_at", F.inline(rules.result_rows(F.col("payload"))))
 
 
 def unreadable_rule_results(rule_results: DataFrame) -> DataFrame:
@@ -163,7 +141,7 @@ def verification_hit_events(rule_results: DataFrame, rule_versions: DataFrame, s
                             verification: DataFrame | None = None) -> DataFrame:
     """Hits of verification rules logged in [start, end): one row per hit
     element.  The rule id is the one inside errMessage."""
-    logs = rule_results.where(dates.in_range(F.col("logged_at"), start, end))
+    logs = rule_results.where(dates.in_range(F.col("logged_at"), start, end) & rules.may_have_hit(F.col("payload")))
     results = parse_rule_results(logs).where(F.col("is_hit"))
     rule_set = verification if verification is not None else verification_rules(rule_versions)
     hits = results.join(rule_set.withColumnRenamed("rule_id", "hit_rule_id"),
