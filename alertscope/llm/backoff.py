@@ -48,6 +48,7 @@ COMMONEST = 1024  # words whose pairs are counted beforehand
 START = 0  # stands before the first word of a text
 RARE = np.uint64(1 << 63)  # set in the hash of a word without a number
 RUN_ROWS = 500_000
+HELD_SUMS = 1 << 20  # sums that a task keeps before it passes them on
 
 
 @dataclass
@@ -193,8 +194,14 @@ def pair_costs(pairs: DataFrame, shared, backoff: float) -> DataFrame:
     and the logarithm of the count is to be added ``times`` times.
     """
 
+    columns = ["doc_id", "needed", "times", "n_words", "unseen", "total"]
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(columns[:2]).aggregate([(c, "sum") for c in columns[2:]])
+        return sums.rename_columns(columns)
+
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, held = shared.value, []
         for rows in whole_runs(batches, "pair", RUN_ROWS):
             pair, times = rows["pair"].to_numpy(), rows["times"].to_numpy()
             starts = np.flatnonzero(np.append(True, np.diff(pair) != 0))
@@ -209,8 +216,11 @@ def pair_costs(pairs: DataFrame, shared, backoff: float) -> DataFrame:
             filled = lambda c: rows[c].fill_null(0).to_numpy()
             table = pa.table({"doc_id": rows["doc_id"], "needed": pa.array(needed, mask=~rare), "times": np.where(rare, sign, 0),
                               "n_words": filled("n_words"), "unseen": filled("unseen") + times * ~seen, "total": filled("total") + cost})
-            sums = table.group_by(["doc_id", "needed"]).aggregate([(c, "sum") for c in ("times", "n_words", "unseen", "total")])
-            yield from sums.rename_columns(["doc_id", "needed", "times", "n_words", "unseen", "total"]).to_batches()
+            held = [summed([*held, summed([table])])]
+            if len(held[0]) > HELD_SUMS:
+                yield from held.pop().to_batches()
+        for sums in held:
+            yield from sums.to_batches()
 
     return (pairs.repartition("pair").sortWithinPartitions("pair")
             .mapInArrow(scored, "doc_id long, needed long, times long, n_words long, unseen long, total double"))
