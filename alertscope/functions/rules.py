@@ -27,6 +27,11 @@ def action_types(actions: Column) -> Column:
     return F.coalesce(F.array_distinct(found), F.array().cast("array<string>"))
 
 
+def listed_rules(rule_ids: Column) -> Column:
+    """The distinct rule ids of a comma-separated list, without surrounding spaces and empty parts."""
+    return F.array_distinct(F.filter(F.transform(F.split(rule_ids, ","), lambda rule: F.trim(rule)), lambda rule: rule != ""))
+
+
 def is_verification_action_set(types: Column) -> Column:
     """Accepts, has at least one other action, and never asks for three factors."""
     return (F.array_contains(types, C.ACCEPT_ACTION)

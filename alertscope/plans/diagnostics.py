@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from alertscope import config as C
 from alertscope.config import ReportConfig
 from alertscope.functions import dates, tiers
+from alertscope.functions.rules import listed_rules
 from alertscope.operators.components import component_roots
 from alertscope.operators.exclusion import distinct_test_accounts
 from alertscope.plans import relations as R
@@ -37,10 +38,8 @@ def single_rule_alerts(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfi
     counts the rows where the rule appeared together with another rule.
     """
     base = R.eligible_base(inputs.txns, inputs.test_accounts, cfg.trailing_start, cfg.as_of)
-    ids = F.array_distinct(F.filter(F.transform(F.split(F.col("rule_ids"), ","), lambda x: F.trim(x)),
-                                    lambda x: x != F.lit("")))
     split = (base.where(F.col("is_alert") & F.col("rule_ids").isNotNull())
-             .select("week_start", "entity_id", "is_rfi", "is_reject", ids.alias("ids"))
+             .select("week_start", "entity_id", "is_rfi", "is_reject", listed_rules(F.col("rule_ids")).alias("ids"))
              .select("*", F.explode("ids").alias("rule_id")))
     return (split.groupBy("week_start", "rule_id")
             .agg(F.count(F.lit(1)).alias("alerts"),

@@ -6,9 +6,8 @@ which keeps exact coupon lists while a group is small and switches to an HLL
 array as it grows, and quantiles use the Greenwald-Khanna summary
 (``percentile_approx``).  Both are
 partial aggregates of bounded size per group that merge map-side, so a hot
-group never gathers its raw values in one task.  The heavy-hitter report
-counts alerts per entity with an ordinary partial aggregation, which is
-already distributed and exact.
+group never gathers its raw values in one task.  Heavy hitters come from a
+frequent-items sketch (``approx_top_k``), which tracks a fixed number of items.
 """
 
 from __future__ import annotations
@@ -33,8 +32,12 @@ def approx_distinct(col: str) -> F.Column:
 # Accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
-# Share of all alerts from which an entity is reported as a top entity.
+# Share of all alerts from which an entity is certain to be reported, and half of
+# which it is certain not to be.
 TOP_ENTITY_SHARE = 0.01
+# Items that the frequent-items sketch tracks.  Its counts are at most 3.5 / 10000 of
+# all rows too large.
+TRACKED_ITEMS = 10_000
 
 
 def approx_rule_clients(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
@@ -73,11 +76,15 @@ def approx_amount_quantiles(inputs: MonitoringInputs, cfg: ReportConfig = Report
 
 def approx_top_entities(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(),
                         share: float = TOP_ENTITY_SHARE) -> DataFrame:
-    """Entities holding at least ``share`` of the window's alerts (non-NULL
-    entities), with their alert count and share.  Counts are exact."""
+    """Entities with a large share of the window's alerts, found in one pass.
+
+    Every entity with at least ``share`` of the alerts is there, and none with less
+    than half of it.  Their total is exact, and so is the bound on what the sketch
+    gets wrong, so the cut lies halfway between the two.
+    """
     base = R.eligible_base(inputs.txns, inputs.test_accounts, cfg.trailing_start, cfg.as_of)
     alerts = base.where(F.col("is_alert") & F.col("entity_id").isNotNull())
-    per_entity = alerts.groupBy("entity_id").agg(F.count(F.lit(1)).alias("alerts_est"))
-    total = per_entity.agg(F.sum("alerts_est")).scalar()
-    return (per_entity.where(F.col("alerts_est") >= F.lit(share) * total)
-            .select("entity_id", "alerts_est", (F.col("alerts_est") / total).alias("share")))
+    top = F.expr(f"approx_top_k(entity_id, {int(2 / share)}, {TRACKED_ITEMS})")
+    return (alerts.agg(F.count("*").alias("total"), top.alias("top")).select("total", F.inline("top"))
+            .where(F.col("count") >= 0.75 * share * F.col("total"))
+            .select(F.col("item").alias("entity_id"), F.col("count").alias("alerts_est"), (F.col("count") / F.col("total")).alias("share")))

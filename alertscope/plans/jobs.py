@@ -17,7 +17,8 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
-from alertscope.plans import curated, current, diagnostics, estimates, forecast, history, profiles, refresh, scoring
+from alertscope.plans import (curated, current, diagnostics, drivers, estimates, forecast, history, profiles, refresh,
+                              rule_review, scoring)
 from alertscope.plans import views as V
 from alertscope.streaming import reports as SR
 from alertscope.sources.schemas import TXN_RESULTS
@@ -206,6 +207,23 @@ def eligibility_exclusions_job(spark: SparkSession, tables_dir: str, as_of=C.DEF
                                               read_table(spark, tables_dir, "test_accounts"), _cfg(as_of))
 
 
+def rule_version_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_review.rule_version_impact(load_inputs(spark, tables_dir))
+
+
+def rule_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_review.rule_overlap(load_inputs(spark, tables_dir))
+
+
+def rule_source_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_review.rule_source_reconciliation(read_table(spark, tables_dir, "txn_results"),
+                                                  read_table(spark, tables_dir, "rule_results"))
+
+
+def alert_rate_drivers_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return drivers.alert_rate_drivers(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
 # --------------------------------------------------------------------------- streaming
 
 def _stream_run(spark, job, tables_dir, as_of, out_dir, max_files_per_trigger):
