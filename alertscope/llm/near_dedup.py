@@ -1,20 +1,24 @@
 """Near duplicates: all links between texts whose word sets are alike.
 
 Two texts are linked when the Jaccard similarity of their five-word runs is at
-least 0.8.  Candidates come from MinHash bands of a fixed length: each tree is
-one band, and texts with equal values in any of them are compared.  The length is
-the longest at which a pair at the threshold is found with the target
-probability.  As all links at the threshold are wanted, it is known before the
-search, and need not be found step by step in sorted tries.
-Every candidate is then verified on the complete sets.
-
-Nothing is expanded into pairs.  Texts with equal sets are one node with a
-count.  A prefix shared by n nodes gives n - 1 edges to its smallest node, and
-the connected components of these edges are the places to look for links.  In
-a component, nodes are compared block against block inside a task, which
-returns a count of links and one edge for each node.  A component larger than a
-block is spread over several tasks.  The classes are the components of the
-verified edges.
+least 0.8.  Texts with equal sets are one node with a count.
+
+Candidates come from a MinHash forest.  Each tree orders the nodes by a signature
+of ten MinHash values, so that the leaves of a trie stand side by side and nodes
+that share a prefix are neighbours.  A node keeps the length of the prefix that it
+shares with the one before it.  That is all a search needs to cut the tries at any
+length, and it gives n - 1 edges for n nodes with a common prefix, not all pairs.
+
+The search begins with whole signatures, which few texts without a link share, and
+shortens the prefixes step by step.  Each step verifies its candidates on the
+complete sets.  The similarities of the links found say how likely each was to be
+found, and so how many were missed; the search ends when the target recall is
+reached.  At the shortest prefix even links at the threshold are found that often.
+
+To verify, the connected components of the edges are compared block against block
+inside a task, which returns a count of links and one edge for each node.  A
+component larger than a block is spread over several tasks.  The classes are the
+components of the verified edges.
 
 Defined results: a text of fewer than five words is one run.  Texts without
 words (null, empty) are similar to nothing and form classes of their own.
@@ -28,10 +32,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertscope.llm.frames import free_name, materialised, read_table
+from alertscope.llm.frames import free_name, materialised, read_table, stored
 from alertscope.llm.words import Words, hashed_words, mix, windows
 from alertscope.operators.components import component_roots
 
@@ -39,16 +43,22 @@ RUN = 5
 SIMILARITY = 0.8
 TREES = 24
 FULL_DEPTH = 10
-TARGET_RECALL = 0.999
+TARGET_RECALL = 0.995
+VALUE_BYTES = 2  # kept of each MinHash value
 BLOCK = 400  # nodes compared with each other at a time
 COLUMNS = 4096  # runs looked at together in a comparison
 
 
+def found_share(similarity, depth: int, trees: int = TREES):
+    """How likely two texts share a prefix of ``depth`` values in one tree at least."""
+    return 1 - (1 - similarity ** depth) ** trees
+
+
 def prefix_depth(similarity: float = SIMILARITY, recall: float = TARGET_RECALL, trees: int = TREES,
                  full_depth: int = FULL_DEPTH) -> int:
-    """The longest prefix by which a pair at the threshold is still found with probability ``recall``."""
+    """The shortest prefix a search needs: even pairs at the threshold are found by it with probability ``recall``."""
     for depth in range(full_depth, 1, -1):
-        if 1 - (1 - similarity ** depth) ** trees >= recall:
+        if found_share(similarity, depth, trees) >= recall:
             return depth
     return 1
 
@@ -83,21 +93,17 @@ def node_ids(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(_per_set(np.add, mix(hashes), counts) ^ _per_set(np.bitwise_xor, hashes, counts)).view(np.int64)
 
 
-def tree_prefixes(hashes: np.ndarray, counts: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
-    """For each set that is not empty, its prefix of ``depth`` MinHash values in every tree."""
-    rng = np.random.default_rng(11)
-    factors = rng.integers(1, 1 << 63, (trees, depth), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    out = np.empty((int((counts > 0).sum()), trees), dtype=np.uint64)
-    for tree in range(trees):
-        prefix = np.full(len(out), tree + 1, dtype=np.uint64)
-        for factor in factors[tree]:
-            prefix = mix(prefix + _per_set(np.minimum, hashes * factor, counts))
-        out[:, tree] = prefix
-    return out.view(np.int64)
+def tree_signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each set that is not empty, the MinHash values of all trees, one after the other."""
+    factors = np.random.default_rng(11).integers(1, 1 << 63, TREES * FULL_DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    out = np.empty((int((counts > 0).sum()), len(factors)), dtype=f">u{VALUE_BYTES}")
+    for i, factor in enumerate(factors):
+        out[:, i] = mix(_per_set(np.minimum, hashes * factor, counts)) >> np.uint64(64 - 8 * VALUE_BYTES)
+    return out
 
 
-def signatures(docs: DataFrame, depth: int) -> DataFrame:
-    """doc_id, text_key, and the node and tree prefixes of each text (null without words)."""
+def signatures(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key, and the node and signature of each text (null without words)."""
 
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,27 +113,34 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
                 filled = np.cumsum(counts > 0) - 1
                 none = counts == 0
                 nodes = node_ids(hashes, counts)
-                prefixes = tree_prefixes(hashes, counts, depth)
-                spans = np.concatenate(([0], np.cumsum(~none) * TREES)).astype(np.int32)
+                values = [row.tobytes() for row in tree_signatures(hashes, counts)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"),
                      pa.array(nodes[filled] if len(nodes) else np.zeros(len(none), np.int64), mask=none),
-                     pa.ListArray.from_arrays(pa.array(spans), pa.array(prefixes.ravel()))],
-                    names=["doc_id", "text_key", "node", "prefixes"])
+                     pa.array([None if empty else values[i] for empty, i in zip(none, filled)], pa.binary())],
+                    names=["doc_id", "text_key", "node", "signature"])
 
-    return _keyed(docs).mapInArrow(signed, "doc_id long, text_key long, node long, prefixes array<long>")
+    return _keyed(docs).mapInArrow(signed, "doc_id long, text_key long, node long, signature binary")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
 
 
-def candidate_edges(nodes: DataFrame) -> DataFrame:
-    """Edges u, v from each node to the smallest one that shares a prefix with it."""
-    members = nodes.select("node", F.explode("prefixes").alias("prefix"))
-    hubs = (members.groupBy("prefix").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-            .where("hub < other").select("prefix", "hub"))
-    return members.join(hubs, "prefix").where("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+def forest_neighbours(nodes: DataFrame, least_depth: int) -> DataFrame:
+    """Neighbours in the ordered trees: u, v and shared, the longest prefix that they share in any tree.
+
+    Prefixes shorter than ``least_depth`` are not looked at, so each tree can be
+    ordered piece by piece.
+    """
+    size = VALUE_BYTES * FULL_DEPTH
+    prefix = lambda branch, depth: F.substring(branch, 1, VALUE_BYTES * depth)
+    branches = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select(
+        "node", "tree", F.substring("signature", F.col("tree") * size + 1, F.lit(size)).alias("branch"))
+    order = Window.partitionBy("tree", prefix("branch", least_depth)).orderBy("branch", "node")
+    pairs = branches.select("node", "branch", F.lag("node").over(order).alias("v"), F.lag("branch").over(order).alias("other")).where("v is not null")
+    shared = F.coalesce(*[F.when(prefix("branch", d) == prefix("other", d), d) for d in range(FULL_DEPTH, least_depth - 1, -1)])
+    return pairs.groupBy(F.col("node").alias("u"), "v").agg(F.max(shared).alias("shared"))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -154,11 +167,10 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def linked(left: list[np.ndarray], right: list[np.ndarray], similarity: float = SIMILARITY) -> np.ndarray:
-    """Which sets of ``left`` and ``right`` have at least the given Jaccard similarity."""
-    common = overlaps(left, right)
-    union = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None] - common
-    return common >= similarity * union - 1e-6
+def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of all sets of ``left`` with all of ``right``."""
+    common = overlaps(left, right).astype(np.float64)
+    return common / (np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None] - common)
 
 
 def _roots(links: np.ndarray) -> np.ndarray:
@@ -176,30 +188,27 @@ def _roots(links: np.ndarray) -> np.ndarray:
     return root
 
 
-def compare_blocks(nodes: np.ndarray, copies: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray],
-                   similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each node with nodes of the other block, or of the one block there is,
-    counting copies, and a node it is connected to through them."""
+def compare_blocks(nodes: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The similarities of linked nodes of the two blocks, or of the one block there is, else 0,
+    and for each node one that it is connected to through them."""
     own = blocks == blocks.min()
-    links = np.zeros((len(nodes), len(nodes)), dtype=bool)
     if own.all():
-        links = linked(sets, sets, similarity)
-        np.fill_diagonal(links, False)
+        found = similarities(sets, sets)
+        np.fill_diagonal(found, 0)
     else:
+        found = np.zeros((len(nodes), len(nodes)))
         a, b = np.flatnonzero(own), np.flatnonzero(~own)
-        found = linked([sets[i] for i in a], [sets[i] for i in b], similarity)
-        links[np.ix_(a, b)], links[np.ix_(b, a)] = found, found.T
-    return links @ copies, nodes[_roots(links)]
+        across = similarities([sets[i] for i in a], [sets[i] for i in b])
+        found[np.ix_(a, b)], found[np.ix_(b, a)] = across, across.T
+    found[found < similarity - 1e-9] = 0
+    return found, nodes[_roots(found > 0)]
 
 
-def verified_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, similarity: float, block: int) -> DataFrame:
-    """node, links and peer for every node of ``groups`` (node, root), from the complete texts."""
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    wanted = (groups.join(sizes, "root").join(nodes.select("node", "rep", "copies"), "node")
-              .select("root", "node", "copies", "blocks", F.col("rep.doc_id").alias("d"), F.col("rep.text_key").alias("k"),
-                      F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
+def run_set_table(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, copies and runs (the complete set) for each of ``nodes`` (node, rep, copies)."""
+    wanted = nodes.select("node", "copies", F.col("rep.doc_id").alias("d"), F.col("rep.text_key").alias("k"))
     texts = (_keyed(docs).join(wanted, (F.col("text_key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("d")))
-             .select("root", "node", "copies", "blocks", "block", "text"))
+             .select("node", "copies", "text"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,12 +217,19 @@ def verified_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, similar
                 offsets = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
                 part = batch.slice(words.first, len(words.counts))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("root", "node", "copies", "blocks", "block")),
-                     pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
-                    names=["root", "node", "copies", "blocks", "block", "runs"])
+                    [part.column("node"), part.column("copies"), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
+                    names=["node", "copies", "runs"])
+
+    return texts.mapInArrow(sets, "node long, copies long, runs array<long>")
+
 
+def verified_links(sets: DataFrame, groups: DataFrame, similarity: float, depth: int, block: int) -> DataFrame:
+    """For every node of ``groups`` (node, root): its links to copies of other nodes, a connected
+    node (peer), its linked nodes (near), and how many there should be for a search at ``depth`` to find these."""
+    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     # A node meets every block of its component: (0, 3), (1, 3), (3, 3), (3, 4) for block 3.
-    meetings = (texts.mapInArrow(sets, "root long, node long, copies long, blocks int, block int, runs array<long>")
+    meetings = (sets.join(groups.join(sizes, "root"), "node")
+                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
     keys = ["root", "low", "high"]
@@ -224,15 +240,31 @@ def verified_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, similar
             part = part.take(pa.array(one)).combine_chunks()
             runs = part.column("runs").combine_chunks()
             values, ends = runs.values.to_numpy(), runs.offsets.to_numpy()
-            links, peers = compare_blocks(
-                part.column("node").to_numpy(), part.column("copies").to_numpy(), part.column("block").to_numpy(),
-                [values[a:b] for a, b in zip(ends, ends[1:])], similarity)
+            found, peers = compare_blocks(part.column("node").to_numpy(), part.column("block").to_numpy(),
+                                          [values[a:b] for a, b in zip(ends, ends[1:])], similarity)
+            links = found > 0
+            likely = np.divide(1, found_share(found, depth), out=np.zeros_like(found), where=links)
             yield pa.RecordBatch.from_arrays(
-                [part.column("node").combine_chunks(), pa.array(links.astype(np.int64)), pa.array(peers)],
-                names=["node", "links", "peer"])
+                [part.column("node").combine_chunks(), pa.array((links @ part.column("copies").to_numpy()).astype(np.int64)), pa.array(peers),
+                 pa.array(links.sum(axis=1)), pa.array(likely.sum(axis=1))], names=["node", "links", "peer", "near", "likely"])
 
     return (meetings.repartition(*keys).sortWithinPartitions(*keys)
-            .select(*keys, "node", "copies", "block", "runs").mapInArrow(compared, "node long, links long, peer long"))
+            .select(*keys, "node", "copies", "block", "runs").mapInArrow(compared, "node long, links long, peer long, near long, likely double"))
+
+
+def find_links(docs: DataFrame, nodes: DataFrame, similarity: float, recall: float, block: int) -> DataFrame:
+    """The verified links of the first search that reaches ``recall``, with whole signatures first."""
+    least = prefix_depth(similarity, recall)
+    neighbours = materialised(forest_neighbours(nodes, least))
+    partners = neighbours.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    sets = stored(run_set_table(docs, nodes.join(partners, "node", "left_semi")), "run-sets")
+    for depth in range(FULL_DEPTH, least - 1, -1):
+        groups = materialised(component_roots(neighbours.where(F.col("shared") >= depth)).select("node", "root"))
+        found = materialised(verified_links(sets, groups, similarity, depth, block))
+        near, likely = found.agg(F.sum("near"), F.sum("likely")).first()
+        if near and near >= recall * likely:
+            break
+    return found
 
 
 def _runs_of_equal_keys(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -262,12 +294,11 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     copies included.  ``class_id`` and ``class_key`` are the doc_id and text_key of
     the document that stands for the class.
     """
-    rows = materialised(signatures(docs, prefix_depth(similarity, recall)))
+    rows = materialised(signatures(docs))
     nodes = materialised(rows.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.max(F.struct("doc_id", "text_key")).alias("rep"), F.count("*").alias("copies"),
-        F.any_value("prefixes").alias("prefixes")))
-    groups = component_roots(candidate_edges(nodes)).select("node", "root")
-    found = materialised(verified_links(docs, nodes, materialised(groups), similarity, block))
+        F.any_value("signature").alias("signature")))
+    found = find_links(docs, nodes, similarity, recall, block)
     edges = found.where("node <> peer").select(F.col("node").alias("u"), F.col("peer").alias("v"))
     members = (nodes.select("node", "copies", F.col("rep").alias("newest"))
                .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
