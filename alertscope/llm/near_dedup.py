@@ -4,7 +4,7 @@ Two texts are linked when the Jaccard similarity of their five-word runs is at
 least 0.8.  Texts with equal sets are one node with a count.
 
 Candidates come from a MinHash forest.  Each tree orders the nodes by a signature
-of ten MinHash values, so that the leaves of a trie stand side by side and nodes
+of eight MinHash values, so that the leaves of a trie stand side by side and nodes
 that share a prefix are neighbours.  A node keeps the length of the prefix that it
 shares with the one before it.  That is all a search needs to cut the tries at any
 length, and it gives n - 1 edges for n nodes with a common prefix, not all pairs.
@@ -42,7 +42,7 @@ from alertscope.operators.components import component_roots
 RUN = 5
 SIMILARITY = 0.8
 TREES = 24
-FULL_DEPTH = 10
+FULL_DEPTH = 8
 TARGET_RECALL = 0.995
 VALUE_BYTES = 2  # kept of each MinHash value
 BLOCK = 400  # nodes compared with each other at a time
@@ -223,12 +223,12 @@ def run_set_table(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.mapInArrow(sets, "node long, copies long, runs array<long>")
 
 
-def verified_links(sets: DataFrame, groups: DataFrame, similarity: float, depth: int, block: int) -> DataFrame:
-    """For every node of ``groups`` (node, root): its links to copies of other nodes, a connected
-    node (peer), its linked nodes (near), and how many there should be for a search at ``depth`` to find these."""
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+def verified_links(sets: DataFrame, groups: DataFrame, similarity: float, least_depth: int, block: int) -> DataFrame:
+    """For every node of ``groups`` (node, root, size): its links to copies of other nodes, a connected
+    node (peer), its linked nodes (near), and how many there should be for a search to find these
+    (likely, for each depth from ``least_depth``)."""
     # A node meets every block of its component: (0, 3), (1, 3), (3, 3), (3, 4) for block 3.
-    meetings = (sets.join(groups.join(sizes, "root"), "node")
+    meetings = (sets.join(groups.withColumn("blocks", F.ceil(F.col("size") / block).cast("int")), "node")
                 .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
@@ -243,13 +243,15 @@ def verified_links(sets: DataFrame, groups: DataFrame, similarity: float, depth:
             found, peers = compare_blocks(part.column("node").to_numpy(), part.column("block").to_numpy(),
                                           [values[a:b] for a, b in zip(ends, ends[1:])], similarity)
             links = found > 0
-            likely = np.divide(1, found_share(found, depth), out=np.zeros_like(found), where=links)
+            likely = np.stack([np.divide(1, found_share(found, d), out=np.zeros_like(found), where=links).sum(axis=1)
+                               for d in range(least_depth, FULL_DEPTH + 1)], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [part.column("node").combine_chunks(), pa.array((links @ part.column("copies").to_numpy()).astype(np.int64)), pa.array(peers),
-                 pa.array(links.sum(axis=1)), pa.array(likely.sum(axis=1))], names=["node", "links", "peer", "near", "likely"])
+                 pa.array(links.sum(axis=1)), pa.FixedSizeListArray.from_arrays(likely.ravel(), likely.shape[1]).cast(pa.list_(pa.float64()))], names=["node", "links", "peer", "near", "likely"])
 
     return (meetings.repartition(*keys).sortWithinPartitions(*keys)
-            .select(*keys, "node", "copies", "block", "runs").mapInArrow(compared, "node long, links long, peer long, near long, likely double"))
+            .select(*keys, "node", "copies", "block", "runs")
+            .mapInArrow(compared, "node long, links long, peer long, near long, likely array<double>"))
 
 
 def find_links(docs: DataFrame, nodes: DataFrame, similarity: float, recall: float, block: int) -> DataFrame:
@@ -258,10 +260,18 @@ def find_links(docs: DataFrame, nodes: DataFrame, similarity: float, recall: flo
     neighbours = materialised(forest_neighbours(nodes, least))
     partners = neighbours.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     sets = stored(run_set_table(docs, nodes.join(partners, "node", "left_semi")), "run-sets")
+    found = done = None
     for depth in range(FULL_DEPTH, least - 1, -1):
-        groups = materialised(component_roots(neighbours.where(F.col("shared") >= depth)).select("node", "root"))
-        found = materialised(verified_links(sets, groups, similarity, depth, block))
-        near, likely = found.agg(F.sum("near"), F.sum("likely")).first()
+        roots = component_roots(neighbours.where(F.col("shared") >= depth))
+        sizes = roots.groupBy("root").agg(F.count("*").alias("size"))
+        groups = materialised(roots.join(sizes, "root").select("node", "root", "size"))
+        # Components only grow, so one of the same size has been compared already.
+        grown = groups.join(done, ["node", "root", "size"], "left_anti") if done is not None else groups
+        links = verified_links(sets, grown, similarity, least, block)
+        if found is not None:
+            links = links.unionByName(found.join(grown, "node", "left_anti"))
+        found, done = materialised(links), groups
+        near, likely = found.agg(F.sum("near"), F.sum(F.col("likely")[depth - least])).first()
         if near and near >= recall * likely:
             break
     return found
