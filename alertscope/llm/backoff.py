@@ -47,8 +47,9 @@ MOST_FREQUENT = 1 << NUMBER_BITS  # numbered words at most
 COMMONEST = 1024  # words whose pairs are counted beforehand
 START = 0  # stands before the first word of a text
 RARE = np.uint64(1 << 63)  # set in the hash of a word without a number
-RUN_ROWS = 500_000
-HELD_SUMS = 1 << 20  # sums that a task keeps before it passes them on
+CHUNK_BYTES = 1 << 20  # of text looked at together
+RUN_ROWS = 200_000
+HELD_SUMS = 1 << 19  # sums that a task keeps before it passes them on
 
 
 @dataclass
@@ -75,7 +76,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True):
+            for words in hashed_words(batch.column("text"), fold_case=True, chunk_bytes=CHUNK_BYTES):
                 known, times = np.unique(words.hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.append(known, np.uint64(START)).view(np.int64)),
@@ -100,7 +101,7 @@ def numbered_words(counts: DataFrame, most_frequent: int) -> Vocabulary:
     table = counts.where(F.col("n") >= least).select("word", "n").toArrow()
     hashes, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     by_count, by_hash = np.lexsort((hashes, -n)), np.argsort(hashes)
-    numbers = np.empty(len(n), dtype=np.int64)
+    numbers = np.empty(len(n), dtype=np.int32)
     numbers[by_count] = np.arange(len(n))
     total = counts.where(F.col("word") != START).agg(F.sum("n")).first()[0] or 1
     return Vocabulary(hashes[by_hash], numbers[by_hash], np.log(n[by_count]), total, np.zeros((0, 0), np.int64))
@@ -122,7 +123,7 @@ def common_pair_counts(docs: DataFrame, vocabulary: Vocabulary, commonest: int)
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size * size, dtype=np.int64)
         for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True):
+            for words in hashed_words(batch.column("text"), fold_case=True, chunk_bytes=CHUNK_BYTES):
                 codes, before, word = _pair_codes(words, shared.value)
                 common = (codes >= 0) & (codes < size)
                 both = common[before] & common[word]
@@ -153,7 +154,7 @@ def text_pairs(docs: DataFrame, shared, backoff: float) -> DataFrame:
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            for words in hashed_words(batch.column("text"), fold_case=True):
+            for words in hashed_words(batch.column("text"), fold_case=True, chunk_bytes=CHUNK_BYTES):
                 codes, before, word = _pair_codes(words, known)
                 n = len(words.counts)
                 texts = np.repeat(np.arange(n), words.counts)
