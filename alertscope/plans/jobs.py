@@ -267,6 +267,13 @@ def stream_parse_rule_results_job(spark: SparkSession, tables_dir: str, as_of=C.
                                                     max_files_per_trigger))
 
 
+def stream_snapshot_refresh_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The dashboard snapshot built from the streaming reports and committed for ``as_of``."""
+    reports = SR.stream_report_set(spark, tables_dir, _cfg(as_of), out_dir, max_files_per_trigger)
+    return refresh.refresh(spark, tables_dir, as_of, out_dir, reports).snapshot
+
+
 # --------------------------------------------------------------------------- estimates
 
 def approx_rule_clients_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:

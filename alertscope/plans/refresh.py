@@ -48,20 +48,26 @@ class RefreshResult:
     summary: dict                 # the operator's check: row counts and week range
 
 
-def fresh_snapshot(spark: SparkSession, tables_dir: str, cfg: ReportConfig):
+def fresh_snapshot(spark: SparkSession, tables_dir: str, cfg: ReportConfig, reports: S.ReportSet | None = None):
     """(rows, views, reports) of the computed sections for ``cfg.as_of``;
-    fails when the weekly core report is empty."""
-    reports = S.compute_reports(load_inputs(spark, tables_dir), cfg)
-    S.require_rows(reports.weekly_core, "the weekly core report")
+    fails when the weekly core report is empty.  ``reports`` may be given when
+    they are kept elsewhere."""
+    reports = reports or S.compute_reports(load_inputs(spark, tables_dir), cfg)
+    try:
+        S.require_rows(reports.weekly_core, "the weekly core report")
+    except S.RefreshError:
+        reports.release()  # a later run would read the cached rows
+        raise
     views = S.build_views(reports, cfg)
     return S.snapshot_rows(views, cfg.as_of, spark), views, reports
 
 
-def refresh(spark: SparkSession, tables_dir: str, as_of, out_dir: str | None = None) -> RefreshResult:
+def refresh(spark: SparkSession, tables_dir: str, as_of, out_dir: str | None = None,
+            reports: S.ReportSet | None = None) -> RefreshResult:
     cfg = ReportConfig(as_of=as_date(as_of))
     store = dashboard_store(spark, tables_dir, out_dir)
     previous = S.previous_snapshot(publication_history(spark, tables_dir, store), cfg.as_of)
-    fresh, views, reports = fresh_snapshot(spark, tables_dir, cfg)
+    fresh, views, reports = fresh_snapshot(spark, tables_dir, cfg, reports)
     try:
         rows = S.carry_forward(fresh, previous)
         version = store.write(rows, cfg.as_of)

@@ -16,15 +16,17 @@ again, it resumes from its checkpoint and adds only the new rows.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope.config import ReportConfig
-from alertscope.functions import tiers
+from alertscope.functions import dates, tiers
 from alertscope.operators.exclusion import distinct_test_accounts
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
+from alertscope.plans.snapshot import ReportSet
 from alertscope.sources.schemas import TABLE_SCHEMAS
 from alertscope.sources.storage import HadoopPaths, checkpoint_root, output_root
 from alertscope.sources.tables import read_table, table_path
@@ -106,6 +108,15 @@ def stream_fraud_rate_trend(run: StreamRun) -> DataFrame:
     return RP.fraud_rate_from_partials(R.with_tier(current, run.static("entity_segments")))
 
 
+def stream_period_alert_trend(run: StreamRun) -> DataFrame:
+    cfg = run.cfg
+    period = dates.period_start(F.col("week_start"), cfg.period_anchor, cfg.period_days)
+    base = _eligible_stream(run, cfg.period_anchor, cfg.as_of).withColumn("period_start", period)
+    partial = base.groupBy("period_start", "entity_id").agg(F.count(F.lit(1)).alias("txns"), F.count_if(RP.adjusted_alert()).alias("adj"))
+    current = run.maintain("period_entity", partial, ("period_start", "entity_id"))
+    return RP.period_trend_from_partials(R.with_tier(current, run.static("entity_segments")))
+
+
 def stream_amount_band_funnel(run: StreamRun) -> DataFrame:
     cfg = run.cfg
     base = _eligible_stream(run, cfg.quarter_start, cfg.as_of)
@@ -170,3 +181,23 @@ def stream_parse_rule_results(run: StreamRun) -> DataFrame:
 def quarantined_rule_results(run: StreamRun) -> DataFrame:
     """The unreadable log rows set aside by ``stream_parse_rule_results``."""
     return run.spark.read.parquet(f"{run.root}/quarantine")
+
+
+def stream_report_set(spark: SparkSession, tables_dir: str, cfg: ReportConfig, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> ReportSet:
+    """The six reports of a dashboard refresh from the tables that the streaming
+    reports keep, each brought up to date first.
+
+    The tables are those of the single streaming jobs, so rows that any of them has
+    read are not read again.
+    """
+    def kept(job: str, report: Callable[[StreamRun], DataFrame]) -> DataFrame:
+        return report(StreamRun(spark, job, tables_dir, cfg, out_dir, max_files_per_trigger))
+
+    return ReportSet(
+        weekly_core=kept("weekly_core", stream_weekly_core).cache(),
+        weekly_hits=kept("weekly_verification_hits", stream_weekly_verification_hits).cache(),
+        top_rules=R.top_rules_by_week(kept("rule_weekly_stats", stream_rule_weekly_stats), cfg.top_k).cache(),
+        period_trend=kept("period_alert_trend", stream_period_alert_trend).cache(),
+        fraud_trend=kept("fraud_rate_trend", stream_fraud_rate_trend).cache(),
+        funnel=kept("amount_band_funnel", stream_amount_band_funnel).cache())

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from alertscope.plans import jobs
+from alertscope.plans.snapshot import RefreshError
 from conftest import as_multiset, tables_dir
 
 STREAMED = ("txn_results", "rule_results")
@@ -69,6 +70,23 @@ def test_streams_resume_and_equal_batch(spark, arriving_tables):
         assert again == batch, stream_job.__name__
 
 
+def test_snapshot_from_streams_equals_the_refresh(spark):
+    src, dst = tables_dir("sf0.001"), tempfile.mkdtemp(prefix="alertscope-stream-")
+    out = tempfile.mkdtemp(prefix="alertscope-stream-out-")
+    for name in STATIC:
+        pq.write_table(pq.read_table(f"{src}/{name}.parquet"), f"{dst}/{name}.parquet")
+    for wave in range(2):
+        for name in STREAMED:
+            os.makedirs(f"{dst}/{name}.parquet", exist_ok=True)
+            pq.write_table(_chunks(pq.read_table(f"{src}/{name}.parquet"), 2)[wave], f"{dst}/{name}.parquet/part-{wave}.parquet")
+        if wave == 0:  # the older half has no rows for the weekly report, but is not read again
+            with pytest.raises(RefreshError):
+                jobs.stream_snapshot_refresh_job(spark, dst, out_dir=out)
+    streamed = as_multiset(jobs.stream_snapshot_refresh_job(spark, dst, out_dir=out).collect())
+    assert streamed == as_multiset(jobs.stream_snapshot_refresh_job(spark, dst, out_dir=out).collect())
+    assert streamed == as_multiset(jobs.dashboard_refresh_job(spark, dst, out_dir=out).collect())
+
+
 def test_update_log_compaction_keeps_newest_values(spark, scratch_dir):
     from pyspark.sql import types as T
 
