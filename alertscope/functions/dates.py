@@ -23,6 +23,13 @@ def day_of(ts: Column) -> Column:
     return F.to_date(ts)
 
 
+def micros(ts: Column) -> Column:
+    """Microseconds since 1970 of a timestamp_ntz (no time zone conversion)."""
+    second = F.extract(F.lit("SECOND"), ts)
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (second * 1_000_000).cast("bigint")
+
+
 def week_start(ts: Column) -> Column:
     """Monday on or before the event's date."""
     return F.trunc(F.to_date(ts), "week")

@@ -44,7 +44,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _strict(text: Column, schema: str) -> Column:
+def json_object(text: Column, schema: str) -> Column:
     """The single JSON object that makes up the whole text, else NULL.
 
     Inside brackets the parser cannot stop early, so text after the object makes
@@ -57,17 +57,17 @@ def _strict(text: Column, schema: str) -> Column:
 
 def parse_payload(payload: Column) -> Column:
     """transactionId and the elements of results as text; NULL when the payload is NULL or malformed."""
-    return _strict(payload, RULE_PAYLOAD)
+    return json_object(payload, RULE_PAYLOAD)
 
 
 def parse_result(element: Column) -> Column:
     """One element of results; NULL fields when it is not an object."""
-    return _strict(element, RULE_RESULT)
+    return json_object(element, RULE_RESULT)
 
 
 def parse_err_message(err_message: Column) -> Column:
     """Struct of errMessage's top-level hit and ruleId, both as text."""
-    return _strict(err_message, ERR_MESSAGE)
+    return json_object(err_message, ERR_MESSAGE)
 
 
 def hit_flag(err: Column) -> Column:

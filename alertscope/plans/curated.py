@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from alertscope import config as C
 from alertscope.functions.rates import pct
+from alertscope.functions.rules import json_object
 from alertscope.plans import relations as R
+from alertscope.plans.snapshot import previous_snapshot
 from alertscope.sources.tables import MonitoringInputs
 
 RECALL_FIELDS = "struct<quarter:string, recall:double, note:string>"
@@ -54,3 +56,28 @@ def fraud_recall(inputs: MonitoringInputs, published: DataFrame) -> DataFrame:
                     F.coalesce(F.col("fraud_cases"), F.lit(0)).alias("fraud_cases"),
                     F.coalesce(F.col("caught"), F.lit(0)).alias("caught"),
                     "recall", "published_recall", "published_note"))
+
+
+def _number(value: F.Column) -> F.Column:
+    """NULL for the texts NaN and Infinity, which the JSON reader takes for numbers."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def target_tracking(weekly_alert: DataFrame, weekly_rfi: DataFrame, published: DataFrame, as_of) -> DataFrame:
+    """Each week's alert, request and fraud rates beside the targets of the last publication before ``as_of``.
+
+    The fraud rate is the curated one of that publication, since the dashboard
+    shows it in place of the computed one.
+    """
+    shown = previous_snapshot(published, as_of)
+    target = json_object(F.col("row_json"), "struct<metric:string, target:double>")
+    targets = (shown.where("section = 'targets'").select("row_key", target.alias("t"))
+               .select("row_key", "t.metric", _number(F.col("t.target")).alias("target")).where("target is not null"))
+    fraud = shown.where("section = 'weekly_fraud'").select(
+        F.col("row_key").alias("week"), _number(json_object(F.col("row_json"), "struct<fraudRate:double>")["fraudRate"]).alias("fraud_rate"))
+    actual = (weekly_alert.select("week_start", "overall").join(weekly_rfi.select("week_start", "rfi_rate"), "week_start", "left")
+              .join(fraud, F.col("week_start").cast("string") == F.col("week"), "left")
+              .select("week_start", F.explode(F.create_map(F.lit("alertRate"), "overall", F.lit("rfiRate"), "rfi_rate", F.lit("fraudRate"), "fraud_rate"))
+                      .alias("metric", "actual")))
+    return (actual.join(targets, "metric")
+            .select("week_start", "row_key", "metric", "target", "actual", (F.col("actual") - F.col("target")).alias("gap")))

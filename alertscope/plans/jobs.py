@@ -17,7 +17,7 @@ from alertscope import config as C
 from alertscope.config import ReportConfig, as_date
 from alertscope.plans import relations as R
 from alertscope.plans import reports
-from alertscope.plans import (curated, current, diagnostics, drivers, estimates, forecast, history, profiles, refresh,
+from alertscope.plans import (case_review, curated, current, diagnostics, drivers, estimates, forecast, history, profiles, refresh,
                               rule_review, scoring)
 from alertscope.plans import views as V
 from alertscope.streaming import reports as SR
@@ -224,6 +224,36 @@ def alert_rate_drivers_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT
     return drivers.alert_rate_drivers(load_inputs(spark, tables_dir), _cfg(as_of))
 
 
+def rule_retirement_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_review.rule_retirement_review(load_inputs(spark, tables_dir))
+
+
+def rule_volume_shifts_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return rule_review.rule_volume_shifts(load_inputs(spark, tables_dir), _cfg(as_of))
+
+
+def rule_fraud_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_review.rule_fraud_coverage(load_inputs(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- case review
+
+def alert_cases_job(spark: SparkSession, tables_dir: str, gap_days: int = 7) -> DataFrame:
+    return case_review.alert_cases(load_inputs(spark, tables_dir), gap_days)
+
+
+def alert_review_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return case_review.alert_review_file(load_inputs(spark, tables_dir))
+
+
+def split_payment_backtest_job(spark: SparkSession, tables_dir: str, limit: int = C.BAND_EDGES[0], hours: int = 24) -> DataFrame:
+    return case_review.split_payment_backtest(load_inputs(spark, tables_dir), limit, hours)
+
+
+def unalerted_review_sample_job(spark: SparkSession, tables_dir: str, per_cell: int = 50, seed: int = 1) -> DataFrame:
+    return case_review.unalerted_review_sample(load_inputs(spark, tables_dir), per_cell, seed)
+
+
 # --------------------------------------------------------------------------- streaming
 
 def _stream_run(spark, job, tables_dir, as_of, out_dir, max_files_per_trigger):
@@ -299,6 +329,11 @@ def fraud_recall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "published_sections"))
 
 
+def target_tracking_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return curated.target_tracking(view_weekly_alert_job(spark, tables_dir, as_of), view_weekly_rfi_job(spark, tables_dir, as_of),
+                                   read_table(spark, tables_dir, "published_sections"), as_date(as_of))
+
+
 def current_transactions_upsert_job(spark: SparkSession, tables_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
     """Merge the transaction files that the current table does not hold yet,

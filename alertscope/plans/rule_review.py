@@ -7,14 +7,18 @@ compared afterwards grows with the rules, not with the transactions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertscope import config as C
+from alertscope.config import ReportConfig, week_monday
 from alertscope.functions import dates
 from alertscope.functions.rules import listed_rules
 from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
+from alertscope.sources.storage import ensure_checkpoint_dir
 from alertscope.sources.tables import MonitoringInputs
 
 OUTCOMES = ("alerts", "rfis", "rejects", "fraud_txns")
@@ -115,3 +119,80 @@ def rule_source_reconciliation(txns: DataFrame, rule_results: DataFrame) -> Data
     tagged = lambda kind: F.transform(F.coalesce(kinds[kind], none), lambda r: F.struct(r.alias("rule_id"), F.lit(kind).alias("kind")))
     return (listed.join(hit, "transaction_id", "full").select(F.inline(F.concat(*map(tagged, kinds))))
             .groupBy("rule_id").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]))
+
+
+def alert_lists(inputs: MonitoringInputs, *keys: str, end: dt.date | None = None) -> DataFrame:
+    """Eligible alerts with a rule list, counted by ``keys`` and list: rules, alerts, rfis, rejects, fraud_txns and last_alert."""
+    alerts = R.eligible_base(inputs.txns, inputs.test_accounts, None, end).where(F.col("is_alert") & F.col("rule_ids").isNotNull())
+    return (alerts.groupBy(*keys, "rule_ids")
+            .agg(F.count("*").alias("alerts"), F.count_if(RP.rfi()).alias("rfis"), F.count_if(RP.reject()).alias("rejects"),
+                 F.count_if(RP.is_fraud()).alias("fraud_txns"), F.max("created_at").alias("last_alert"))
+            .withColumn("rules", listed_rules(F.col("rule_ids"))).drop("rule_ids"))
+
+
+def rule_retirement_review(inputs: MonitoringInputs) -> DataFrame:
+    """What would be lost without a rule: the alerts, rejections and fraud that it alone raised.
+
+    Covers every rule that an alert lists or that is active now, fired or not.
+    """
+    sole = {"sole_alerts": "alerts", "sole_rfis": "rfis", "sole_rejects": "rejects", "sole_fraud": "fraud_txns"}
+    fired = (alert_lists(inputs).withColumn("alone", F.size("rules") == 1).withColumn("rule_id", F.explode("rules")).groupBy("rule_id")
+             .agg(F.sum("alerts").alias("alerts"), F.sum("fraud_txns").alias("fraud_txns"),
+                  *[F.sum(F.when(F.col("alone"), F.col(of))).alias(name) for name, of in sole.items()], F.max("last_alert").alias("last_alert")))
+    active = R.latest_rule_versions(inputs.rule_versions).select("rule_id").distinct().withColumn("active", F.lit(True))
+    return (fired.join(active, "rule_id", "full").na.fill(0).na.fill(False)
+            .select("rule_id", "active", "alerts", "fraud_txns", *sole, "last_alert"))
+
+
+def rule_volume_shifts(inputs: MonitoringInputs, cfg: ReportConfig = ReportConfig(), weeks: int = 12) -> DataFrame:
+    """Each rule's weekly alerts against the mean of the ``weeks`` before, for every complete week with that much history.
+
+    ``score`` is the difference in units of the square root of the mean (1 at
+    least), as chance alone would spread it.
+    """
+    end = week_monday(cfg.as_of)
+    lists = alert_lists(inputs, "week_start", end=end)
+    counts = lists.withColumn("rule_id", F.explode("rules")).groupBy("rule_id", "week_start").agg(F.sum("alerts").alias("alerts"))
+    calendar = F.sequence(lists.agg(F.min("week_start")).scalar(), F.lit(end - dt.timedelta(days=7)), F.expr("interval 7 days"))
+    history = Window.partitionBy("rule_id").orderBy("week_start")
+    return (counts.select("rule_id").distinct().withColumn("week_start", F.explode(calendar))
+            .join(counts, ["rule_id", "week_start"], "left").na.fill(0, ["alerts"])
+            .withColumn("expected", F.sum("alerts").over(history.rowsBetween(-weeks, -1)) / F.lit(float(weeks)))
+            .withColumn("week", F.row_number().over(history)).where(F.col("week") > weeks)
+            .select("week_start", "rule_id", "alerts", "expected",
+                    ((F.col("alerts") - F.col("expected")) / F.sqrt(F.greatest("expected", F.lit(1.0)))).alias("score")))
+
+
+def rule_fraud_coverage(inputs: MonitoringInputs, at_once: int = 12) -> DataFrame:
+    """Rules in the order in which each adds most confirmed fraud to the rules before it.
+
+    Each pass takes the ``at_once`` rules with most uncovered fraud and counts the
+    alerts by which of these rules they list, 2**at_once groups at most.  From
+    these groups several rules can be placed, until one outside might add more.
+    """
+    spark = inputs.txns.sparkSession
+    ensure_checkpoint_dir(spark)
+    left = alert_lists(inputs).groupBy(F.array_sort("rules").alias("rules")).agg(F.sum("alerts").alias("alerts"), F.sum("fraud_txns").alias("fraud"))
+    left = left.where(F.size("rules") > 0).checkpoint()  # read in every pass
+    placed, total, covered = [], None, 0
+    while True:
+        best = (left.where("fraud > 0").select(F.explode("rules").alias("rule"), "fraud").groupBy("rule").agg(F.sum("fraud").alias("fraud"))
+                .orderBy(F.desc("fraud"), "rule").limit(at_once + 1).collect())
+        if not best:
+            break
+        near, outside = {r.rule for r in best[:at_once]}, best[at_once].fraud if len(best) > at_once else 0
+        listed = F.array_intersect("rules", F.array(*map(F.lit, sorted(near))))
+        groups = left.groupBy(listed.alias("rules")).agg(F.sum("alerts").alias("alerts"), F.sum("fraud").alias("fraud")).collect()
+        total = total or sum(g.fraud for g in groups)
+        before = len(placed)
+        while near:
+            adds = {rule: sum(g.fraud for g in groups if rule in g.rules) for rule in near}
+            rule = min(near, key=lambda r: (-adds[r], r))
+            if not adds[rule] or len(placed) > before and adds[rule] <= outside:
+                break
+            covered += adds[rule]
+            placed.append((len(placed) + 1, rule, adds[rule], sum(g.alerts for g in groups if rule in g.rules), covered / total))
+            groups = [g for g in groups if rule not in g.rules]
+            near.remove(rule)
+        left = left.where(~F.arrays_overlap("rules", F.array(*[F.lit(p[1]) for p in placed[before:]])))
+    return spark.createDataFrame(placed, "position int, rule_id string, new_fraud bigint, new_alerts bigint, fraud_share double")
