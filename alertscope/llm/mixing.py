@@ -22,23 +22,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertscope.llm.frames import free_name, materialised, read_table
+from alertscope.llm.quality import fit, text_probability
 from alertscope.llm.words import WORD_PATTERN
 
 WEIGHTS = (3, 1, 2)  # of the sources in order, repeating
 SHARE = 1.5  # of all words, together
 MOST_PASSES = 2.0  # over one source
 BANDS = 1 << 16
+LEAST_QUALITY = 0.05  # weight of the worst documents, which keep a chance to be taken
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def quality_weight(text: Column) -> Column:
-    """Share of letters, digits and spaces among the characters, 0.05 at least."""
-    marks = F.length(text) - F.length(F.translate(text, "#*$%&|<>!{}[]\\^~=_", ""))
-    share = 1 - marks / F.greatest(F.length(text), F.lit(1))
-    return F.greatest(F.coalesce(share, F.lit(1.0)), F.lit(0.05))
+def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
+    """How likely a text is good, by a classifier that learns from the labelled documents."""
+    return text_probability(F.col("text"), fit(docs, labels))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -70,17 +70,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
-        most_passes: float = MOST_PASSES, bands: int = BANDS) -> DataFrame:
+        most_passes: float = MOST_PASSES, bands: int = BANDS, quality: Column | None = None) -> DataFrame:
     """How often each document enters the mix.
 
+    ``quality`` is a column between 0 and 1; among the documents that a source's
+    last, partial pass chooses from, one of twice the quality is drawn twice as
+    readily.  Without it all weigh the same.
+
     One row per document: doc_id, source, size, source_size, target, copies and
     taken, which is copies times size; ``key`` identifies the text of the row.
     """
     draw = F.xxhash64("doc_id", "text")
-    uniform = (F.shiftrightunsigned(draw, 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned("key", 11) + 0.5) / float(1 << 53)
     rows = materialised(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("key"),
-        (-F.log(uniform) / quality_weight(F.col("text"))).alias("clock"))
+        F.greatest(quality if quality is not None else F.lit(1.0), F.lit(LEAST_QUALITY)).alias("quality"))
+        .withColumn("clock", -F.log(uniform) / F.col("quality")).drop("quality")
         .withColumn("band", F.floor((1 - F.exp(-F.col("clock"))) * bands).cast("int")))
 
     by_band = rows.groupBy("source", "band").agg(F.sum("size").alias("band_size"))
@@ -116,16 +121,25 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as many times as it is taken, with all their columns."""
+    """The documents of the mix, each as many times as it is taken, with all their columns.
+
+    Rows that repeat id and text share the copies that the mix gives them together.
+    """
     own = free_name(docs, "mixed")
-    keyed = docs.withColumn(own, F.xxhash64("doc_id", "text"))
-    copies = (mix(docs, **options).groupBy("key").agg(F.max("copies").alias("copies")).where("copies > 0")
-              .select(F.col("key").alias(own), F.sequence(F.lit(1), F.col("copies")).alias(f"{own}_times")))
-    return (keyed.join(copies, own).withColumn(own, F.explode(f"{own}_times"))
+    key, rows, copies = own, f"{own}_rows", f"{own}_copies"
+    taken = (mix(docs, **options).groupBy(F.col("key").alias(key)).agg(F.count("*").alias(rows), F.sum("copies").alias(copies))
+             .where(F.col(copies) > 0))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    single = keyed.join(taken.where(F.col(rows) == 1), key)
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    shared = keyed.join(taken.where(F.col(rows) > 1), key).withColumn(
+        copies, F.floor(F.col(copies) / F.col(rows)) + (turn <= F.col(copies) % F.col(rows)).cast("int")).where(F.col(copies) > 0)
+    return (single.unionByName(shared).withColumn(key, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies))))
             .select(*[f"`{c}`" for c in docs.columns]))
 
 
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share of every document in a mix of all sources."""
-    return (mix(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    return (mix(docs, quality=learned_quality(docs, read_table(spark, tables_dir, "labels")))
             .select("doc_id", "size", "source_size", "target", "taken"))

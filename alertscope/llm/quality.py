@@ -108,7 +108,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Logis
         return pa.array([row for part in all_features(texts) for row in part.tolist()], pa.list_(pa.float64()))
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select(measured("text").alias("x"), F.col("quality").cast("double").alias("y")).toArrow())
+            .select("doc_id", measured("text").alias("x"), F.col("quality").cast("double").alias("y")).toArrow()
+            .sort_by("doc_id"))  # the order of sums, and so their last digits, are the same in each run
     y = rows["y"].to_numpy()
     if len(set(y)) < 2:
         return None

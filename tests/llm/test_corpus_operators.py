@@ -130,7 +130,26 @@ def test_mix_meets_its_targets(docs, none):
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(target[r.source])
         assert 0 <= r.taken <= 2 * r.size
     assert len(rows) == docs.count() and sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs.repartition(2)).collect()))
+    for source in sizes:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - target[source]) <= max(r.size for r in own) / 2
     assert mixing.mix(none).count() == 0 and mixing.mixed_documents(docs).columns == docs.columns
+    assert mixing.mixed_documents(none).count() == 0
+
+
+def test_repeated_rows_share_their_copies(spark):
+    docs = spark.createDataFrame([(1, "same words here", "a")] * 7 + [(2, "other words here", "a"), (3, "more", "b")], "doc_id long, text string, source string")
+    taken = Counter()
+    for r in mixing.mix(docs).collect():
+        taken[r.doc_id] += r.copies
+    assert taken[1] % 7 and Counter(r.doc_id for r in mixing.mixed_documents(docs).collect()) == taken
+
+
+def test_better_documents_are_drawn_more_readily(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id) as text", "'a' as source")
+    rows = mixing.mix(docs, share=0.25, quality=F.when(F.col("doc_id") % 2 == 0, 0.9).otherwise(0.3)).where("copies > 0").collect()
+    good = sum(r.doc_id % 2 == 0 for r in rows)
+    assert len(rows) == 1000 and 2.2 < good / (1000 - good) < 3.2
 
 
 def test_archives_round_trip(spark):
