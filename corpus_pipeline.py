@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertscope.llm.exact_dedup import drop_exact_duplicates
 from alertscope.llm.frames import read_table, shared_folder
-from alertscope.llm.mixing import mixed_documents
+from alertscope.llm.mixing import learned_quality, mixed_documents
 from alertscope.llm.near_dedup import drop_near_duplicates
 from alertscope.llm.pieces import encode_documents
 from alertscope.llm.tokens import model_bytes
@@ -37,8 +37,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or sample the documents so that every source has its weight."""
-    return mixed_documents(docs)
+    """Repeat or sample the documents so that every source has its weight, the better ones first."""
+    return mixed_documents(docs, quality=learned_quality(docs, read_table(spark, tables_dir, "labels")))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
