@@ -20,6 +20,7 @@ from alertscope.plans import reports
 from alertscope.plans import (case_review, curated, current, diagnostics, drivers, estimates, forecast, history, profiles, refresh,
                               rule_review, scoring)
 from alertscope.plans import views as V
+from alertscope.plans.rule_logs import ParsedRuleLogs
 from alertscope.streaming import reports as SR
 from alertscope.sources.schemas import TXN_RESULTS
 from alertscope.sources.storage import HadoopPaths, output_root
@@ -61,8 +62,12 @@ def verification_rules_as_of_job(spark: SparkSession, tables_dir: str,
     return R.verification_rules(read_table(spark, tables_dir, "rule_versions"), before=at)
 
 
-def parse_rule_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.parse_rule_results(read_table(spark, tables_dir, "rule_results"))
+def parse_rule_results_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the parsed rule logs of this input folder, unreadable ones aside, and return the parsed rows."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    logs = ParsedRuleLogs(read_table(spark, tables_dir, "rule_results"), f"{output_root(spark, out_dir)}/parsed_rule_results/{tag}")
+    logs.store()
+    return logs.parsed()
 
 
 def verification_hit_events_job(spark: SparkSession, tables_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
