@@ -1,13 +1,16 @@
 """Reports kept current while transactions and rule logs stream in.
 
 ``txn_results`` and ``rule_results`` are read as append-only file streams;
-the test accounts, segments and rule versions are static.  Each job keeps
-the same partial aggregates that the batch report builds (per week or band
-and entity, or per transaction) as streaming state with no watermark, so
-late rows update their own week and nothing is dropped.  The tier lookup and
-the final grouping run when the current table is read, on the aggregated
-rows only, with the very code of the batch report; once every row has
-arrived the result equals the batch report row for row.
+the test accounts, segments and rule versions are static.  Reports per week
+or band keep the batch report's partial aggregates as streaming state with no
+watermark, so late rows update their own week and nothing is dropped.  What is
+counted per transaction needs no state: each micro-batch is grouped on its own
+and its rows are added up later.
+
+At the end of a run the tier lookup and the final grouping work on the
+aggregated rows only, with the very code of the batch report, and the finished
+report is committed as the new version of the job's result table.  Once every
+row has arrived it equals the batch report row for row.
 
 Every job processes what is available and stops (``availableNow``); run
 again, it resumes from its checkpoint and adds only the new rows.
@@ -18,7 +21,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope.config import ReportConfig
@@ -28,9 +31,9 @@ from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
 from alertscope.plans.snapshot import ReportSet
 from alertscope.sources.schemas import TABLE_SCHEMAS
-from alertscope.sources.storage import HadoopPaths, checkpoint_root, output_root
+from alertscope.sources.storage import HadoopPaths, checkpoint_root, commit_parquet, new_run_id, output_root
 from alertscope.sources.tables import read_table, table_path
-from alertscope.streaming.updates import UpdateLog, run_until_caught_up
+from alertscope.streaming.updates import PartialLog, UpdateLog, run_until_caught_up
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -86,6 +89,37 @@ class StreamRun:
         run_until_caught_up(aggregate, log, f"{self.job}_{part}")
         return log.current()
 
+    def add_up(self, part: str, rows: DataFrame, partial: Callable[[DataFrame], DataFrame],
+               keys: tuple, *merge: Column) -> DataFrame:
+        """Group each new batch of ``rows`` by ``partial`` until caught up and return one row per key.
+
+        Nothing is kept in the state store, so the keys may be as many as the rows.
+        ``rows`` should have only the columns that ``partial`` needs: a batch is read as a whole.
+        """
+        log = PartialLog(self.spark, f"{self.root}/by_batch/{part}", f"{self.checkpoints}/by_batch/{part}",
+                         keys, partial(rows).schema, merge)
+        run_until_caught_up(rows, log, f"{self.job}_{part}", "append", partial)
+        return log.current()
+
+    def count_copies(self, part: str, rows: DataFrame) -> DataFrame:
+        """The distinct rows seen so far, each with its number of ``copies``."""
+        keys = tuple(rows.columns)
+        return self.add_up(part, rows, lambda batch: batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")),
+                           keys, F.sum("copies").alias("copies"))
+
+    def store(self, report: DataFrame) -> DataFrame:
+        """Commit ``report`` as the newest version of the result table and return its rows."""
+        version = f"{self.root}/report/run={new_run_id()}"
+        commit_parquet(self.spark, report, self.root, version)
+        return self.spark.read.schema(report.schema).parquet(version)
+
+    def stored(self) -> DataFrame:
+        """The result table as the last run left it, without reading any new rows."""
+        versions = HadoopPaths(self.spark).children(f"{self.root}/report")
+        if not versions:
+            raise FileNotFoundError(f"{self.job} has not stored a report yet")
+        return self.spark.read.parquet(f"{self.root}/report/{versions[-1]}")
+
 
 def _eligible_stream(run: StreamRun, start, end) -> DataFrame:
     return R.eligible_base(run.stream("txn_results"), run.static("test_accounts"), start, end,
@@ -97,7 +131,7 @@ def stream_weekly_core(run: StreamRun) -> DataFrame:
     base = _eligible_stream(run, cfg.trailing_start, cfg.as_of)
     partial = base.groupBy("week_start", "entity_id").agg(*RP.core_partials())
     current = run.maintain("week_entity", partial, ("week_start", "entity_id"))
-    return RP.weekly_core_from_partials(R.with_tier(current, run.static("entity_segments")))
+    return run.store(RP.weekly_core_from_partials(R.with_tier(current, run.static("entity_segments"))))
 
 
 def stream_fraud_rate_trend(run: StreamRun) -> DataFrame:
@@ -105,7 +139,7 @@ def stream_fraud_rate_trend(run: StreamRun) -> DataFrame:
     base = _eligible_stream(run, cfg.fraud_trend_start, cfg.as_of)
     partial = base.groupBy("week_start", "entity_id").agg(*RP.fraud_partials())
     current = run.maintain("week_entity", partial, ("week_start", "entity_id"))
-    return RP.fraud_rate_from_partials(R.with_tier(current, run.static("entity_segments")))
+    return run.store(RP.fraud_rate_from_partials(R.with_tier(current, run.static("entity_segments"))))
 
 
 def stream_period_alert_trend(run: StreamRun) -> DataFrame:
@@ -114,7 +148,7 @@ def stream_period_alert_trend(run: StreamRun) -> DataFrame:
     base = _eligible_stream(run, cfg.period_anchor, cfg.as_of).withColumn("period_start", period)
     partial = base.groupBy("period_start", "entity_id").agg(F.count(F.lit(1)).alias("txns"), F.count_if(RP.adjusted_alert()).alias("adj"))
     current = run.maintain("period_entity", partial, ("period_start", "entity_id"))
-    return RP.period_trend_from_partials(R.with_tier(current, run.static("entity_segments")))
+    return run.store(RP.period_trend_from_partials(R.with_tier(current, run.static("entity_segments"))))
 
 
 def stream_amount_band_funnel(run: StreamRun) -> DataFrame:
@@ -123,7 +157,7 @@ def stream_amount_band_funnel(run: StreamRun) -> DataFrame:
     base = base.withColumn("band", tiers.amount_band(F.col("amount_usd"), cfg.band_edges))
     partial = base.groupBy("band", "entity_id").agg(*RP.funnel_partials())
     current = run.maintain("band_entity", partial, ("band", "entity_id"))
-    return RP.band_funnel_from_partials(R.with_tier(current, run.static("entity_segments"), fine=True), [])
+    return run.store(RP.band_funnel_from_partials(R.with_tier(current, run.static("entity_segments"), fine=True), []))
 
 
 def _hit_stream(run: StreamRun) -> DataFrame:
@@ -134,31 +168,30 @@ def _hit_stream(run: StreamRun) -> DataFrame:
 
 def stream_weekly_verification_hits(run: StreamRun) -> DataFrame:
     """Hit transaction ids and in-scope transaction keys are kept as two
-    running tables; a hit matches its transaction whichever arrives first."""
+    tables; a hit matches its transaction whichever arrives first."""
     cfg = run.cfg
-    hit_ids = (_hit_stream(run).where(F.col("transaction_id").isNotNull())
-               .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("hits")))
-    keys = (R.in_scope(run.stream("txn_results"), cfg.trailing_start, cfg.as_of)
-            .select("transaction_id", "entity_id", F.trunc(F.to_date("created_at"), "week").alias("week_start"))
-            .groupBy("transaction_id", "entity_id", "week_start").agg(F.count(F.lit(1)).alias("copies")))
-    current_ids = run.maintain("hit_ids", hit_ids, ("transaction_id",))
-    current_keys = run.maintain("txn_keys", keys, ("transaction_id", "entity_id", "week_start"))
+    hit_ids = _hit_stream(run).where(F.col("transaction_id").isNotNull()).select("transaction_id")
+    txn_keys = (R.in_scope(run.stream("txn_results"), cfg.trailing_start, cfg.as_of)
+                .select("transaction_id", "entity_id", dates.week_start(F.col("created_at")).alias("week_start")))
+    current_ids = run.count_copies("hit_ids", hit_ids)
+    current_keys = run.count_copies("txn_keys", txn_keys)
     matched = R.hit_transactions_from(current_keys.select("transaction_id", "entity_id", "week_start"),
                                       current_ids.select("transaction_id"), run.static("entity_segments"))
-    return RP.weekly_verification_hits_from(matched)
+    return run.store(RP.weekly_verification_hits_from(matched))
 
 
 def stream_rule_weekly_stats(run: StreamRun) -> DataFrame:
-    """Alert partials, hit partials and transaction entities are three running
+    """Alert partials, hit partials and transaction entities are three
     tables; a hit gets its transaction's entity once that arrives."""
     cfg = run.cfg
     alerts = R.alert_rule_partials(_eligible_stream(run, cfg.trailing_start, cfg.as_of))
-    hits = R.hit_rule_partials(_hit_stream(run))
-    entities = R.transaction_entities(run.stream("txn_results"), cfg.trailing_start, cfg.as_of)
     current_alerts = run.maintain("alerts", alerts, ("week_start", "rule_id", "entity_id"))
-    current_hits = run.maintain("hits", hits, ("week_start", "rule_id", "transaction_id"))
-    current_entities = run.maintain("entities", entities, ("transaction_id", "entity_id"))
-    return R.rule_weekly_stats_from_parts(current_alerts, current_hits, current_entities)
+    current_hits = run.add_up("hits", _hit_stream(run), R.hit_rule_partials, ("week_start", "rule_id", "transaction_id"),
+                              F.max("rule_name").alias("rule_name"), F.sum("n_hits").alias("n_hits"))
+    txns = (run.stream("txn_results").where(dates.in_range(F.col("created_at"), cfg.trailing_start, cfg.as_of))
+            .select("transaction_id", "entity_id"))
+    current_entities = run.count_copies("entities", txns)
+    return run.store(R.rule_weekly_stats_from_parts(current_alerts, current_hits, current_entities))
 
 
 def stream_parse_rule_results(run: StreamRun) -> DataFrame:

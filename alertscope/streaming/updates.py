@@ -12,15 +12,20 @@ committed once as ``<root>/compacted/upto=<id>`` and later reads take that
 base plus the batches after it, so reading stays proportional to the number
 of keys, not to the length of the stream.  Nothing is deleted.
 
+Where the keys are as many as the transactions, no running state is kept.
+Each batch is grouped on its own and committed as it is, and the parts of a
+key are added up when the table is read (``PartialLog``).
+
 The stream's own checkpoint lives in the shared checkpoint folder, so a
 stopped query resumes where its last committed batch ended.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +62,7 @@ class UpdateLog:
                 if c.startswith(f"{name}=")]
 
     def current(self) -> DataFrame:
-        """Newest committed value of every key."""
+        """One row per key, from the last compacted base and the batches after it."""
         bases = self._ids(self.compacted_dir, UPTO)
         upto = max(bases) if bases else -1
         batches = [b for b in self._ids(self.updates_dir, BATCH) if b > upto]
@@ -72,7 +77,10 @@ class UpdateLog:
             parts.append(log)
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self.combined(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """Newest committed value of every key."""
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return newest.select(*self.keys, *[F.col(f"v.{v}").alias(v) for v in values])
@@ -89,10 +97,21 @@ class UpdateLog:
         return commit_parquet(self.spark, self.current(), self.root, final)
 
 
-def run_until_caught_up(aggregate: DataFrame, log: UpdateLog, name: str) -> None:
-    """Process everything available now in update mode, then stop."""
-    query = (aggregate.writeStream.queryName(name).outputMode("update")
-             .foreachBatch(log.write_batch)
+@dataclass
+class PartialLog(UpdateLog):
+    """A log whose batches hold partial values; ``merge`` adds up those of one key."""
+
+    merge: tuple[Column, ...]
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self.merge).select(*self.schema.names)
+
+
+def run_until_caught_up(rows: DataFrame, log: UpdateLog, name: str, mode: str = "update",
+                        partial: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Commit ``partial`` of each batch of everything available now, then stop."""
+    query = (rows.writeStream.queryName(name).outputMode(mode)
+             .foreachBatch(lambda batch, batch_id: log.write_batch(partial(batch), batch_id))
              .option("checkpointLocation", log.checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -10,9 +10,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from alertscope.config import ReportConfig
 from alertscope.plans import jobs
 from alertscope.plans.snapshot import RefreshError
+from alertscope.streaming.reports import StreamRun
+from alertscope.streaming.updates import PartialLog, UpdateLog
 from conftest import as_multiset, tables_dir
 
 STREAMED = ("txn_results", "rule_results")
@@ -68,6 +73,25 @@ def test_streams_resume_and_equal_batch(spark, arriving_tables):
         assert resumed == batch, stream_job.__name__
         again = as_multiset(stream_job(spark, folder, out_dir=out, max_files_per_trigger=1).collect())
         assert again == batch, stream_job.__name__
+        if stream_job is not jobs.stream_parse_rule_results_job:
+            job = batch_job.__name__.removesuffix("_job")
+            table = StreamRun(spark, job, folder, ReportConfig(), out).stored()
+            assert as_multiset(table.collect()) == batch, stream_job.__name__
+
+
+def test_counts_of_several_batches_add_up(spark, scratch_dir):
+    source = f"{scratch_dir}/txn_results.parquet"
+    schema = "transaction_id string, entity_id string"
+    run = StreamRun(spark, "copies", scratch_dir, ReportConfig(), f"{scratch_dir}/out", max_files_per_trigger=1)
+    with pytest.raises(FileNotFoundError):
+        run.stored()
+    seen = []
+    for rows in ([("a", "x"), ("a", "x"), (None, "x")], [], [("a", "x"), ("b", None), (None, "x")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(source)
+        seen.append(as_multiset(run.count_copies("all", stream).collect()))
+    assert seen[0] == seen[1] == as_multiset([("a", "x", 2), (None, "x", 1)])
+    assert seen[2] == as_multiset([("a", "x", 3), (None, "x", 2), ("b", None, 1)])
 
 
 def test_snapshot_from_streams_equals_the_refresh(spark):
@@ -87,11 +111,17 @@ def test_snapshot_from_streams_equals_the_refresh(spark):
     assert streamed == as_multiset(jobs.dashboard_refresh_job(spark, dst, out_dir=out).collect())
 
 
-def test_update_log_compaction_keeps_newest_values(spark, scratch_dir):
-    from pyspark.sql import types as T
+def test_compaction_of_partial_counts_loses_none(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    log = PartialLog(spark, scratch_dir, f"{scratch_dir}/ck", ("k",), schema, (F.sum("n").alias("n"),))
+    for batch_id in range(4):
+        log.write_batch(spark.createDataFrame([("a", 2), (f"k{batch_id % 2}", 1)], schema), batch_id)
+    assert log.compact(every=3)
+    log.write_batch(spark.createDataFrame([("a", 5)], schema), 4)
+    assert as_multiset(log.current().collect()) == as_multiset([("a", 13), ("k0", 2), ("k1", 2)])
 
-    from alertscope.streaming.updates import UpdateLog
 
+def test_update_log_compaction_keeps_newest_values(spark, scratch_dir):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
     log = UpdateLog(spark, scratch_dir, f"{scratch_dir}/ck", ("k",), schema)
     for batch_id in range(5):
