@@ -2,8 +2,9 @@
 
 A text that a public vocabulary was made for breaks into few, varied tokens.
 Junk breaks into many short ones, into bytes, or into the same few over and
-over.  Three measures show this: characters per token, the share of tokens that
-are single bytes, and the entropy of the tokens relative to the most that their
+over.  Four measures show this: characters per token of two vocabularies, one of
+them for many languages, and for the other also the share of tokens that are
+single bytes and the entropy of the tokens relative to the most that their
 number allows.  A text outside one band of usual values is rejected.
 
 Each language has its own bands, between outer percentiles of its texts that are
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope.llm.frames import materialised, read_table
-from alertscope.llm.tokens import model_bytes, word_tokens
+from alertscope.llm.tokens import MANY_LANGUAGES_FILE, byte_encoding, model_bytes, token_counts, word_tokens
 from alertscope.llm.words import Words, hashed_words, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -38,10 +39,10 @@ MOST_REPEATED = 0.5  # of all words, in repeated runs
 RUN = 3
 LEAST_GOOD = 20  # labelled texts from which a language's bands are taken
 SPREAD = 1.5  # without them, how many quartile distances a band reaches beyond the quartiles
-MEASURES = ("chars_per_token", "byte_share", "entropy")
-# Share of the good texts beyond either end of a band.  Characters per token tell
-# junk best; the others are for extremes.
-TAILS = {"chars_per_token": 0.01, "byte_share": 0.001, "entropy": 0.001}
+MEASURES = ("chars_per_token", "many_languages_chars_per_token", "byte_share", "entropy")
+# Share of the good texts beyond either end of a band.  Characters per token of the
+# vocabulary for many languages tell junk best; the others are for extremes.
+TAILS = {"chars_per_token": 0.001, "many_languages_chars_per_token": 0.01, "byte_share": 0.001, "entropy": 0.001}
 RARE_BYTES = 0.02  # byte share that a few rare characters may add to any text
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -104,20 +105,22 @@ def token_measures(words: Words, tokenizer) -> dict[str, np.ndarray]:
             "entropy": entropy / np.log2(np.maximum(total, 2))}
 
 
-def measure(docs: DataFrame, model: bytes) -> DataFrame:
+def measure(docs: DataFrame, model: bytes, many_languages: bytes) -> DataFrame:
     """doc_id, lang, the basic counts and the token measures of every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model, many_languages))
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        tokenizer = SentencePieceProcessor(model_proto=shared.value)
+        tokenizer = SentencePieceProcessor(model_proto=shared.value[0])
+        encoding = byte_encoding(shared.value[1])
         for batch in batches:
             for words in hashed_words(batch.column("text")):
                 part = batch.slice(words.first, len(words.counts))
                 counts = basic_counts(words, part.column("text").to_pylist())
                 tokens = token_measures(words, tokenizer)
                 tokens["chars_per_token"] = counts["word_chars"] / np.maximum(tokens.pop("n_tokens"), 1)
+                tokens["many_languages_chars_per_token"] = counts["word_chars"] / np.maximum(token_counts(words, encoding), 1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("lang"), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS),
                      *(pa.array(tokens[m]) for m in MEASURES)], names=["doc_id", "lang", *COUNTS, *MEASURES])
@@ -147,9 +150,13 @@ def usual_bands(measured: DataFrame, labels: DataFrame | None = None) -> DataFra
                         *[(F.col(m)[1] + rare.get(m, 0.0)).alias(f"{m}_high") for m in MEASURES])
 
 
-def judge(docs: DataFrame, model: bytes, labels: DataFrame | None = None) -> DataFrame:
-    """One row per document: its counts and measures, base_failed and kept."""
-    rows = materialised(measure(docs, model).withColumn(
+def judge(docs: DataFrame, model: bytes, many_languages: bytes, labels: DataFrame | None = None) -> DataFrame:
+    """One row per document: its counts and measures, base_failed and kept.
+
+    ``model`` is a SentencePiece vocabulary with byte fallback, ``many_languages``
+    a byte vocabulary as ranks.
+    """
+    rows = materialised(measure(docs, model, many_languages).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) |
         (F.col("n_repeat_words") > F.lit(MOST_REPEATED) * F.col("n_words"))))
     bands = usual_bands(rows.where(~F.col("base_failed")), labels).withColumnRenamed("lang", "band_lang")
@@ -163,4 +170,4 @@ def judge(docs: DataFrame, model: bytes, labels: DataFrame | None = None) -> Dat
 def judge_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The quality rules applied to every document."""
     return judge(read_table(spark, tables_dir, "documents"), model_bytes(tokenizer_dir),
-                 read_table(spark, tables_dir, "labels"))
+                 model_bytes(tokenizer_dir, MANY_LANGUAGES_FILE), read_table(spark, tables_dir, "labels"))

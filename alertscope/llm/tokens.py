@@ -1,11 +1,12 @@
-"""Tokens of a public SentencePiece vocabulary for whole Arrow columns.
+"""Tokens of public vocabularies for whole Arrow columns.
 
-Words are tokenised one by one: the vocabulary has no piece that spans two
-words, so the distinct words of a few megabytes of text are encoded once.
+Words are tokenised one by one: no vocabulary has a piece that spans two words,
+so the distinct words of a few megabytes of text are encoded once.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 
 import numpy as np
@@ -13,14 +14,35 @@ import numpy as np
 from alertscope.llm.words import Words
 
 MODEL_FILE = "piece_bpe_32k.model"
+MANY_LANGUAGES_FILE = "byte_bpe_multi_50k.tiktoken"
+# Where the vocabulary for many languages splits a text before it looks for tokens.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters encoded at a time: the time for one run of letters grows with its square.
+PART = 200
 
 
-def model_bytes(tokenizer_dir: str | None = None) -> bytes:
-    """The vocabulary file; its folder defaults to the one that TOKENIZER_DIR names."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as f:
+def model_bytes(tokenizer_dir: str | None = None, file: str = MODEL_FILE) -> bytes:
+    """A vocabulary file; its folder defaults to the one that TOKENIZER_DIR names."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), "rb") as f:
         return f.read()
 
 
+def byte_encoding(ranks: bytes):
+    """The encoding of a file with one token and its rank in each line."""
+    from tiktoken import Encoding
+
+    lines = (line.split() for line in ranks.splitlines())
+    return Encoding("words", pat_str=SPLITS, mergeable_ranks={base64.b64decode(t): int(r) for t, r in lines}, special_tokens={})
+
+
+def token_counts(words: Words, encoding) -> np.ndarray:
+    """How many tokens of a byte encoding each text has, a space before each word included."""
+    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    spaced = (" " + words.word(i) for i in first)
+    sizes = np.array([sum(len(encoding.encode_ordinary(w[k:k + PART])) for k in range(0, len(w), PART)) for w in spaced], dtype=np.int64)
+    return np.diff(np.concatenate(([0], np.cumsum(sizes[which])))[words.offsets])
+
+
 def word_tokens(words: Words, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all words in order, and how many each text has."""
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)

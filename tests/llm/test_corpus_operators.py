@@ -221,16 +221,21 @@ def test_backoff_by_rare_words_alone(docs):
 
 
 def test_fertility_counts(docs, none):
-    rows = fertility.judge(docs, tokens.model_bytes()).collect()
+    vocabularies = tokens.model_bytes(), tokens.model_bytes(file=tokens.MANY_LANGUAGES_FILE)
+    rows = fertility.judge(docs, *vocabularies).collect()
+    encoding = tokens.byte_encoding(vocabularies[1])
     texts = {i: t for i, t, *_ in odd_rows() if i is not None}
     for r in (r for r in rows if r.doc_id is not None):
         words = WORD.findall(texts[r.doc_id] or "")
         runs = Counter(zip(words, words[1:], words[2:]))
         covered = {i + k for i, run in enumerate(zip(words, words[1:], words[2:])) if runs[run] > 1 for k in range(3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        if max(map(len, words), default=0) < tokens.PART:
+            n_tokens = sum(len(encoding.encode_ordinary(" " + w)) for w in words)
+            assert r.many_languages_chars_per_token == pytest.approx(r.word_chars / max(n_tokens, 1))
         assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words)) and not (r.base_failed and r.kept)
     assert fertility.repeated_lines("a\n\n b\na\n\n b\n b ") == 2
-    assert len(rows) == docs.count() and fertility.judge(none, tokens.model_bytes()).count() == 0
+    assert len(rows) == docs.count() and fertility.judge(none, *vocabularies).count() == 0
 
 
 def labelled(spark, column: str, bad):
