@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope.llm.frames import materialised, read_table
-from alertscope.llm.tokens import MANY_LANGUAGES_FILE, byte_encoding, model_bytes, token_counts, word_tokens
+from alertscope.llm.tokens import MANY_LANGUAGES_FILE, byte_encoding, distinct_words, model_bytes, token_counts, word_tokens
 from alertscope.llm.words import Words, hashed_words, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -90,18 +90,21 @@ def basic_counts(words: Words, texts: list[str | None]) -> dict[str, np.ndarray]
     }
 
 
-def token_measures(words: Words, tokenizer) -> dict[str, np.ndarray]:
-    """Tokens of each text, and their byte share and relative entropy."""
+def token_measures(words: Words, word_chars: np.ndarray, tokenizer, encoding) -> dict[str, np.ndarray]:
+    """The measures of each text by the tokens of both vocabularies."""
     n = len(words.counts)
-    tokens, total = word_tokens(words, tokenizer)
+    distinct, which = distinct_words(words)
+    tokens, total = word_tokens(words, distinct, which, tokenizer)
     text = np.repeat(np.arange(n), total)
     vocabulary = tokenizer.vocab_size()
     is_byte = np.array([tokenizer.is_byte(i) for i in range(vocabulary)])
-    distinct, seen = np.unique(text * vocabulary + tokens, return_counts=True)
-    of = distinct // vocabulary
+    kinds, seen = np.unique(text * vocabulary + tokens, return_counts=True)
+    of = kinds // vocabulary
     share = seen / np.maximum(total, 1)[of]
     entropy = np.bincount(of, weights=-share * np.log2(share), minlength=n)
-    return {"n_tokens": total, "byte_share": np.bincount(text, weights=is_byte[tokens], minlength=n) / np.maximum(total, 1),
+    return {"chars_per_token": word_chars / np.maximum(total, 1),
+            "many_languages_chars_per_token": word_chars / np.maximum(token_counts(words, distinct, which, encoding), 1),
+            "byte_share": np.bincount(text, weights=is_byte[tokens], minlength=n) / np.maximum(total, 1),
             "entropy": entropy / np.log2(np.maximum(total, 2))}
 
 
@@ -118,9 +121,7 @@ def measure(docs: DataFrame, model: bytes, many_languages: bytes) -> DataFrame:
             for words in hashed_words(batch.column("text")):
                 part = batch.slice(words.first, len(words.counts))
                 counts = basic_counts(words, part.column("text").to_pylist())
-                tokens = token_measures(words, tokenizer)
-                tokens["chars_per_token"] = counts["word_chars"] / np.maximum(tokens.pop("n_tokens"), 1)
-                tokens["many_languages_chars_per_token"] = counts["word_chars"] / np.maximum(token_counts(words, encoding), 1)
+                tokens = token_measures(words, counts["word_chars"], tokenizer, encoding)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("lang"), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS),
                      *(pa.array(tokens[m]) for m in MEASURES)], names=["doc_id", "lang", *COUNTS, *MEASURES])

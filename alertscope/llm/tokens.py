@@ -11,7 +11,7 @@ import os
 
 import numpy as np
 
-from alertscope.llm.words import Words
+from alertscope.llm.words import SPACE, Words
 
 MODEL_FILE = "piece_bpe_32k.model"
 MANY_LANGUAGES_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -35,18 +35,32 @@ def byte_encoding(ranks: bytes):
     return Encoding("words", pat_str=SPLITS, mergeable_ranks={base64.b64decode(t): int(r) for t, r in lines}, special_tokens={})
 
 
-def token_counts(words: Words, encoding) -> np.ndarray:
-    """How many tokens of a byte encoding each text has, a space before each word included."""
+def distinct_words(words: Words) -> tuple[list[str], np.ndarray]:
+    """The distinct words, and for each word in order which of them it is.
+
+    ``words`` must end at white space, not at punctuation.
+    """
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-    spaced = (" " + words.word(i) for i in first)
-    sizes = np.array([sum(len(encoding.encode_ordinary(w[k:k + PART])) for k in range(0, len(w), PART)) for w in spaced], dtype=np.int64)
+    ends = np.union1d(np.flatnonzero(SPACE[words.data]), words.bounds)
+    starts, raw = words.starts[first], words.data.tobytes()
+    stops = ends[np.searchsorted(ends, starts, side="right")]
+    return [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), stops.tolist())], which
+
+
+def token_counts(words: Words, distinct: list[str], which: np.ndarray, encoding) -> np.ndarray:
+    """How many tokens of a byte encoding each text has, a space before each word included."""
+    encode = encoding.encode_ordinary
+    sizes = np.array([len(encode(" " + w)) if len(w) < PART else sum(len(encode(part)) for part in parts(" " + w)) for w in distinct], dtype=np.int64)
     return np.diff(np.concatenate(([0], np.cumsum(sizes[which])))[words.offsets])
 
 
-def word_tokens(words: Words, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def parts(word: str) -> list[str]:
+    return [word[k:k + PART] for k in range(0, len(word), PART)]
+
+
+def word_tokens(words: Words, distinct: list[str], which: np.ndarray, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all words in order, and how many each text has."""
-    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-    pieces = tokenizer.encode([words.word(i) for i in first], num_threads=1) if len(first) else []
+    pieces = tokenizer.encode(distinct, num_threads=1) if distinct else []
     sizes = np.array([len(p) for p in pieces], dtype=np.int64)
     ids = np.fromiter((i for p in pieces for i in p), dtype=np.int64, count=int(sizes.sum()))
     starts = np.cumsum(sizes) - sizes

@@ -21,9 +21,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 2 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_MARKS = _SPACE.copy()
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_MARKS = SPACE.copy()
 _MARKS[[b for b in range(128) if not chr(b).isalnum()]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,12 +64,6 @@ class Words:
         """Position of each text's first word, and the end."""
         return np.concatenate(([0], np.cumsum(self.counts)))
 
-    def word(self, i: int) -> str:
-        end = self.starts[i + 1] if i + 1 < len(self.starts) else len(self.data)
-        raw = self.data[self.starts[i]:end]
-        stop = self.bounds[np.searchsorted(self.bounds, self.starts[i], side="right")] - self.starts[i]
-        return raw[:stop].tobytes().rstrip(b" \t\n\v\f\r").decode("utf-8", "replace")
-
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of a string array; a null counts as empty."""
@@ -98,7 +92,7 @@ def hashed_words(column: pa.Array, fold_case: bool = False, split_marks: bool =
         last = min(max(last, first + 1), rows)
         bounds = all_bounds[first:last + 1]
         data, bounds = all_data[bounds[0]:bounds[-1]], bounds - bounds[0]
-        yield _hash(first, data, bounds, fold_case, _MARKS if split_marks else _SPACE)
+        yield _hash(first, data, bounds, fold_case, _MARKS if split_marks else SPACE)
         first = last
 
 

@@ -60,7 +60,8 @@ def folded(text: str | None) -> str:
 
 def test_words_match_the_pattern():
     texts = [t for _, t, *_ in odd_rows()]
-    found = [w.word(i) for w in hashed_words(pa.array(texts), chunk_bytes=2000) for i in range(len(w.hashes))]
+    chunks = [tokens.distinct_words(w) for w in hashed_words(pa.array(texts), chunk_bytes=2000)]
+    found = [distinct[i] for distinct, which in chunks for i in which]
     assert found == [w for t in texts for w in WORD.findall(t or "")]
 
 
