@@ -13,6 +13,7 @@ from conftest import tables_dir
 WRITING_JOBS = [
     "current_transactions_upsert_job",
     "dashboard_refresh_job",
+    "parse_rule_results_job",
 ]
 
 
