@@ -14,6 +14,7 @@ WRITING_JOBS = [
     "current_transactions_upsert_job",
     "dashboard_refresh_job",
     "parse_rule_results_job",
+    "snapshot_write_job",
 ]
 
 
