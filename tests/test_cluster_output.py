@@ -15,6 +15,7 @@ WRITING_JOBS = [
     "dashboard_refresh_job",
     "parse_rule_results_job",
     "snapshot_write_job",
+    "stream_fraud_rate_trend_job",
 ]
 
 
