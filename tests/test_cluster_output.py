@@ -16,6 +16,7 @@ WRITING_JOBS = [
     "parse_rule_results_job",
     "snapshot_write_job",
     "stream_fraud_rate_trend_job",
+    "stream_amount_band_funnel_job",
 ]
 
 
