@@ -17,6 +17,7 @@ WRITING_JOBS = [
     "snapshot_write_job",
     "stream_fraud_rate_trend_job",
     "stream_amount_band_funnel_job",
+    "stream_parse_rule_results_job",
 ]
 
 
