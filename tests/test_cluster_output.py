@@ -18,6 +18,7 @@ WRITING_JOBS = [
     "stream_fraud_rate_trend_job",
     "stream_amount_band_funnel_job",
     "stream_parse_rule_results_job",
+    "stream_rule_weekly_stats_job",
 ]
 
 
