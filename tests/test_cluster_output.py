@@ -19,6 +19,7 @@ WRITING_JOBS = [
     "stream_amount_band_funnel_job",
     "stream_parse_rule_results_job",
     "stream_rule_weekly_stats_job",
+    "stream_weekly_core_job",
 ]
 
 
