@@ -20,6 +20,7 @@ WRITING_JOBS = [
     "stream_parse_rule_results_job",
     "stream_rule_weekly_stats_job",
     "stream_weekly_core_job",
+    "stream_snapshot_refresh_job",
 ]
 
 
