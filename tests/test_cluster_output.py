@@ -21,6 +21,7 @@ WRITING_JOBS = [
     "stream_rule_weekly_stats_job",
     "stream_weekly_core_job",
     "stream_snapshot_refresh_job",
+    "stream_weekly_verification_hits_job",
 ]
 
 
