@@ -22,6 +22,7 @@ WRITING_JOBS = [
     "stream_weekly_core_job",
     "stream_snapshot_refresh_job",
     "stream_weekly_verification_hits_job",
+    "refresh_and_publish_job",
 ]
 
 
