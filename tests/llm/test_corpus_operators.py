@@ -221,6 +221,15 @@ def test_backoff_by_rare_words_alone(docs):
     assert results[0] == results[1] == results[2]
 
 
+def test_backoff_passes_on_few_rows_for_many_texts(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i * k % 97}" for k in range(50))) for i in range(3000)], "doc_id long, text string").coalesce(2)
+    vocabulary = backoff.numbered_words(backoff.word_counts(docs), 10)
+    shared = spark.sparkContext.broadcast(vocabulary)
+    pairs = backoff.text_pairs(docs, shared, 0.4, 5)
+    assert pairs.count() <= 2 * 3 * 5  # tasks, kinds and buckets, not texts
+    assert backoff.pair_costs(pairs, shared, 0.4, 5).count() <= 5 * 2 * 5
+
+
 def test_fertility_counts(docs, none):
     vocabularies = tokens.model_bytes(), tokens.model_bytes(file=tokens.MANY_LANGUAGES_FILE)
     rows = fertility.judge(docs, *vocabularies).collect()
