@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -128,3 +129,17 @@ def test_effects_add_up_to_the_change(spark):
         assert (sum(c.txns for c in cells), sum(c.prev_adj_alerts for c in cells)) == (now.txns, before.adj_alerts)
         change = 100 * (Fraction(now.adj_alerts, now.txns) - Fraction(before.adj_alerts, before.txns))
         assert sum(c.mix_effect + c.rate_effect for c in cells) == pytest.approx(float(change), abs=1e-4)
+
+
+def test_effects_of_tables_equal_those_of_single_cells(spark):
+    rng = random.Random(4)
+    rows = [(0, 0, 50, 20, 200, 100, 30), (50, 20, 0, 0, 200, 100, 30), (1, 1, 1, 0, 2 * 10**4, 10**4, 0)]
+    for most in (3, 1000, 10**9):
+        for _ in range(300):
+            n, n0 = rng.randint(0, most), rng.randint(0, most)
+            all_n, all_n0 = n + rng.randint(1, most), n0 + rng.randint(1, most)
+            adj0 = rng.randint(0, n0)
+            rows.append((n, rng.randint(0, n), n0, adj0, all_n, all_n0, adj0 + rng.randint(0, all_n0 - n0)))
+    names = ["txns", "adj_alerts", "prev_txns", "prev_adj_alerts", "all_txns", "all_prev_txns", "all_prev_adj_alerts"]
+    found = drivers.effect_columns(spark.createDataFrame(rows, ", ".join(f"{c} long" for c in names))).collect()
+    assert [(r.mix_effect, r.rate_effect) for r in found] == [drivers.rate_effects(*r[:7]) for r in found]
