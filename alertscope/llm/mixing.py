@@ -37,8 +37,11 @@ def word_count(text: Column) -> Column:
 
 
 def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
-    """How likely a text is good, by a classifier that learns from the labelled documents."""
-    return text_probability(F.col("text"), fit(docs, labels))
+    """How likely a text is good, by a classifier that learns from the labelled documents.
+
+    All texts count alike where the labels say nothing about quality.
+    """
+    return text_probability(F.col("text"), fit(docs, labels) if "quality" in labels.columns else None)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
