@@ -31,7 +31,7 @@ from alertscope.plans import relations as R
 from alertscope.plans import reports as RP
 from alertscope.plans.snapshot import ReportSet
 from alertscope.sources.schemas import TABLE_SCHEMAS
-from alertscope.sources.storage import HadoopPaths, checkpoint_root, commit_parquet, new_run_id, output_root
+from alertscope.sources.storage import HadoopPaths, commit_parquet, new_run_id, output_root
 from alertscope.sources.tables import read_table, table_path
 from alertscope.streaming.updates import PartialLog, UpdateLog, run_until_caught_up
 
@@ -58,7 +58,8 @@ class StreamRun:
 
     The location is named after the job, the input folder and the report
     date, so the same job on the same inputs resumes, and any other run
-    starts fresh.
+    starts fresh.  A checkpoint is kept inside the folder of the tables that it
+    tells the progress of, so neither is ever found without the other.
     """
 
     def __init__(self, spark: SparkSession, job: str, tables_dir: str, cfg: ReportConfig,
@@ -69,8 +70,8 @@ class StreamRun:
         self.tables_dir = tables_dir
         self.cfg = cfg
         self.max_files = max_files_per_trigger
-        self.root = f"{output_root(spark, out_dir)}/streams/{job}/{tag}"
-        self.checkpoints = f"{checkpoint_root(spark)}/streams/{job}/{tag}"
+        self.root = f"{output_root(spark, out_dir)}/streamed/{job}/{tag}"
+        self.checkpoints = f"{self.root}/_checkpoints"
 
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.tables_dir, name, self.max_files)

@@ -16,8 +16,8 @@ Where the keys are as many as the transactions, no running state is kept.
 Each batch is grouped on its own and committed as it is, and the parts of a
 key are added up when the table is read (``PartialLog``).
 
-The stream's own checkpoint lives in the shared checkpoint folder, so a
-stopped query resumes where its last committed batch ended.
+The stream's own checkpoint is stored with the log, so a stopped query resumes
+where its last committed batch ended, and a new log starts with the first row.
 """
 
 from __future__ import annotations

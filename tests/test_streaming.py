@@ -5,8 +5,11 @@ with nothing new changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +19,7 @@ from pyspark.sql import types as T
 from alertscope.config import ReportConfig
 from alertscope.plans import jobs
 from alertscope.plans.snapshot import RefreshError
+from alertscope.sources.schemas import TABLE_SCHEMAS
 from alertscope.streaming.reports import StreamRun
 from alertscope.streaming.updates import PartialLog, UpdateLog
 from conftest import as_multiset, tables_dir
@@ -79,6 +83,30 @@ def test_streams_resume_and_equal_batch(spark, arriving_tables):
             assert as_multiset(table.collect()) == batch, stream_job.__name__
 
 
+SECOND_FOLDER_JOBS = [
+    "stream_snapshot_refresh_job",
+]
+
+
+@pytest.mark.parametrize("name", SECOND_FOLDER_JOBS)
+def test_a_second_output_folder_gets_every_row_too(spark, scratch_dir, name):
+    # One made-up transaction that a made-up verification rule hit.
+    at = dt.datetime(2026, 8, 3, 9)
+    hit = {"ruleId": "x", "ruleName": "n", "errMessage": json.dumps({"hit": True, "ruleId": "R1"})}
+    tables = {
+        "txn_results": [("t", "a", "e", at, "DEPOSIT", Decimal(100), True, False, False, 0, "R2", "m")],
+        "test_accounts": [("other",)],
+        "entity_segments": [("e", "Enterprise")],
+        "rule_versions": [("p", "R1", dt.datetime(2026, 1, 1), "transaction", 1, '[{"type":"ACCEPT"},{"type":"REQUEST_DOCS"}]')],
+        "rule_results": [(at, json.dumps({"transactionId": "t", "results": [hit]}))],
+        "published_sections": [(dt.date(2026, 8, 1), "targets", "1", "{}")],
+    }
+    for table, rows in tables.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[table]).coalesce(1).write.parquet(f"{scratch_dir}/{table}.parquet")
+    first, second = (as_multiset(getattr(jobs, name)(spark, scratch_dir, out_dir=f"{scratch_dir}/{out}").collect()) for out in ("one", "two"))
+    assert first and first == second
+
+
 def test_counts_of_several_batches_add_up(spark, scratch_dir):
     source = f"{scratch_dir}/txn_results.parquet"
     schema = "transaction_id string, entity_id string"
